@@ -97,10 +97,10 @@ def duplicate_reports(requests: DataFrame, metres: float = 50, hours: float = 72
         within=timedelta(hours=hours),
     )
     return links.select(
-        F.col("event.id").alias("request_id"),
-        F.col("earlier.id").alias("earlier_request_id"),
+        F.col("id").alias("request_id"),
+        F.col("earlier_id").alias("earlier_request_id"),
         "distance_metres",
-        hours_between("earlier.time", "event.time").alias("hours_apart"),
+        hours_between("earlier_time", "time").alias("hours_apart"),
     )
 
 

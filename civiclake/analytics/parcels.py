@@ -11,7 +11,7 @@ from civiclake.functions.columns import names_where
 from civiclake.functions.snapshots import snapshot_block, snapshot_time
 from civiclake.functions.text import is_filled
 from civiclake.functions.times import moment
-from civiclake.operators.sequences import collapse_runs
+from civiclake.operators.sequences import blocks_if_hot, collapse_runs
 from civiclake.plans.current import latest_rows, recency_order
 from civiclake.plans.silver import LINEAGE
 
@@ -20,10 +20,11 @@ VERSIONED_COLUMNS = ("owner_name", "land_use_description", "total_appraised_valu
 
 def version_history(parcels: DataFrame) -> DataFrame:
     """One row per parcel and period in which its owner, land use and appraisal stayed the same."""
+    identified = parcels.where(is_filled("parcel_id"))
     versions = collapse_runs(
         latest_rows(parcels, "parcel_id", VERSIONED_COLUMNS, per=["source_file_name"]),
         ["parcel_id"],
-        block=snapshot_block(F.lit("parcels")),
+        block=blocks_if_hot(identified, ["parcel_id"], snapshot_block(F.lit("parcels"))),
         position="source_file_name",
         value=F.struct(*VERSIONED_COLUMNS),
     )
@@ -32,9 +33,9 @@ def version_history(parcels: DataFrame) -> DataFrame:
         F.col("run").cast("int").alias("version"),
         "value.*",
         F.col("length").alias("snapshots"),
-        snapshot_time("first").alias("valid_from"),
-        snapshot_time("next.first").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
+        snapshot_time("start").alias("valid_from"),
+        snapshot_time("next_start").alias("valid_to"),
+        F.col("next_start").isNull().alias("is_current"),
     )
 
 

@@ -19,7 +19,8 @@ from civiclake.functions.text import is_filled, tidied, upper_trimmed
 from civiclake.functions.times import day_number
 from civiclake.operators.asof import asof_join
 from civiclake.operators.ranking import greatest_per_group, top_per_group
-from civiclake.operators.sequences import running_aggregate
+from civiclake.operators.sequences import blocks_if_hot, running_aggregate
+from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_parcels, current_requests
 
 OPENED = "date_time_opened"
@@ -78,12 +79,12 @@ def chronic_addresses(requests: DataFrame, days: int = 90, threshold: int = 3) -
     counted = running_aggregate(
         openings.select(*PLACE, F.inline(F.array(entering, leaving))),
         PLACE,
-        block=day_number("time"),
+        block=blocks_if_hot(violation_reports(requests), PLACE, day_number("time")),
         order=["time", F.desc("change")],
         aggregate=F.sum,
         value="change",
-        name="recent",
-    )
+        name="before",
+    ).withColumn("recent", or_zero("before") + F.col("change"))
     return (
         counted.where(F.col("change") > 0)
         .groupBy(*PLACE)
@@ -110,6 +111,7 @@ def parcel_at_opening(requests: DataFrame, parcels: DataFrame) -> DataFrame:
         PLACE,
         event_time=OPENED,
         version_time="parcel_snapshot_at",
+        key_source=stack([placed_requests(requests), placed_parcels(parcels)]),
     )
     return matched.select("request_id", *reported, "parcel_snapshot_at")
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.snapshots import snapshot_block
 from civiclake.functions.text import is_filled, upper_trimmed
-from civiclake.operators.sequences import collapse_runs
+from civiclake.operators.sequences import blocks_if_hot, with_next
 
 CLOSED_STATUS = "CLOSED"
 
@@ -23,42 +23,36 @@ def status_per_snapshot(requests: DataFrame) -> DataFrame:
 
 def transitions(requests: DataFrame) -> DataFrame:
     """Steps between consecutive snapshots, and the requests making them, per pair of statuses."""
-
-    def steps(to_status: str, count: Column) -> Column:
-        return F.struct(F.col(to_status).alias("to_status"), count.cast("long").alias("steps"))
-
-    staying = steps("value", F.col("length") - 1)
-    leaving = steps("next.value", F.col("next").isNotNull())
     return (
-        _status_spells(requests)
-        .select("request_id", "value", F.inline(F.array(staying, leaving)))
-        .where(F.col("steps") > 0)
-        .groupBy(F.col("value").alias("from_status"), "to_status")
-        .agg(F.sum("steps").alias("transitions"), F.count_distinct("request_id").alias("requests"))
+        _steps(requests)
+        .where(F.col("next").isNotNull())
+        .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
+        .agg(F.count("*").alias("transitions"), F.count_distinct("request_id").alias("requests"))
     )
 
 
 def life_stories(requests: DataFrame) -> DataFrame:
     """Per request: its snapshots, first and current status, changes and reopenings."""
-    changed = F.col("next").isNotNull()
+    changes = F.col("status") != F.col("next.status")
     return (
-        _status_spells(requests)
+        _steps(requests)
         .groupBy("request_id")
         .agg(
-            F.sum("length").alias("snapshots"),
-            F.min_by("value", "run").alias("first_status"),
-            F.max_by("value", "run").alias("current_status"),
-            F.count_if(changed).alias("status_changes"),
-            F.count_if(changed & (F.col("value") == CLOSED_STATUS)).alias("reopenings"),
+            F.count("*").alias("snapshots"),
+            F.min_by("status", "source_file_name").alias("first_status"),
+            F.max_by("status", "source_file_name").alias("current_status"),
+            F.count_if(changes).alias("status_changes"),
+            F.count_if(changes & (F.col("status") == CLOSED_STATUS)).alias("reopenings"),
         )
     )
 
 
-def _status_spells(requests: DataFrame) -> DataFrame:
-    return collapse_runs(
+def _steps(requests: DataFrame) -> DataFrame:
+    identified = requests.where(is_filled("request_id"))
+    return with_next(
         status_per_snapshot(requests),
         ["request_id"],
-        block=snapshot_block(F.lit("requests")),
+        block=blocks_if_hot(identified, ["request_id"], snapshot_block(F.lit("requests"))),
         position="source_file_name",
-        value="status",
+        columns=["status"],
     )

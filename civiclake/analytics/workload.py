@@ -19,6 +19,10 @@ from civiclake.sources.scratch import materialize
 OPENED, CLOSED = "date_time_opened", "date_time_closed"
 TOTALLED = "ALL"
 
+_LEVEL_BITS = {"city": 4, "request_type": 2, "status": 1}
+# Every subset of the cube's columns is the beginning of one of these orders.
+_CUBE_ORDERS = (("city", "request_type", "status"), ("request_type", "status"), ("status", "city"))
+
 
 def city_requests(requests: DataFrame, *columns: str) -> DataFrame:
     """The current requests that name a city, with that city normalised."""
@@ -138,29 +142,35 @@ def filter_cube(requests: DataFrame) -> DataFrame:
     """Rows and distinct requests for every combination of city, type and status filters.
 
     All snapshot rows count. A totalled column shows 'ALL', and ``level`` adds 4, 2 and 1 for a
-    totalled city, type and status. Rows are brought together by request before they are copied to
-    the eight levels, so the copies are de-duplicated in place and never shuffled.
+    totalled city, type and status.
+
+    A plain cube would shuffle eight copies of every row to count distinct requests. Instead, for
+    each level, one row per request and group is marked. Marks simply add up, so only the totals
+    of the finest groups are copied to the other levels.
     """
-    labels = {
-        "city": upper_trimmed("city"),
-        "request_type": F.col("request_type"),
-        "status": F.col("status"),
-    }
-    finest = requests.groupBy(
+    spelled = requests.withColumn("city", upper_trimmed("city"))
+    combinations = spelled.groupBy(
         F.when(is_filled("request_id"), F.col("request_id")).alias("request_id"),
-        *[F.when(is_filled(name), labels[name]).otherwise("").alias(name) for name in labels],
+        *[F.when(is_filled(name), F.col(name)).otherwise("").alias(name) for name in _LEVEL_BITS],
     ).count()
-    at_level = [
-        F.when(F.col("level").bitwiseAND(bit) > 0, TOTALLED).otherwise(F.col(name)).alias(name)
-        for name, bit in zip(labels, (4, 2, 1))
-    ]
+
+    marks = {}
+    for order in _CUBE_ORDERS:
+        sorted_rows = Window.partitionBy("request_id").orderBy(*order)
+        for kept in (order[:depth] for depth in range(len(order) + 1)):
+            level = sum(bit for name, bit in _LEVEL_BITS.items() if name not in kept)
+            repeats = F.row_number().over(sorted_rows) > 1
+            for name in kept:
+                repeats &= F.col(name) == F.lag(name).over(sorted_rows)
+            marks.setdefault(f"first_at_{level}", F.col("request_id").isNotNull() & ~repeats)
+
     return (
-        finest.repartition("request_id")
-        .withColumn("level", F.explode(F.lit(list(range(8)))))
-        .groupBy("request_id", "level", *at_level)
-        .agg(F.sum("count").alias("rows"))
-        .groupBy("level", *labels)
-        .agg(F.sum("rows").alias("total_rows"), F.count("request_id").alias("distinct_requests"))
+        combinations.withColumns(marks)
+        .groupBy(*_LEVEL_BITS)
+        .agg(F.sum("count").alias("rows"), F.array(*map(F.count_if, sorted(marks))).alias("firsts"))
+        .select("*", F.posexplode("firsts").alias("level", "requests"))
+        .groupBy("level", *[_unless_totalled(name).alias(name) for name in _LEVEL_BITS])
+        .agg(F.sum("rows").alias("total_rows"), F.sum("requests").alias("distinct_requests"))
     )
 
 
@@ -180,3 +190,8 @@ def audit_sample(requests: DataFrame, per_city: int, seed: int) -> DataFrame:
         .select("city", "draw", "request_id", "request_type", "status", "city_requests")
         .withColumn("weight", weight)
     )
+
+
+def _unless_totalled(name: str) -> Column:
+    is_totalled = F.col("level").bitwiseAND(_LEVEL_BITS[name]) > 0
+    return F.when(is_totalled, TOTALLED).otherwise(F.col(name))

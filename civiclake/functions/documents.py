@@ -20,6 +20,10 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+
+# The cast target for values that are only counted: unlike others, it never parses or recurses.
+UNREAD = "binary"
+
 _DOUBLE_SPELLING = r"\A-?\d++\.(?:0|\d++E-?\d++)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
 
@@ -49,12 +53,12 @@ def has_member(value: ColumnOrName, name: str) -> Column:
 
 def array_length(value: ColumnOrName, path: str = "$") -> Column:
     """The number of elements at ``path``; null unless an array is there."""
-    return F.array_size(F.try_variant_get(value, path, "array<boolean>"))
+    return F.array_size(F.try_variant_get(value, path, f"array<{UNREAD}>"))
 
 
 def member_names(value: ColumnOrName, path: str = "$") -> Column:
     """The names of the members at ``path``; null unless an object is there."""
-    return F.map_keys(F.try_variant_get(value, path, "map<string,boolean>"))
+    return F.map_keys(F.try_variant_get(value, path, f"map<string,{UNREAD}>"))
 
 
 def member_count(value: ColumnOrName, path: str = "$") -> Column:

@@ -11,9 +11,8 @@ from civiclake.plans.gold import CITY_SUMMARY
 from civiclake.plans.ingest import ingest
 from civiclake.plans.refresh import Refresh, rebuild_core_tables
 from civiclake.quality.audits import report_row_counts
-from civiclake.session import run_concurrently
 from civiclake.sources.archive import Archive
-from civiclake.sources.inputs import FEEDS, read_raw, read_raw_feeds, read_responses
+from civiclake.sources.inputs import FEEDS, read_raw, read_raw_feeds, read_responses, read_table
 from civiclake.sources.warehouse import Warehouse
 
 
@@ -85,11 +84,10 @@ def load_raw_layer(
         if archive_dir:
             return Archive(spark, archive_dir).read(feed)
         unpacked = Archive(spark, (warehouse.folder / "_unpacked" / feed).path)
-        unpacked.land(read_raw(spark, data_dir, feed))
+        unpacked.land(read_table(spark, data_dir, f"raw_{feed}"))
         return unpacked.read()
 
-    documents = dict(zip(FEEDS, run_concurrently(spark, read_files, FEEDS)))
-    tables = raw.store_raw(documents, warehouse)
+    tables = raw.load_files(read_files, warehouse)
     report_row_counts(warehouse, tables)
     described = [raw.describe_documents(warehouse.read(table)) for table in tables]
     return stack_labelled(dict(zip(FEEDS, described)), "feed")
@@ -143,7 +141,8 @@ def compact_snapshot_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each distinct payload once, and return the manifest that maps every file to one."""
-    return compaction.compact(read_raw_feeds(spark, data_dir), Warehouse(spark, output_dir))
+    files = {feed: read_table(spark, data_dir, f"raw_{feed}") for feed in FEEDS}
+    return compaction.compact(files, Warehouse(spark, output_dir))
 
 
 def _archive(warehouse: Warehouse, archive_dir: str | None) -> Archive:

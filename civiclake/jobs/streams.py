@@ -1,91 +1,100 @@
-"""The streaming jobs, fed with the history in ``data_dir`` and run until they have caught up.
+"""The streaming jobs, run until they have caught up with the tables in ``data_dir``.
 
-To follow a live inbox instead, see :mod:`civiclake.streaming.runner`.
+Running one again with the same ``output_dir`` processes only what has arrived since. To keep one
+running instead, see :meth:`civiclake.streaming.runner.StreamJob.start`.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators.stacking import stack
-from civiclake.plans.gold import CITY_SUMMARY
+from civiclake.plans.gold import CITY_SUMMARY, TALLIED_COLUMNS
 from civiclake.plans.incremental import CurrentRecords
-from civiclake.plans.loads import DEFAULT_LOADS
 from civiclake.quality.fetches import daily_verdicts
-from civiclake.sources.inputs import read_parcels, read_raw, read_responses, read_silver
+from civiclake.sources.inputs import read_parcels
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming import layers, reports
-from civiclake.streaming.replay import replay
+from civiclake.streaming.replay import TableStream, catch_up
 
 
 def stream_screen_responses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Route responses to archive or quarantine; count what is stored per feed, day and verdict."""
     warehouse = Warehouse(spark, output_dir)
-    history = {"responses": read_responses(spark, data_dir)}
-    replay(layers.route_responses, history, warehouse, loads, time_column="fetched_at")
+    responses = TableStream(warehouse, data_dir, "api_responses", "responses")
+    catch_up(layers.route_responses(responses.rows, warehouse), responses)
     routes = (layers.ARCHIVE, layers.QUARANTINE)
     return daily_verdicts(stack(layers.read_route(warehouse, route) for route in routes))
 
 
 def stream_silver_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each request snapshot's typed rows once; return the main columns of the table."""
     warehouse = Warehouse(spark, output_dir)
-    history = {"raw_requests": read_raw(spark, data_dir, "requests")}
-    replay(partial(layers.append_silver, feed="requests"), history, warehouse, loads)
+    documents = TableStream(warehouse, data_dir, "raw_requests", "request_documents")
+    catch_up(layers.append_silver(documents.rows, warehouse, "requests"), documents)
     return warehouse.read("silver_requests").select(
         "source_file_name", "feature_index", "request_id", "request_type", "status", "city"
     )
 
 
 def stream_current_parcels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert arriving parcel rows into the stored current roll, and return it."""
     warehouse = Warehouse(spark, output_dir)
-    history = read_silver(spark, data_dir, ["parcels"])
-    replay(partial(layers.upsert_current, feed="parcels"), history, warehouse, loads)
+    parcels = TableStream(warehouse, data_dir, "parcel_records", "parcels")
+    catch_up(layers.upsert_current(parcels.rows, warehouse, "parcels"), parcels)
     return CurrentRecords(warehouse, "parcels").read()
 
 
 def stream_city_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the city summary current from a request and a parcel stream, and return it."""
     warehouse = Warehouse(spark, output_dir)
-    replay(reports.summarize_cities, read_silver(spark, data_dir), warehouse, loads)
+    requests = TableStream(
+        warehouse, data_dir, "request_records", "request_tallies", TALLIED_COLUMNS["requests"]
+    )
+    parcels = TableStream(
+        warehouse, data_dir, "parcel_records", "parcel_tallies", TALLIED_COLUMNS["parcels"]
+    )
+    catch_up(reports.summarize_cities(requests.rows, parcels.rows, warehouse), requests, parcels)
     return warehouse.read(CITY_SUMMARY)
 
 
 def stream_daily_request_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep distinct requests and violations per city and opening day, and return them."""
     warehouse = Warehouse(spark, output_dir)
-    history = read_silver(spark, data_dir, ["requests"])
-    replay(reports.count_daily_requests, history, warehouse, loads)
+    columns = ("request_id", "request_type", "city", "date_time_opened")
+    requests = TableStream(warehouse, data_dir, "request_records", "openings", columns)
+    catch_up(reports.count_daily_requests(requests.rows, warehouse), requests)
     return reports.daily_counts_table(warehouse).read()
 
 
 def stream_status_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every request's current status, changes and reopenings, and return them."""
     warehouse = Warehouse(spark, output_dir)
-    replay(reports.track_statuses, read_silver(spark, data_dir, ["requests"]), warehouse, loads)
+    columns = ("request_id", "status", "source_file_name")
+    requests = TableStream(warehouse, data_dir, "request_records", "statuses", columns)
+    catch_up(reports.track_statuses(requests.rows, warehouse), requests)
     return reports.request_lives_table(warehouse).read().drop("revision")
 
 
 def stream_violation_notices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Issue one notice per newly seen violation to the parcel's owner; return all notices."""
     warehouse = Warehouse(spark, output_dir)
-    issue = partial(reports.issue_notices, parcels=read_parcels(spark, data_dir))
-    replay(issue, read_silver(spark, data_dir, ["requests"]), warehouse, loads)
+    columns = ("request_id", "request_type", "city", "address")
+    requests = TableStream(warehouse, data_dir, "request_records", "request_places", columns)
+    parcels = read_parcels(spark, data_dir)
+    catch_up(reports.issue_notices(requests.rows, parcels, warehouse), requests)
     return warehouse.read(reports.NOTICES_TABLE)

@@ -9,7 +9,7 @@ from civiclake.functions.columns import or_zero
 from civiclake.functions.text import is_filled, single_spaced, upper_trimmed, without_accents
 from civiclake.operators.components import with_component
 from civiclake.operators.ranking import greatest_per_group
-from civiclake.operators.similarity import edit_distance_join
+from civiclake.operators.similarity import similar_pairs
 from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_parcels
 from civiclake.session import run_together
@@ -137,7 +137,7 @@ def _drift_links(seen: DataFrame, column: str) -> DataFrame:
     """Edges between close spellings in distinct rows of ``parcel_id`` and ``column``."""
     unchanged = seen.groupBy("parcel_id").agg(F.min(column).alias(column), F.count("*").alias("n"))
     drifting = materialize(seen.join(unchanged.where("n = 1"), ["parcel_id", column], "left_anti"))
-    close = edit_distance_join(drifting, drifting, ["parcel_id"], column, MAX_DRIFT_EDITS)
+    close = similar_pairs(drifting, ["parcel_id"], column, MAX_DRIFT_EDITS)
     return close.select(column, "match").toDF("one", "other")
 
 
@@ -148,9 +148,11 @@ def _typo_links(names: DataFrame) -> DataFrame:
     )
     own_words, other_words = F.split("owner_key", " "), F.split("match", " ")
     usage = materialize(keys.select(F.explode(own_words).alias("word")).groupBy("word").count())
+    both_ways = F.array(F.array("owner_key", "match"), F.array("match", "owner_key"))
     close = materialize(
-        edit_distance_join(keys, keys, [], "owner_key", max_edits=1)
-        .where(F.col("owner_key") != F.col("match"))
+        similar_pairs(keys, [], "owner_key", max_edits=1)
+        .select(F.explode(both_ways).alias("pair"))
+        .select(F.col("pair")[0].alias("owner_key"), F.col("pair")[1].alias("match"))
         .join(keys, "owner_key")
         .withColumn("own_word", F.get(F.array_except(own_words, other_words), 0))
         .withColumn("other_word", F.get(F.array_except(other_words, own_words), 0))

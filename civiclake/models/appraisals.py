@@ -22,7 +22,8 @@ ESTIMATES_TABLE = "appraisal_estimates"
 QUALITY_TABLE = "appraisal_estimate_quality"
 
 _CATEGORIES = ("property_city", "property_zip_code", "land_use_description")
-_HASHED_FEATURES = 1 << 14
+# Few enough to solve the regression exactly, in one pass over the parcels.
+_HASHED_FEATURES = 1 << 10
 # Prices and values are modelled as logarithms of multiples of this amount. It is also the
 # estimate of last resort, when no other parcel has a value and this one has no price.
 _TYPICAL_VALUE = 250_000.0
@@ -57,7 +58,7 @@ def cross_fitted_estimates(parcels: DataFrame, folds: int = 3) -> DataFrame:
         held_out = encoded.where(F.col("fold") == fold)
         if not folds_with_values - {fold}:
             return held_out.withColumn("prediction", F.col("log_price"))
-        regression = LinearRegression(regParam=0.02, maxIter=30, tol=1e-4, solver="l-bfgs")
+        regression = LinearRegression(regParam=0.02, solver="normal")
         model = regression.fit(encoded.where(has_value & (F.col("fold") != fold)))
         return model.transform(held_out)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.times import day_number
-from civiclake.operators.sequences import running_aggregate
+from civiclake.operators.sequences import blocks_if_hot, running_aggregate
 from civiclake.operators.stacking import stack
 
 
@@ -19,23 +19,31 @@ def asof_join(
     *,
     event_time: str,
     version_time: str,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every event the columns of its key's latest version at or before the event's time.
 
     A key has at most one version per time. The added columns are null if there is no such
     version, or if the event's time or one of its keys is null.
 
-    Events and versions are merged into one timeline per key, split by day, and the latest version
-    is carried along it. No event is ever paired with all versions of its key.
+    Events and versions are merged into one timeline per key, and the latest version is carried
+    along it, so no event is ever paired with all versions of its key. Hot keys are split by day.
+    They are looked for in ``key_source`` if that is cheaper to scan than the two inputs.
     """
     carried = [name for name in versions.columns if name not in (*keys, version_time)]
+    is_event = F.col("_event").isNotNull()
     can_match = F.col(event_time).isNotNull()
     for key in keys:
         can_match &= F.col(key).isNotNull()
-
     timeline = stack(
         [
-            events.where(can_match).withColumn("_time", F.col(event_time)),
+            events.select(
+                *keys,
+                F.col(event_time).alias("_time"),
+                F.struct(*events.drop(*keys).columns).alias("_event"),
+                # Events that cannot match are scattered, instead of piling up under null keys.
+                F.when(~can_match, F.xxhash64(*events.columns)).alias("_aside"),
+            ),
             versions.dropna(subset=[*keys, version_time]).select(
                 *keys,
                 F.col(version_time).alias("_time"),
@@ -43,16 +51,14 @@ def asof_join(
             ),
         ]
     )
-    is_event = F.col(event_time).isNotNull()
     matched = running_aggregate(
         timeline,
-        keys,
-        block=day_number("_time"),
+        [*keys, "_aside"],
+        block=blocks_if_hot(key_source or timeline, keys, day_number("_time")),
         order=["_time", is_event],
         aggregate=F.max,
         value="_version",
         name="_version",
     )
-    return stack([matched.where(is_event), events.where(~can_match)]).select(
-        *events.columns, "_version.*"
-    )
+    flat = matched.where(is_event).select(*keys, "_event.*", "_version.*")
+    return flat.select(*events.columns, version_time, *carried)

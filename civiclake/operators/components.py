@@ -15,21 +15,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.session import max_rows_per_task
 from civiclake.sources.scratch import materialize
 
-MAX_EDGES_PER_TASK = 250_000
 
-
-def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges between the text columns ``one`` and ``other``.
 
     Returns ``node`` and ``component``, which is some node of the same component. Nodes that are
-    linked only to themselves are left out. Once at most ``max_edges`` edges remain, a single task
-    finishes them, which saves the last few passes.
+    linked only to themselves are left out. Once the remaining edges are counted to be few enough
+    for a single task, that task finishes them, which saves the last few passes.
     """
     edges = _simplified(edges)
     passes = []
-    while edges.count() > max_edges:
+    while edges.count() > max_rows_per_task(edges.sparkSession):
         merges = materialize(_merge_targets(edges, seed=len(passes)))
         passes.append(merges)
         edges = _simplified(_renamed(_renamed(edges, "one", merges), "other", merges))

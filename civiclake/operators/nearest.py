@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from civiclake.operators.stacking import stack
 from civiclake.sources.scratch import materialize
@@ -31,21 +32,27 @@ def with_nearest_site(
     Both inputs have finite ``x`` and ``y``. Ties go to the smallest id, and both columns are null
     if there are no sites.
     """
-    sites = materialize(sites.groupBy("x", "y").agg(F.min("site_id").alias("site_id")))
-    listed = sites.limit(max_sites + 1).agg(F.collect_list(F.struct("x", "y", "site_id")))
-    count, as_json = listed.toDF("sites").select(F.size("sites"), F.to_json("sites")).first()
-    if count <= max_sites:
-        shortlist = F.from_json(F.lit(as_json), f"array<{sites.schema.simpleString()}>")
-        shortlisted = points.withColumn("_sites", shortlist)
+    site = F.struct("site_id", "x", "y").alias("_site")
+    listed = sites.limit(max_sites + 1).select(F.to_json(site)).collect()
+    if len(listed) <= max_sites:
+        as_json = f"[{','.join(row[0] for row in listed)}]"
+        site_type = sites.select(site).schema[0].dataType
+        shortlist = F.sort_array(F.from_json(F.lit(as_json), ArrayType(site_type)))
+        shortlisted = points
     else:
-        shortlisted = _shortlist_by_cell(materialize(points), sites, max_sites)
+        distinct = sites.groupBy("x", "y").agg(F.min("site_id").alias("site_id")).select(site)
+        shortlist = F.col("_sites")
+        shortlisted = _shortlist_by_cell(materialize(points), distinct, max_sites)
 
-    def measured(site: Column) -> Column:
-        distance = _length(site["x"] - F.col("x"), site["y"] - F.col("y"))
-        return F.struct(distance.alias("distance"), site["site_id"].alias("site_id"))
-
-    nearest = F.array_min(F.transform("_sites", measured))
-    return shortlisted.withColumn("_nearest", nearest).select(*points.columns, "_nearest.*")
+    # Shortlists are sorted by id, so the first of several equal distances is the one wanted.
+    distances = F.transform(shortlist, lambda at: _length(at.x - F.col("x"), at.y - F.col("y")))
+    distance = F.array_min("_distances")
+    index = F.array_position("_distances", distance).cast("int") - 1
+    return shortlisted.withColumn("_distances", distances).select(
+        *points.columns,
+        F.get(shortlist["site_id"], index).alias("site_id"),
+        distance.alias("distance"),
+    )
 
 
 def _shortlist_by_cell(points: DataFrame, sites: DataFrame, max_sites: int) -> DataFrame:
@@ -53,7 +60,7 @@ def _shortlist_by_cell(points: DataFrame, sites: DataFrame, max_sites: int) -> D
     extent = points.agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).first()[0] or 1.0
     # A power of two keeps cell borders exact from one grid to the next.
     side = 2.0 ** math.frexp(extent)[1]
-    contenders = _in_every_quadrant(sites.select(F.struct("x", "y", "site_id").alias("_site")))
+    contenders = _in_every_quadrant(sites)
 
     shortlisted = []
     for splits in range(_MAX_SPLITS + 1):
@@ -65,8 +72,8 @@ def _shortlist_by_cell(points: DataFrame, sites: DataFrame, max_sites: int) -> D
         crowded = materialize(sizes.where(too_many).select(*_CELL))
 
         settled = contenders.join(crowded, _CELL, "left_anti")
-        lists = materialize(settled.groupBy(*_CELL).agg(F.collect_list("_site").alias("_sites")))
-        shortlisted.append(points.join(lists, _CELL))
+        lists = settled.groupBy(*_CELL).agg(F.sort_array(F.collect_list("_site")).alias("_sites"))
+        shortlisted.append(points.join(materialize(lists), _CELL))
         if crowded.isEmpty():
             break
         points = materialize(points.join(crowded, _CELL, "left_semi"))
@@ -99,4 +106,4 @@ def _subdivided(contenders: DataFrame) -> DataFrame:
 
 
 def _length(across: Column, up: Column) -> Column:
-    return F.sqrt(across * across + up * up)
+    return F.sqrt(across**2 + up**2)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.geography import cartesian_metres, haversine_metres
 from civiclake.functions.times import day_number
 from civiclake.operators.ranking import greatest_per_group
-from civiclake.operators.sequences import running_aggregate
+from civiclake.operators.sequences import blocks_if_hot, running_aggregate
 from civiclake.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -40,44 +40,45 @@ def latest_nearby(
 
     Events have a unique id, a time, ``latitude`` and ``longitude``, and are ordered by time, then
     id. ``metres`` may be up to some hundred kilometres. Returns one row per event that has such a
-    predecessor: ``event`` and ``earlier`` as structs of ``time``, ``id``, ``latitude`` and
-    ``longitude``, and ``distance_metres``.
+    predecessor: ``id``, ``time``, ``earlier_id``, ``earlier_time`` and ``distance_metres``.
     """
     event = F.struct(
         F.col(time_column).alias("time"), F.col(id_column).alias("id"), "latitude", "longitude"
     )
     in_space = events.withColumns(cartesian_metres("latitude", "longitude"))
     points = materialize(in_space.select(*keys, event.alias("event"), *_AXES))
-    visits = _visits(points, keys, side=metres / math.sqrt(3) / _SLACK, reach=metres * _SLACK)
+    visits = materialize(_visits(points, keys, metres, within))
 
-    # Backwards in time, an event visits its own cube before it takes up residence there.
-    roles = F.when(F.col("is_home"), F.lit([False, True])).otherwise(F.lit([False]))
     offers = running_aggregate(
-        visits.select(*keys, "cube", "event", F.explode(roles).alias("resides")),
+        visits,
         [*keys, "cube"],
-        block=-day_number("event.time"),
-        order=[F.desc("event"), "resides"],
+        block=blocks_if_hot(visits, [*keys, "cube"], -day_number("event.time")),
+        order=[F.desc("event.time"), F.desc("event.id")],
         aggregate=F.min,
-        value=F.when(F.col("resides"), F.col("event")),
+        value=F.when(F.col("is_home"), F.col("event")),
         name="successor",
     )
     close = (
-        offers.where(~F.col("resides") & (F.col("successor.time") - F.col("event.time") <= within))
+        offers.where(F.col("successor.time") - F.col("event.time") <= within)
         .select(
-            F.col("successor").alias("event"),
-            F.col("event").alias("earlier"),
+            F.col("successor.id").alias("id"),
+            F.col("successor.time").alias("time"),
+            F.col("event.id").alias("earlier_id"),
+            F.col("event.time").alias("earlier_time"),
             haversine_metres(F.col("event"), F.col("successor")).alias("distance_metres"),
         )
         .where(F.col("distance_metres") <= metres)
     )
-    return greatest_per_group(close, ["event.id"], ["earlier"])
+    return greatest_per_group(close, ["id"], ["earlier_time", "earlier_id"])
 
 
-def _visits(points: DataFrame, keys: Sequence[str], side: float, reach: float) -> DataFrame:
-    """Pair each event with the occupied cubes within its reach, its own (``is_home``) included.
+def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timedelta) -> DataFrame:
+    """Pair each event with the cubes in its reach that are occupied around its time.
 
-    Cubes are looked up through coarser tiles, so that events are not copied to empty cubes.
+    Its own cube is marked ``is_home``. Cubes are looked up through coarser tiles, so that events
+    are not copied to empty cubes.
     """
+    side, reach = metres / math.sqrt(3) / _SLACK, metres * _SLACK
 
     def cube_at(coordinate: Column) -> Column:
         return F.floor(coordinate / side)
@@ -85,8 +86,11 @@ def _visits(points: DataFrame, keys: Sequence[str], side: float, reach: float) -
     def tile_of(cube: Column) -> Column:
         return F.floor(cube / _CUBES_PER_TILE)
 
+    time = F.col("event.time")
     home = F.struct(*[cube_at(F.col(axis)).alias(axis) for axis in _AXES])
-    occupied = points.select(*keys, home.alias("cube")).distinct()
+    occupied = points.groupBy(*keys, home.alias("cube")).agg(
+        (F.min(time) - within).alias("open_from"), F.max(time).alias("open_until")
+    )
     travellers, squared_gap = points, F.lit(0.0)
     for axis in _AXES:
         coordinate, cube = F.col(axis), F.col("cube")[axis]
@@ -98,6 +102,6 @@ def _visits(points: DataFrame, keys: Sequence[str], side: float, reach: float) -
 
     return (
         travellers.join(occupied, [*keys, *[f"tile_{axis}" for axis in _AXES]])
-        .where(squared_gap <= reach * reach)
+        .where(time.between(F.col("open_from"), F.col("open_until")) & (squared_gap <= reach**2))
         .select(*keys, "cube", "event", (F.col("cube") == home).alias("is_home"))
     )

@@ -13,10 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.session import max_rows_per_task
 from civiclake.sources.scratch import materialize
 
-MAX_VALUES_PER_GROUP = 250_000
-
 # A narrowing pass cuts a bracket into this many slices of equal rank and keeps at most five.
 _SLICES = 500
 _KEPT_SLICES = 5
@@ -29,14 +28,14 @@ def exact_quantiles(
     column: str,
     quantiles: Mapping[str, float],
     *others: Column,
-    max_values: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
     """One row per group with the named ``quantiles`` of ``column`` and any ``others`` aggregates.
 
     Quantile q is interpolated linearly at position q × (n − 1) among the sorted values. Keys must
     not be null and values must be finite. ``rows`` is read several times, so pass a stored or
-    materialized frame. No group keeps much more than ``max_values`` values in memory.
+    materialized frame. No group keeps many more values in memory than a task may hold.
     """
+    max_values = max_rows_per_task(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     inside = sizes.agg(F.max("count")).first()[0] or 0
     values = dict.fromkeys(quantiles, F.col(column))

@@ -1,9 +1,12 @@
-"""Order-dependent work per key, without sending all rows of a key to one task.
+"""Order-dependent work per key, without sending all rows of a hot key to one task.
 
 A plain window sorts each key in a single task, which stalls on a key that holds a large share of
-the rows. Here every key's sequence is cut into *blocks*, such as days. Blocks are processed
-independently, and only a summary of each is passed along the key. The caller's block expression
-must not be null and must never decrease along the order.
+the rows. Here such a key's sequence is cut into *blocks*, such as days. Blocks are processed
+independently, and only a summary of each is passed along the key.
+
+Every operator takes a ``block`` expression that never decreases along the order. It is null on
+all rows of a key that needs no cutting, and None if no key does; see :func:`blocks_if_hot`.
+Results are the same either way.
 """
 
 from __future__ import annotations
@@ -15,52 +18,102 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import ColumnOrName, as_column
 from civiclake.operators.stacking import stack
+from civiclake.session import max_rows_per_task
+
+# A sample is sized to hold this many rows of a key that is just too large for one task.
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_MAX_LISTED_HOT_KEYS = 1000
+
+
+def blocks_if_hot(source: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
+    """Restrict ``block`` to the keys that have too many rows in ``source`` for one task.
+
+    Hot keys are found in a sample, so ``source`` should be a cheap scan that has at least the rows
+    which will be ordered. If there are too many to list, every key is cut.
+    """
+    limit = max_rows_per_task(source.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    key_hash = F.xxhash64(*keys)
+    sizes = source.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
+    hot = sizes.where(F.col("count") > limit * fraction / 2).take(_MAX_LISTED_HOT_KEYS + 1)
+    if len(hot) > _MAX_LISTED_HOT_KEYS:
+        return block
+    return F.when(key_hash.isin([key["hash"] for key in hot]), block) if hot else None
 
 
 def running_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    block: Column,
+    block: Column | None,
     order: Sequence[ColumnOrName],
     aggregate: Callable[[str], Column],
     value: ColumnOrName,
     name: str,
 ) -> DataFrame:
-    """Add ``name``: the aggregate of ``value`` over the key's rows up to and including this one.
+    """Add ``name``: the aggregate of ``value`` over the key's rows before this one.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. Each block is opened by an extra row that
     carries the aggregate of all earlier blocks.
     """
-    blocked = rows.withColumns({"_block": block, name: as_column(value)})
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+    def over_earlier(window: WindowSpec) -> Column:
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    rows = rows.withColumn(name, as_column(value))
+    if block is None:
+        return rows.withColumn(name, over_earlier(Window.partitionBy(*keys).orderBy(*order)))
+
+    rows = rows.withColumn("_block", block)
     openings = (
-        blocked.groupBy(*keys, "_block")
+        rows.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
         .agg(aggregate(name).alias(name))
-        .withColumn(name, aggregate(name).over(earlier_blocks))
+        .withColumn(name, over_earlier(Window.partitionBy(*keys).orderBy("_block")))
         .where(F.col(name).isNotNull())
         .withColumn("_opening", F.lit(True))
     )
-    within_block = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.desc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_opening"), *order)
     return (
-        stack([blocked, openings])
-        .withColumn(name, aggregate(name).over(within_block))
+        stack([rows, openings])
+        .withColumn(name, over_earlier(in_block))
         .where(F.col("_opening").isNull())
         .drop("_block", "_opening")
     )
 
 
+def with_next(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    block: Column | None,
+    position: str,
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add ``next``: a struct with the ``columns`` of the key's following row, null on its last.
+
+    ``position`` orders a key's rows and is unique among them.
+    """
+    following = F.lead(F.struct(*columns))
+    if block is None:
+        return rows.withColumn("next", following.over(Window.partitionBy(*keys).orderBy(position)))
+
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(position)
+    return (
+        rows.withColumn("_block", block)
+        .withColumns({"next": following.over(in_block), "_number": F.row_number().over(in_block)})
+        .withColumn("_lane", _lane())
+        .withColumn("next", F.coalesce("next", following.over(in_lane)))
+        .drop("_block", "_number", "_lane")
+    )
+
+
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    block: Column,
+    block: Column | None,
     position: ColumnOrName,
     value: ColumnOrName,
 ) -> DataFrame:
@@ -70,65 +123,67 @@ def collapse_runs(
 
     - ``run``: the run's number within its key, from 1;
     - ``value`` and ``length``: the shared value and the number of rows;
-    - ``first`` and ``last``: the positions of the run's ends;
-    - ``next``: ``first`` and ``value`` of the following run as a struct, null after the last.
+    - ``start`` and ``next_start``: the positions at which this run and the next one begin.
     """
-    pieces = _runs_within_blocks(
-        rows.select(
-            *keys,
-            block.alias("_block"),
-            as_column(position).alias("position"),
-            as_column(value).alias("value"),
-        ),
-        keys,
-    )
-    opens_block, closes_block = F.col("piece") == 1, F.col("next").isNull()
-
-    # Only a block's first and last piece can continue in another block. The last one also
-    # accounts for the numbers taken by the pieces between the two.
-    along_key = Window.partitionBy(*keys).orderBy("first")
-    new_runs = F.when(opens_block, _starts_run(along_key).cast("int")).otherwise(F.col("piece") - 1)
-    ends = pieces.where(opens_block | closes_block).withColumns(
-        {
-            "run": F.sum(new_runs).over(along_key.rowsBetween(Window.unboundedPreceding, 0)),
-            "following": F.coalesce("next", F.lead(F.struct("first", "value")).over(along_key)),
-        }
+    single_rows = rows.select(
+        *keys,
+        (F.lit(0) if block is None else block).alias("_block"),
+        as_column(position).alias("start"),
+        as_column(value).alias("value"),
+        F.lit(1).alias("length"),
     )
-    joined_up = ends.groupBy(*keys, "run").agg(
-        F.first("value").alias("value"),
-        F.sum("length").alias("length"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max_by("following", "first").alias("next"),
+    in_block = Window.partitionBy(*keys, "_block").orderBy("start")
+    following = F.lead(F.struct("start", "value"))
+    runs = _merge_neighbours(
+        single_rows, in_block, _differs_from_previous(in_block), following.over(in_block)
     )
-    first_runs = ends.where(opens_block & ~closes_block).select(*keys, "_block", "run")
-    enclosed = (
-        pieces.where(~opens_block & ~closes_block)
-        .join(first_runs, [*keys, "_block"])
-        .withColumn("run", F.col("run") + F.col("piece") - 1)
-    )
-    return joined_up.unionByName(enclosed.select(joined_up.columns))
+    run = F.row_number().over(in_block)
+
+    if block is not None:
+        in_lane = Window.partitionBy(*keys, "_lane").orderBy("start")
+        number = F.col("_number")
+        # A block's last run also takes up the numbers of the runs between it and the first.
+        numbers_taken = F.greatest(number - 1, F.col("_begins").cast("int"))
+        runs = _merge_neighbours(
+            runs.withColumn("_number", run).withColumn("_lane", _lane()),
+            in_lane,
+            begins=(number > 1) | _differs_from_previous(in_lane),
+            following=F.coalesce("next", following.over(in_lane)),
+            _run=F.sum(numbers_taken).over(_so_far(in_lane)),
+        )
+        # The first run that ends in a block now has its true number; the others count on from it.
+        run += F.first("_run").over(_so_far(in_block)) - 1
 
+    next_start = F.col("next.start").alias("next_start")
+    return runs.select(*keys, run.cast("long").alias("run"), "value", "length", "start", next_start)
 
-def _runs_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    block = Window.partitionBy(*keys, "_block")
-    along_block = block.orderBy("position")
-    piece = F.count_if(_starts_run(along_block)).over(
-        along_block.rowsBetween(Window.unboundedPreceding, 0)
-    )
+
+def _merge_neighbours(
+    spans: DataFrame, order: WindowSpec, begins: Column, following: Column, **running: Column
+) -> DataFrame:
+    """Keep the last span of each run, and give it the run's ``start`` and whole ``length``."""
+    totals = {
+        "_start": F.max(F.when(F.col("_begins"), F.col("start"))).over(_so_far(order)),
+        "_rows": F.sum("length").over(_so_far(order)),
+    }
+    length = F.col("_rows") - F.lag("_rows", default=0).over(order)
     return (
-        rows.withColumn("piece", piece)
-        .groupBy(*keys, "_block", "piece")
-        .agg(
-            F.first("value").alias("value"),
-            F.count("*").alias("length"),
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-        )
-        .withColumn("next", F.lead(F.struct("first", "value")).over(block.orderBy("piece")))
+        spans.withColumns({"_begins": begins, "next": following})
+        .withColumns({**totals, **running})
+        .where(F.col("next").isNull() | ~F.col("next.value").eqNullSafe(F.col("value")))
+        .withColumns({"length": length, "start": F.col("_start")})
     )
 
 
-def _starts_run(order: WindowSpec) -> Column:
+def _lane() -> Column:
+    """Sends the two ends of every block of a key to one partition, and leaves the rest spread."""
+    return F.when((F.col("_number") > 1) & F.col("next").isNotNull(), F.col("_block"))
+
+
+def _differs_from_previous(order: WindowSpec) -> Column:
     changed = ~F.col("value").eqNullSafe(F.lag("value").over(order))
     return (F.row_number().over(order) == 1) | changed
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -34,6 +34,35 @@ def edit_distance_join(
     to read again. Returns the keys, ``column`` from ``texts``, ``match`` from ``candidates`` and
     ``edits``. A pair that shares several segments is returned once for each.
     """
+    pairs = _candidate_pairs(texts, candidates, keys, column, max_edits, max_bucket_size)
+    return _verified(pairs, column, max_edits)
+
+
+def similar_pairs(
+    texts: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    max_edits: int,
+    max_bucket_size: int = MAX_BUCKET_SIZE,
+) -> DataFrame:
+    """Like :func:`edit_distance_join` within one input, with the smaller text in ``column``."""
+    pairs = _candidate_pairs(texts, texts, keys, column, max_edits, max_bucket_size)
+    return _verified(pairs.where(F.col(column) < F.col("match")), column, max_edits)
+
+
+def _verified(pairs: DataFrame, column: str, max_edits: int) -> DataFrame:
+    edits = F.levenshtein(column, "match", max_edits)
+    return pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
+
+
+def _candidate_pairs(
+    texts: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    max_edits: int,
+    max_bucket_size: int,
+) -> DataFrame:
     left = _in_one_bucket_per_key(texts, keys, column)
     right = _in_one_bucket_per_key(candidates.withColumnRenamed(column, "match"), keys, "match")
     pairs = []
@@ -52,9 +81,7 @@ def edit_distance_join(
         probes = _by_possible_segment(left.join(crowded, "_bucket", "left_semi"), max_edits)
         left = materialize(probes.join(right, "_bucket", "left_semi"))
     pairs.append(_pairs(left, right, keys))
-
-    edits = F.levenshtein(column, "match", max_edits)
-    return stack(pairs).select(*keys, column, "match", edits.alias("edits")).where("edits >= 0")
+    return stack(pairs).select(*keys, column, "match")
 
 
 def _in_one_bucket_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -21,7 +21,7 @@ from civiclake.functions.columns import or_zero
 from civiclake.functions.requests import is_violation
 from civiclake.functions.text import is_blank, is_filled, upper_trimmed
 from civiclake.operators.stacking import stack
-from civiclake.plans.current import latest_rows
+from civiclake.plans.current import ID_COLUMNS, latest_rows
 from civiclake.session import run_concurrently
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
@@ -80,6 +80,10 @@ SUMMARIES = {
 }
 CITY_SUMMARY = "city_operations_summary"
 GOLD_TABLES = (*SUMMARIES, CITY_SUMMARY)
+TALLIED_COLUMNS = {
+    "requests": ("request_type", "subrequest_type", "status", "city"),
+    "parcels": ("property_city", "land_use_description", "total_appraised_value"),
+}
 CITY_COLUMNS = {"requests": "city", "parcels": "property_city"}
 
 
@@ -168,16 +172,12 @@ def deduplicated_city_summary(requests: DataFrame, parcels: DataFrame) -> DataFr
     Rows without an id cannot be told apart, so all of them stay.
     """
 
-    def counted_once(records: DataFrame, id_column: str, *columns: str) -> DataFrame:
+    def tallied_once(records: DataFrame, feed: str) -> DataFrame:
+        id_column, columns = ID_COLUMNS[feed], TALLIED_COLUMNS[feed]
         without_id = records.where(is_blank(id_column)).select(id_column, *columns)
-        return latest_rows(records, id_column, columns).unionByName(without_id)
+        return TALLIES[feed](latest_rows(records, id_column, columns).unionByName(without_id))
 
-    request_columns = ("request_type", "subrequest_type", "status", "city")
-    parcel_columns = ("property_city", "land_use_description", "total_appraised_value")
-    kept = city_summary(
-        request_tallies(counted_once(requests, "request_id", *request_columns)),
-        parcel_tallies(counted_once(parcels, "parcel_id", *parcel_columns)),
-    )
+    kept = city_summary(tallied_once(requests, "requests"), tallied_once(parcels, "parcels"))
     every_row = city_summary(request_tallies(requests), parcel_tallies(parcels)).select(
         "city",
         F.col("total_311_requests").alias("request_rows"),

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.columns import or_zero
+from civiclake.functions.columns import evaluated_once, or_zero
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_blank, is_filled
-from civiclake.functions.times import day_of, moment
-from civiclake.plans.current import latest_rows
+from civiclake.functions.times import calendar_day, day_of, moment
+from civiclake.plans.current import ID_COLUMNS, latest_rows
 from civiclake.plans.feeds import SILVER_FIELDS
 from civiclake.plans.gold import SUMMARIES, TALLIES, add_up
 from civiclake.plans.loads import Load
@@ -23,7 +23,6 @@ from civiclake.sources.inputs import PARCEL_SCHEMA, REQUEST_SCHEMA
 from civiclake.sources.keyed_table import KeyedTable
 from civiclake.sources.warehouse import Commit, Warehouse
 
-ID_COLUMNS = {"requests": "request_id", "parcels": "parcel_id"}
 _SILVER_SCHEMAS = {"requests": REQUEST_SCHEMA, "parcels": PARCEL_SCHEMA}
 
 
@@ -167,7 +166,14 @@ class SilverByDay:
         self, records: DataFrame, first_day: date = date.min, last_day: date = date.max
     ) -> None:
         """Replace a range of days with their rows in ``records``. Unstamped rows have no day."""
-        dated = records.withColumn("snapshot_date", day_of(snapshot_time()))
+        day, name = day_of(snapshot_time()), F.col("source_file_name")
+        if (first_day, last_day) != (date.min, date.max):
+            # A filter on the stamp cannot reach the scan, but the range of its file names can.
+            files = records.select(name).distinct().withColumn("day", evaluated_once(day))
+            wanted = F.col("day").between(calendar_day(first_day), calendar_day(last_day))
+            bounds = files.where(wanted).agg(F.min(name), F.max(name)).first()
+            records = records.where(name.between(*map(F.lit, bounds)))
+        dated = records.withColumn("snapshot_date", evaluated_once(day))
         self.table.replace_days(dated, first_day, last_day)
 
     def days(self) -> DataFrame:

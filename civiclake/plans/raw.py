@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from civiclake.functions.documents import array_length, member_names
-from civiclake.session import default_settings
+from civiclake.session import default_settings, run_concurrently
+from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse
 
 # Documents are always read whole, so splitting them into columns only slows both directions.
 _KEEP_DOCUMENTS_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
+# By default a task takes only 32 files, however small, and then writes a small file of its own.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def parsed(raw: DataFrame) -> DataFrame:
@@ -23,6 +26,15 @@ def parsed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("raw_data", F.try_parse_json("raw_data"))
 
 
+def load_files(
+    read_feed: Callable[[str], DataFrame], warehouse: Warehouse, label: str = ""
+) -> list[str]:
+    """Replace the raw tables with the files that ``read_feed`` finds for each feed."""
+    with default_settings(warehouse.spark, _PACK_SMALL_FILES):
+        documents = run_concurrently(warehouse.spark, read_feed, FEEDS)
+        return store_raw(dict(zip(FEEDS, documents)), warehouse, label)
+
+
 def store_raw(
     raw_feeds: Mapping[str, DataFrame], warehouse: Warehouse, label: str = ""
 ) -> list[str]:

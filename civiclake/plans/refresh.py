@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from civiclake.plans.feeds import SILVER_FIELDS
 from civiclake.plans.gold import store_gold
 from civiclake.plans.ingest import ingest
-from civiclake.plans.raw import store_raw
+from civiclake.plans.raw import load_files, store_raw
 from civiclake.plans.silver import store_silver
 from civiclake.quality.audits import row_counts
 from civiclake.quality.checks import NOT_NULL_COLUMNS, check_stored_tables
 from civiclake.sources.archive import Archive
-from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse, checked_label
 
 logger = logging.getLogger(__name__)
@@ -58,11 +57,10 @@ class Refresh:
         self, responses: DataFrame, archive: Archive, stop_after: str | None = None
     ) -> list[str]:
         """Land ``responses``, then rebuild from the whole archive. Returns the stages it ran."""
-
-        def load_raw() -> None:
-            store_raw({feed: archive.read(feed) for feed in FEEDS}, self.warehouse, self.run_id)
-
-        stages = {"ingest": lambda: ingest(responses, archive, self.warehouse), "raw": load_raw}
+        stages = {
+            "ingest": lambda: ingest(responses, archive, self.warehouse),
+            "raw": lambda: load_files(archive.read, self.warehouse, self.run_id),
+        }
         return self._run({**stages, **self._stages_after_raw()}, stop_after)
 
     def from_documents(

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.columns import evaluated_once
 from civiclake.functions.documents import attribute_texts, has_member, in_plain_digits
 from civiclake.plans.bronze import flatten_features
 from civiclake.plans.feeds import SILVER_FIELDS, Field
@@ -47,8 +48,8 @@ def attribute_records(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     keys = dict.fromkeys(key for field in fields for key in field.keys)
     return (
         flatten_features(raw)
-        .where(has_member("feature", "attributes"))
-        .withColumn("texts", attribute_texts("feature", keys))
+        .withColumn("texts", evaluated_once(attribute_texts("feature", keys)))
+        .where(F.col("texts").isNotNull() | has_member("feature", "attributes"))
     )
 
 

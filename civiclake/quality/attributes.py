@@ -11,7 +11,7 @@ from civiclake.functions.columns import evaluated_once
 from civiclake.functions.documents import in_plain_digits, json_type, member_count
 from civiclake.functions.snapshots import snapshot_block
 from civiclake.functions.text import is_filled
-from civiclake.operators.sequences import collapse_runs
+from civiclake.operators.sequences import with_next
 from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.bronze import flatten_features
 from civiclake.plans.feeds import Field
@@ -62,26 +62,31 @@ def field_changes(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """
     documents = stack_labelled({feed: parsed(raw) for feed, raw in raw_feeds.items()}, "feed")
     fields = F.try_variant_get("raw_data", "$.fields", "array<struct<name: string>>")
-    declaring = documents.withColumn("fields", evaluated_once(fields)).where("size(fields) > 0")
-    layouts = collapse_runs(
-        declaring,
+    names = F.array_distinct(F.array_compact("fields.name")).alias("names")
+    declared = (
+        documents.withColumn("fields", evaluated_once(fields))
+        .where(F.array_size("fields") > 0)
+        .select("feed", "source_file_name", names)
+    )
+    steps = with_next(
+        declared,
         ["feed"],
         block=snapshot_block(F.col("feed"), "YYYYMMDD"),
         position="source_file_name",
-        value=F.sort_array(F.array_distinct(F.array_compact("fields.name"))),
+        columns=["source_file_name", "names"],
     )
     changes = F.create_map(
         F.lit("added"),
-        F.array_except("next.value", "value"),
+        F.array_except("next.names", "names"),
         F.lit("removed"),
-        F.array_except("value", "next.value"),
+        F.array_except("names", "next.names"),
     )
-    return layouts.select("*", F.explode(changes).alias("change", "names")).select(
+    return steps.select("*", F.explode(changes).alias("change", "changed_names")).select(
         "feed",
-        F.col("next.first").alias("source_file_name"),
-        F.explode("names").alias("field_name"),
+        "next.source_file_name",
+        F.explode("changed_names").alias("field_name"),
         "change",
-        F.col("last").alias("previous_file_name"),
+        F.col("source_file_name").alias("previous_file_name"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import or_zero
+from civiclake.functions.documents import UNREAD
 from civiclake.functions.text import is_blank
 from civiclake.operators.stacking import stack, stack_labelled
 from civiclake.plans.feeds import SILVER_FIELDS
@@ -39,7 +40,7 @@ def report_row_counts(warehouse: Warehouse, tables: Sequence[str]) -> dict[str,
 
 def count_layers(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each feed has in raw, bronze and silver, without building the layers."""
-    features = F.try_variant_get("raw_data", "$.features", "array<map<string,boolean>>")
+    features = F.try_variant_get("raw_data", "$.features", f"array<map<string,{UNREAD}>>")
     with_attributes = F.filter("features", lambda one: F.map_contains_key(one, "attributes"))
     counts = {
         "raw": F.count("*"),

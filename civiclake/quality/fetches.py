@@ -55,11 +55,11 @@ def outages(responses: DataFrame) -> DataFrame:
         value=F.col("verdict") != ACCEPTED,
     )
     return runs.where("value").select(
-        F.col("first.response_id").alias("first_response_id"),
+        F.col("start.response_id").alias("first_response_id"),
         "dataset",
-        F.col("first.fetched_at").alias("started_at"),
+        F.col("start.fetched_at").alias("started_at"),
         F.col("length").alias("failures"),
-        F.col("next.first.fetched_at").alias("recovered_at"),
+        F.col("next_start.fetched_at").alias("recovered_at"),
     )
 
 

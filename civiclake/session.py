@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The most rows of one key, group or graph that an operator may give to a single task. Beyond
+# it, operators switch to their distributed method. Results do not depend on the value.
+MAX_ROWS_PER_TASK_SETTING = "spark.civiclake.maxRowsPerTask"
+DEFAULT_MAX_ROWS_PER_TASK = 250_000
+
 
 def build_session(
     app_name: str = "civiclake", settings: Mapping[str, str] | None = None
@@ -31,17 +36,32 @@ def build_session(
     return spark
 
 
+def max_rows_per_task(spark: SparkSession) -> int:
+    """The session's limit on the rows of one group that a single task may hold."""
+    return int(spark.conf.get(MAX_ROWS_PER_TASK_SETTING, str(DEFAULT_MAX_ROWS_PER_TASK)))
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, except those that the session sets itself."""
-    applied = _unset(spark, settings)
-    for key, value in applied.items():
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Apply ``settings`` inside the block, except those that the session sets itself."""
+    return overridden_settings(spark, _unset(spark, settings))
 
 
 def run_concurrently(

@@ -35,7 +35,6 @@ class DailyTable:
         in_range = (
             rows.where(day.between(calendar_day(first_day), calendar_day(last_day)))
             .withColumn("month", F.trunc(self.day_column, "month"))
-            .hint("rebalance", "month")
             .sortWithinPartitions("month", self.day_column)
         )
         label = f"{first_day}_{last_day}_{uuid.uuid4().hex}"

@@ -25,6 +25,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether the path is a folder and not a single file. Raises if nothing is there."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isDirectory()
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         file_system, path = self._resolve()

@@ -32,16 +32,28 @@ PARCEL_SCHEMA = (
     "improvement_appraised_value double, acres double, sale_price double, "
     "source_file_name string, loaded_at timestamp_ntz"
 )
+SCHEMAS = {
+    "api_responses": RESPONSE_SCHEMA,
+    **{f"raw_{feed}": RAW_SCHEMA for feed in FEEDS},
+    "request_records": REQUEST_SCHEMA,
+    "parcel_records": PARCEL_SCHEMA,
+}
+
+_NAMES_IN_A_WAREHOUSE = {"request_records": "silver_requests", "parcel_records": "silver_parcels"}
+
+# By default Spark makes no split smaller than 4 MiB; an eighth of a MiB of JSON is worth a task.
+_MIN_SPLIT_BYTES = 4 << 20
+_JSON_BYTES_PER_TASK = 128 << 10
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fetch of a feed, successful or not."""
-    return _read(spark, data_dir, "api_responses", RESPONSE_SCHEMA, "api_responses")
+    return _read_json_table(spark, data_dir, "api_responses")
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One row per archived file of a feed, with the whole JSON document."""
-    return _read(spark, data_dir, f"raw_{feed}", RAW_SCHEMA, f"raw_{feed}")
+    return _read_json_table(spark, data_dir, f"raw_{feed}")
 
 
 def read_raw_feeds(
@@ -53,12 +65,12 @@ def read_raw_feeds(
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per service request and snapshot."""
-    return _read(spark, data_dir, "request_records", REQUEST_SCHEMA, "silver_requests")
+    return read_table(spark, data_dir, "request_records")
 
 
 def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per parcel and snapshot."""
-    return _read(spark, data_dir, "parcel_records", PARCEL_SCHEMA, "silver_parcels")
+    return read_table(spark, data_dir, "parcel_records")
 
 
 def read_silver(
@@ -69,12 +81,29 @@ def read_silver(
     return {feed: readers[feed](spark, data_dir) for feed in feeds}
 
 
-def _read(
-    spark: SparkSession, data_dir: str, table: str, schema: str, warehouse_table: str
-) -> DataFrame:
-    extract = Folder(spark, data_dir) / f"{table}.parquet"
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A plain scan of an input table."""
+    extract = extract_of(spark, data_dir, table)
     if not extract.exists():
-        warehouse = Warehouse(spark, data_dir)
-        if warehouse.has_table(warehouse_table):
-            return warehouse.read(warehouse_table)
-    return spark.read.schema(schema).parquet(extract.path)
+        warehouse, name = Warehouse(spark, data_dir), _NAMES_IN_A_WAREHOUSE.get(table, table)
+        if warehouse.has_table(name):
+            return warehouse.read(name)
+    return spark.read.schema(SCHEMAS[table]).parquet(extract.path)
+
+
+def extract_of(spark: SparkSession, data_dir: str, table: str) -> Folder:
+    """Where a data folder keeps an input table."""
+    return Folder(spark, data_dir) / f"{table}.parquet"
+
+
+def _read_json_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table of JSON texts, spread over the cores if it is too small to split by itself.
+
+    JSON compresses so well that one split can hold seconds of parsing. A table with enough splits
+    for half the cores is never shuffled.
+    """
+    rows = read_table(spark, data_dir, table)
+    extract = extract_of(spark, data_dir, table)
+    size = extract.size() if extract.exists() else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else rows

@@ -1,45 +1,61 @@
-"""Feed stored history through a streaming job, to bootstrap its tables or bring them up to date."""
+"""Run a streaming job over the tables of a data folder until it has caught up with them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from civiclake.plans.loads import Load, split_into_loads
+from civiclake.plans.loads import DEFAULT_LOADS, Load, split_into_loads
 from civiclake.session import run_concurrently
+from civiclake.sources.inputs import SCHEMAS, extract_of
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.runner import StreamJob, read_inbox
 
 
-def replay(
-    define_job: Callable[..., StreamJob],
-    history: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    loads: int,
-    time_column: str = "loaded_at",
-) -> None:
-    """Deliver each table of ``history`` to an inbox in several loads, in order of arrival.
+class TableStream:
+    """An input table as the stream ``rows``, with only the ``columns`` that a job reads.
 
-    ``define_job`` takes one stream per table and then the warehouse. After each delivery the job
-    resumes from its checkpoint, as it would under a nightly trigger. Rows that an earlier replay
-    into the same warehouse has delivered are not delivered again.
+    A table that is a folder of files is followed in place, so nothing is copied. A table that is
+    one file would be one batch, so it is instead delivered to an inbox of the given name in
+    several loads, in order of arrival. Rows that the inbox already has are not delivered again.
     """
-    spark = warehouse.spark
-    inboxes = [f"inbox_{name}" for name in history]
-    streams = []
-    for inbox, rows in zip(inboxes, history.values()):
-        (warehouse.folder / inbox).create()
-        streams.append(read_inbox(spark, (warehouse.folder / inbox).path, rows.schema))
-    job = define_job(*streams, warehouse)
-
-    def deliver(delivery: tuple[str, Load]) -> None:
-        inbox, load = delivery
-        rows = load.rows_new_to(warehouse, inbox)
-        if rows is not None:
-            warehouse.append(inbox, rows, label=load.label)
-
-    schedules = [split_into_loads(rows, loads, time_column) for rows in history.values()]
-    for arrivals in zip(*schedules):
-        run_concurrently(spark, deliver, zip(inboxes, arrivals))
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        table: str,
+        inbox: str,
+        columns: Sequence[str] = ("*",),
+        loads: int = DEFAULT_LOADS,
+    ) -> None:
+        spark, schema = warehouse.spark, SCHEMAS[table]
+        self._inboxes = Warehouse(spark, (warehouse.folder / "_inboxes").path)
+        self._inbox, self._columns = inbox, columns
+        self.pending: list[Load] = []
+
+        folder = extract_of(spark, data_dir, table)
+        if not folder.is_folder():
+            history = spark.read.schema(schema).parquet(folder.path)
+            arrival = "fetched_at" if "fetched_at" in history.columns else "loaded_at"
+            self.pending = split_into_loads(history, loads, arrival)
+            schema = history.select(*columns).schema
+            folder = self._inboxes.folder / inbox
+            folder.create()
+        self.rows = read_inbox(spark, folder.path, schema).select(*columns)
+
+    def deliver_next(self) -> None:
+        """Put the next pending load, if there is one, into the inbox."""
+        if self.pending:
+            load = self.pending.pop(0)
+            rows = load.rows_new_to(self._inboxes, self._inbox)
+            if rows is not None:
+                self._inboxes.append(self._inbox, rows.select(*self._columns), label=load.label)
+
+
+def catch_up(job: StreamJob, *inputs: TableStream) -> None:
+    """Run ``job`` to the end of its inputs, resuming from its checkpoint after each delivery."""
+    while True:
+        run_concurrently(job.warehouse.spark, TableStream.deliver_next, inputs)
         job.catch_up()
+        if not any(stream.pending for stream in inputs):
+            return

@@ -31,7 +31,7 @@ def summarize_cities(requests: DataFrame, parcels: DataFrame, warehouse: Warehou
     def store(batch: DataFrame, label: str) -> None:
         warehouse.replace(CITY_SUMMARY, batch, label=label)
 
-    return StreamJob("summarize_cities", warehouse, summary, store, "complete")
+    return StreamJob("summarize_cities", warehouse, summary, store, "complete", state_partitions=1)
 
 
 def daily_counts_table(warehouse: Warehouse) -> KeyedTable:
@@ -94,7 +94,7 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob("track_statuses", warehouse, requests, store)
 
 
-def issue_notices(requests: DataFrame, warehouse: Warehouse, parcels: DataFrame) -> StreamJob:
+def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append one notice per violation and place, addressed to the owner of the parcel there.
 
     ``parcels`` is a fixed table. It is reduced to one row per place once, not for every batch.

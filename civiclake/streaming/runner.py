@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from civiclake.session import default_settings
+from civiclake.session import default_settings, overridden_settings
 from civiclake.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 1000
@@ -43,6 +43,7 @@ class StreamJob:
     ``store`` gets the batch and a label for its writes. After a stop, Spark offers the unfinished
     batch again under the same label, and the warehouse skips the writes it already has. The
     checkpoint lies inside the warehouse because it is only valid together with those tables.
+    State is spread like any shuffle, unless a job with little of it sets ``state_partitions``.
     """
 
     name: str
@@ -50,6 +51,7 @@ class StreamJob:
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at the given interval."""
@@ -61,7 +63,9 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         checkpoint = self.warehouse.folder / "_checkpoints" / self.name
-        with default_settings(self.warehouse.spark, _STATE_ON_DISK):
+        spark, partitions = self.warehouse.spark, self.state_partitions
+        layout = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with default_settings(spark, _STATE_ON_DISK), overridden_settings(spark, layout):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self._store_batch)
