@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.analytics.appraisals import is_market_sale
 from civiclake.functions.columns import names_where
 from civiclake.functions.snapshots import snapshot_block, snapshot_time
-from civiclake.functions.text import is_filled
+from civiclake.functions.text import is_filled, trimmed_or_null, upper_trimmed
 from civiclake.functions.times import moment
-from civiclake.operators.sequences import blocks_if_hot, collapse_runs
+from civiclake.operators.sequences import blocks_if_hot, collapse_runs, with_next
 from civiclake.plans.current import latest_rows, recency_order
 from civiclake.plans.silver import LINEAGE
 
@@ -20,11 +21,10 @@ VERSIONED_COLUMNS = ("owner_name", "land_use_description", "total_appraised_valu
 
 def version_history(parcels: DataFrame) -> DataFrame:
     """One row per parcel and period in which its owner, land use and appraisal stayed the same."""
-    identified = parcels.where(is_filled("parcel_id"))
     versions = collapse_runs(
         latest_rows(parcels, "parcel_id", VERSIONED_COLUMNS, per=["source_file_name"]),
         ["parcel_id"],
-        block=blocks_if_hot(identified, ["parcel_id"], snapshot_block(F.lit("parcels"))),
+        block=_months_of_hot_parcels(parcels),
         position="source_file_name",
         value=F.struct(*VERSIONED_COLUMNS),
     )
@@ -39,6 +39,35 @@ def version_history(parcels: DataFrame) -> DataFrame:
     )
 
 
+def transfers(parcels: DataFrame, max_respelling_edits: int = 3) -> DataFrame:
+    """Each snapshot in which a parcel first shows a new owner, with seller, buyer and price.
+
+    Only the first-named owners are compared, and small respellings do not count, so neither a
+    typo nor an added partner looks like a sale. Snapshots without an owner are passed over.
+    """
+    columns = ["owner_name", "property_city", "sale_price"]
+    owned = parcels.where(is_filled("owner_name"))
+    listings = latest_rows(owned, "parcel_id", columns, per=["source_file_name"])
+    steps = with_next(
+        listings.withColumn("owner_name", upper_trimmed("owner_name")),
+        ["parcel_id"],
+        block=_months_of_hot_parcels(parcels),
+        position="source_file_name",
+        columns=["source_file_name", *columns],
+    ).select("parcel_id", F.col("owner_name").alias("seller"), "next.*")
+    first_named = [F.substring_index(owner, " & ", 1) for owner in ("seller", "owner_name")]
+    return steps.where(F.levenshtein(*first_named, max_respelling_edits) < 0).select(
+        "parcel_id",
+        "source_file_name",
+        snapshot_time().alias("first_seen_at"),
+        F.upper(trimmed_or_null("property_city")).alias("property_city"),
+        "seller",
+        F.col("owner_name").alias("buyer"),
+        "sale_price",
+        F.coalesce(is_market_sale(), F.lit(False)).alias("is_market_sale"),
+    )
+
+
 def roll_changes(parcels: DataFrame, since: date) -> DataFrame:
     """Parcels added or changed since the roll as it was loaded before ``since``.
 
@@ -63,3 +92,8 @@ def roll_changes(parcels: DataFrame, since: date) -> DataFrame:
         old["source_file_name"].alias("old_file_name"),
         new["source_file_name"].alias("new_file_name"),
     ).where(~F.col("changed_columns").eqNullSafe(""))
+
+
+def _months_of_hot_parcels(parcels: DataFrame) -> Column | None:
+    identified = parcels.where(is_filled("parcel_id"))
+    return blocks_if_hot(identified, ["parcel_id"], snapshot_block(F.lit("parcels")))

@@ -25,6 +25,11 @@ def parcel_roll_diff(
     return parcels.roll_changes(read_parcels(spark, data_dir), since)
 
 
+def ownership_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real change of a parcel's owner, as opposed to a respelling, with its price."""
+    return parcels.transfers(read_parcels(spark, data_dir))
+
+
 def appraisal_sale_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely and evenly appraisals track sale prices in each city."""
     return appraisals.sale_ratios(read_parcels(spark, data_dir))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.linking.cities import misspelt_cities
 from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.feeds import PARCEL_FIELDS, REQUEST_FIELDS
 from civiclake.quality import attributes, audits, checks, fetches, records
@@ -77,6 +78,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.outages(read_responses(spark, data_dir))
 
 
+def late_snapshots(spark: SparkSession, data_dir: str, *, grace_days: int = 1) -> DataFrame:
+    """The loads that brought late files, and the snapshot days to backfill after each."""
+    return fetches.late_arrivals(read_silver(spark, data_dir), grace_days)
+
+
+def city_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare city spellings that split a city in the gold tables, with the city that is meant."""
+    return misspelt_cities(read_requests(spark, data_dir), read_parcels(spark, data_dir))
+
+
 def attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute name and JSON type in each feed's whole archive."""
     return attributes.profile_attributes(read_raw_feeds(spark, data_dir))

@@ -4,7 +4,8 @@ FROM (
     SELECT *, attributes ->> attribute AS raw_value
     FROM (
         SELECT source_file_name, feature_index, attributes,
-               unnest(['Latitude', 'Longitude', 'Date_Time_Opened', 'Date_Time_Closed']) AS attribute
+               unnest(['Latitude', 'Longitude', 'Date_Time_Opened', 'Date_Time_Closed'])
+                   AS attribute
         FROM features
         WHERE feed = 'requests'
     )

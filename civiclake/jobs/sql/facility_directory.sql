@@ -3,7 +3,8 @@ WITH listings AS (
     SELECT *, attributes ->> 'GLOBALID' AS facility_id,
            [CASE WHEN json_type(feature, path) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                  THEN (feature ->> path)::DOUBLE END
-            FOR path IN ['$.geometry.x', '$.geometry.y', '$.attributes.last_edited_date']] AS numbers
+            FOR path IN ['$.geometry.x', '$.geometry.y', '$.attributes.last_edited_date']]
+               AS numbers
     FROM features
     WHERE feed = 'facilities' AND trim(facility_id, ' ') <> ''
 )

@@ -1,6 +1,7 @@
 -- Every parcel row with an id, its snapshot time, and its rank from the parcel's latest row.
 SELECT *,
-       try_strptime(regexp_extract(source_file_name, '\d{8}_\d{6}'), '%Y%m%d_%H%M%S') AS snapshot_at,
+       try_strptime(regexp_extract(source_file_name, '\d{8}_\d{6}'), '%Y%m%d_%H%M%S')
+           AS snapshot_at,
        row_number() OVER (
            PARTITION BY parcel_id
            ORDER BY source_file_name DESC, owner_name DESC, property_address DESC,

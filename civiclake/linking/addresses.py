@@ -104,23 +104,45 @@ def parse_addresses(rows: DataFrame, column: str = "address") -> DataFrame:
     )
 
 
-def standardize(requests: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Every place of either table, parsed, and whether a parcel has its standard address.
+def standardize(requests: DataFrame, parcels: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Every place of either table, parsed once, and the ``parcel_address`` that it links to.
 
-    ``link`` is 'exact' if a parcel has the very same spelling, 'standardized' if one has the same
-    standard address, and 'none' otherwise. Each distinct place is parsed once.
+    ``link`` is the first that applies:
+
+    - ``exact``: a parcel has the very same spelling;
+    - ``standardized``: a parcel has the same standard address;
+    - ``corrected``: the city has no such street, and exactly one parcel address with that house
+      number lies within ``max_edits``;
+    - ``none``.
     """
-    key = ["standard_city", "standard_address"]
-    places = materialize(
-        parse_addresses(place_usage(requests, parcels)).withColumn(
-            "standard_city", single_spaced("city")
-        )
-    )
+    city, standard = "standard_city", "standard_address"
+    parsed = parse_addresses(place_usage(requests, parcels))
+    places = materialize(parsed.withColumn(city, single_spaced("city")))
     has_parcel = F.col("parcel_rows") > 0
-    on_the_roll = places.where(has_parcel).select(*key, F.lit(True).alias("on_roll")).distinct()
-    link = F.when(has_parcel, "exact").when(F.col("on_roll"), "standardized").otherwise("none")
-    return places.join(materialize(on_the_roll), key, "left").select(
-        *places.columns, link.alias("link")
+    road = F.concat_ws(" ", "street", "suffix").alias("road")
+    spellings = materialize(
+        places.where(F.col(standard).isNotNull())
+        .groupBy(city, standard, "house_number", road)
+        .agg(F.bool_or(has_parcel).alias("on_roll"))
+    )
+
+    on_roll = spellings.where("on_roll")
+    roads = on_roll.select(city, "road").distinct()
+    on_no_road = spellings.where("NOT on_roll").join(roads, [city, "road"], "left_anti")
+    corrections = (
+        edit_distance_join(on_no_road, on_roll, [city, "house_number"], standard, max_edits)
+        .groupBy(city, standard)
+        .agg(F.when(F.min("match") == F.max("match"), F.min("match")))
+    )
+    unchanged = on_roll.select(city, standard, F.col(standard).alias("parcel_address"))
+    link = (
+        F.when(has_parcel, "exact")
+        .when(F.col("parcel_address") == F.col(standard), "standardized")
+        .when(F.col("parcel_address").isNotNull(), "corrected")
+        .otherwise("none")
+    )
+    return places.join(unchanged.union(corrections), [city, standard], "left").select(
+        *places.columns, "parcel_address", link.alias("link")
     )
 
 

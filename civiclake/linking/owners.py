@@ -29,8 +29,15 @@ MIN_DISTINCTIVE_LENGTH = 16
 # A word counts as a misspelling of one that occurs in at least this many times more names.
 MIN_TYPO_RARITY = 8
 
-_LEGAL_ENDING = rf"(?: (?:{'|'.join(LEGAL_FORMS)}))+$"
+
+def _with_one_wrong_letter(*words: str) -> str:
+    return "|".join(rf"{word[:at]}\S{word[at + 1:]}" for word in words for at in range(len(word)))
+
+
+_LEGAL_ENDING = rf"(?: (?:{'|'.join(LEGAL_FORMS)}|{_with_one_wrong_letter('LLC', 'INC')}))+$"
 _FIRM_MARK = rf" (?:{'|'.join(LEGAL_FORMS + FIRM_WORDS)})(?: |$)"
+# A mistyped ending marks a firm only after three words, where it is unlikely to be a person's.
+_MISTYPED_FIRM_MARK = rf" \S+ \S+ (?:{_with_one_wrong_letter('LLC', 'INC', 'TRUST')})$"
 
 
 def portfolios(parcels: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def portfolios(parcels: DataFrame) -> DataFrame:
         .agg(F.count("parcels").alias("parcels"), F.sum("value").alias("value"))
     )
     return (
-        with_component(spellings, "spelling", _drift_links(seen, "spelling"))
+        with_component(spellings, "spelling", _drift_links(seen))
         .groupBy("component")
         .agg(
             F.min("spelling").alias("owner"),
@@ -67,10 +74,11 @@ def portfolios(parcels: DataFrame) -> DataFrame:
 
 
 def parse_owners(rows: DataFrame) -> DataFrame:
-    """Add ``owner_kind``, ``co_owners`` and ``owner_key`` for each row's ``owner_name``.
+    """Add ``owner_kind``, ``co_owners``, ``owner_key`` and ``spelling`` for ``owner_name``.
 
     The key stands for the first-named party, without case, accents, punctuation or legal form.
-    A person's words are sorted, so that "Doe, Jane" and "Jane Doe" agree.
+    A person's words are sorted, so that "Doe, Jane" and "Jane Doe" agree. ``spelling`` is the
+    same with the words as written, which is the form in which typos can be seen.
     """
     spelled = F.translate(without_accents(F.upper("owner_name")), ".'’", "")
     words = single_spaced(F.regexp_replace(spelled, r"[^\p{L}\p{N}&;/]+", " "))
@@ -83,18 +91,19 @@ def parse_owners(rows: DataFrame) -> DataFrame:
         F.substring_index(F.element_at(parties, -1), " ", -1),
     )
     first_party = F.concat_ws(" ", parties[0], surname)
-    key = F.when(is_firm, F.regexp_replace(party, _LEGAL_ENDING, "")).otherwise(
-        F.array_join(F.sort_array(F.split(party, " ")), " ")
-    )
+    core = F.trim(F.when(is_firm, F.regexp_replace(party, _LEGAL_ENDING, "")).otherwise(party))
+    sorted_words = F.array_join(F.sort_array(F.split("spelling", " ")), " ")
     return (
         rows.withColumn("_parties", F.split(words, r" ?[&;/] ?| AND | ET (?:AL|UX)\b ?"))
         .withColumn("_party", F.when(one_firm, F.array_join(parties, " ")).otherwise(first_party))
-        .withColumn("_is_firm", party.rlike(_FIRM_MARK))
+        .withColumn("_is_firm", party.rlike(_FIRM_MARK) | party.rlike(_MISTYPED_FIRM_MARK))
+        .withColumn("spelling", F.when(core != "", core).otherwise(F.col("owner_name")))
         .select(
             *rows.columns,
             F.when(is_firm, "firm").otherwise("person").alias("owner_kind"),
             F.when(one_firm, 0).otherwise(F.size(parties) - 1).alias("co_owners"),
-            F.coalesce(F.nullif(F.trim(key), F.lit("")), "owner_name").alias("owner_key"),
+            F.when(is_firm, F.col("spelling")).otherwise(sorted_words).alias("owner_key"),
+            "spelling",
         )
     )
 
@@ -102,7 +111,7 @@ def parse_owners(rows: DataFrame) -> DataFrame:
 def resolve_entities(parcels: DataFrame) -> DataFrame:
     """Each owner name as written, with the person or firm that it stands for.
 
-    Names with the same key (see :func:`parse_owners`) are one entity. Keys are then linked if they
+    Names with the same key (see :func:`parse_owners`) are one entity. Others are linked if they
     are close and appear on the same parcel, or if one is evidently a typo of the other. Relatives
     whose names differ by a letter stay apart, as long as both names are in common use.
 
@@ -112,60 +121,72 @@ def resolve_entities(parcels: DataFrame) -> DataFrame:
     parcel_id = F.when(is_filled("parcel_id"), F.col("parcel_id")).alias("parcel_id")
     named = parcels.where(is_filled("owner_name")).select("owner_name", parcel_id)
     seen = materialize(parse_owners(named.distinct()))
-    names = materialize(
-        seen.groupBy("owner_name", "owner_kind", "co_owners", "owner_key").agg(
-            F.count("parcel_id").alias("parcels")
-        )
-    )
-    on_parcels = seen.select("parcel_id", "owner_key").dropna().distinct()
+    described = seen.drop("parcel_id").columns
+    names = materialize(seen.groupBy(described).agg(F.count("parcel_id").alias("parcels")))
+
+    on_parcels = seen.select("parcel_id", "spelling").dropna().distinct()
     links = run_together(
         parcels.sparkSession,
-        lambda: _drift_links(on_parcels, "owner_key"),
+        lambda: _drift_links(on_parcels),
         lambda: _typo_links(names),
+        lambda: _word_order_links(names),
     )
-    resolved = with_component(names, "owner_key", stack(links))
+    resolved = with_component(names, "spelling", stack(links))
     most_used_first = F.struct((-F.col("parcels")).alias("rank"), "co_owners", "owner_name")
     entities = resolved.groupBy("component").agg(
         F.min(most_used_first)["owner_name"].alias("entity"), F.count("*").alias("entity_names")
     )
     return resolved.join(materialize(entities), "component").select(
-        *names.columns, "entity", "entity_names"
+        *names.drop("spelling").columns, "entity", "entity_names"
+    )
+
+
+def _drift_links(seen: DataFrame) -> DataFrame:
+    """Edges between close spellings, given distinct rows of ``parcel_id`` and ``spelling``."""
+    per_parcel = seen.groupBy("parcel_id").agg(
+        F.min("spelling").alias("spelling"), F.count("*").alias("spellings")
     )
+    unchanged = per_parcel.where(F.col("spellings") == 1)
+    drifting = materialize(seen.join(unchanged, ["parcel_id", "spelling"], "left_anti"))
+    return _as_edges(similar_pairs(drifting, ["parcel_id"], "spelling", MAX_DRIFT_EDITS))
 
 
-def _drift_links(seen: DataFrame, column: str) -> DataFrame:
-    """Edges between close spellings in distinct rows of ``parcel_id`` and ``column``."""
-    unchanged = seen.groupBy("parcel_id").agg(F.min(column).alias(column), F.count("*").alias("n"))
-    drifting = materialize(seen.join(unchanged.where("n = 1"), ["parcel_id", column], "left_anti"))
-    close = similar_pairs(drifting, ["parcel_id"], column, MAX_DRIFT_EDITS)
-    return close.select(column, "match").toDF("one", "other")
+def _word_order_links(names: DataFrame) -> DataFrame:
+    """Edges from every spelling to the first one with the same key."""
+    first = names.groupBy("owner_key").agg(F.min("spelling").alias("match"))
+    return _as_edges(names.select("owner_key", "spelling").distinct().join(first, "owner_key"))
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Edges between keys one edit apart, where that edit is evidently a slip."""
-    keys = materialize(
-        names.groupBy("owner_key").agg(F.bool_or(F.col("owner_kind") == "firm").alias("is_firm"))
+    """Edges between spellings one edit apart, where that edit is evidently a slip."""
+    spellings = materialize(
+        names.groupBy("spelling").agg(F.bool_or(F.col("owner_kind") == "firm").alias("is_firm"))
     )
-    own_words, other_words = F.split("owner_key", " "), F.split("match", " ")
-    usage = materialize(keys.select(F.explode(own_words).alias("word")).groupBy("word").count())
-    both_ways = F.array(F.array("owner_key", "match"), F.array("match", "owner_key"))
+    own_words, other_words = F.split("spelling", " "), F.split("match", " ")
+    words = spellings.select(F.explode(own_words).alias("word"))
+    usage = materialize(words.groupBy("word").count())
+    both_ways = F.array(F.array("spelling", "match"), F.array("match", "spelling"))
+    # "Fund 2" and "Fund 3", or "Fund II" and "Fund III", are sister firms and not typos.
+    numbered = F.concat_ws(" ", "own_word", "other_word").rlike(r"\d|\b(?:[IVX]+|\p{L})\b")
     close = materialize(
-        similar_pairs(keys, [], "owner_key", max_edits=1)
+        similar_pairs(spellings, [], "spelling", max_edits=1)
         .select(F.explode(both_ways).alias("pair"))
-        .select(F.col("pair")[0].alias("owner_key"), F.col("pair")[1].alias("match"))
-        .join(keys, "owner_key")
+        .select(F.col("pair")[0].alias("spelling"), F.col("pair")[1].alias("match"))
         .withColumn("own_word", F.get(F.array_except(own_words, other_words), 0))
         .withColumn("other_word", F.get(F.array_except(other_words, own_words), 0))
+        .where(~numbered)
     )
-    # "Fund 2" and "Fund 3", or "Fund II" and "Fund III", are sister firms and not typos.
-    numbered = F.concat_ws(" ", "own_word", "other_word").rlike(r"\d|\b(?:[IVX]+|\p{L})\b")
-    close = close.where(~numbered)
-    distinctive = close.where(F.col("is_firm") & (F.length("owner_key") >= MIN_DISTINCTIVE_LENGTH))
+    is_distinctive = F.col("is_firm") & (F.length("spelling") >= MIN_DISTINCTIVE_LENGTH)
+    distinctive = close.join(spellings.where(is_distinctive), "spelling", "left_semi")
     misspelt = (
         close.join(usage.toDF("own_word", "own_usage"), "own_word")
         .join(usage.toDF("other_word", "other_usage"), "other_word")
         .where(F.col("other_usage") >= MIN_TYPO_RARITY * F.col("own_usage"))
     )
     # A typo is tied to its likeliest original only, so that it cannot bridge two real names.
-    corrected = greatest_per_group(misspelt, ["owner_key"], ["other_usage", "match"])
-    return stack([distinctive, corrected]).select("owner_key", "match").toDF("one", "other")
+    corrected = greatest_per_group(misspelt, ["spelling"], ["other_usage", "match"])
+    return _as_edges(stack([distinctive, corrected]))
+
+
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("spelling").alias("one"), F.col("match").alias("other"))

@@ -1,14 +1,19 @@
-"""Monitoring of the fetches: a failed one stops nothing, so it has to be made visible."""
+"""Monitoring of the fetches: a failed or late one stops nothing, so it has to be made visible."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import or_zero
+from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.times import day_number, day_of
 from civiclake.operators.sequences import collapse_runs
+from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.ingest import ACCEPTED, screen_responses
+from civiclake.plans.silver import LINEAGE
 
 
 def daily_health(responses: DataFrame) -> DataFrame:
@@ -68,3 +73,24 @@ def daily_verdicts(screened: DataFrame) -> DataFrame:
     return screened.groupBy("dataset", day_of("fetched_at").alias("fetch_date"), "verdict").agg(
         F.count("*").alias("responses"), F.max("response_id").alias("last_response_id")
     )
+
+
+def late_arrivals(silver: Mapping[str, DataFrame], grace_days: int) -> DataFrame:
+    """Per feed and load day, the files that came more than ``grace_days`` after their snapshot.
+
+    The range of their snapshot days is what a backfill has to rebuild after that load.
+    """
+    return (
+        stack_labelled({feed: rows.select(*LINEAGE) for feed, rows in silver.items()}, "feed")
+        .groupBy("feed", "source_file_name")
+        .agg(day_of(F.min("loaded_at")).alias("load_date"), F.count("*").alias("records"))
+        .withColumn("snapshot_date", day_of(snapshot_time()))
+        .where(F.datediff("load_date", "snapshot_date") > grace_days)
+        .groupBy("feed", "load_date")
+        .agg(
+            F.count("*").alias("late_files"),
+            F.sum("records").alias("late_records"),
+            F.min("snapshot_date").alias("first_snapshot_date"),
+            F.max("snapshot_date").alias("last_snapshot_date"),
+        )
+    )
