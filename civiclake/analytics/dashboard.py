@@ -82,6 +82,7 @@ class Dashboard:
 
     def ranked_cities(self) -> DataFrame:
         """The whole city summary, numbered from the busiest city: the filter list."""
+        # The ranking sorts one row per city, however many records there are.
         by_requests = Window.orderBy(F.desc("total_311_requests"), "city")
         summary = self.warehouse.read(CITY_SUMMARY)
         return _position_second(summary.withColumn("position", F.row_number().over(by_requests)))

@@ -134,6 +134,7 @@ def scorecard(requests: DataFrame, report_time: datetime) -> DataFrame:
             F.count_if(is_open & aged(90)).alias("open_90_days_plus"),
         )
     )
+    # The ranking sorts one row per district, however many requests there are.
     by_backlog = Window.orderBy(F.desc("open_requests"))
     return districts.withColumn("backlog_rank", F.rank().over(by_backlog))
 

@@ -12,7 +12,7 @@ from civiclake.plans.ingest import ingest
 from civiclake.plans.refresh import Refresh, rebuild_core_tables
 from civiclake.quality.audits import report_row_counts
 from civiclake.sources.archive import Archive
-from civiclake.sources.inputs import FEEDS, read_raw, read_raw_feeds, read_responses, read_table
+from civiclake.sources.inputs import FEEDS, read_raw, read_raw_feeds, read_responses, scan_raw_feeds
 from civiclake.sources.warehouse import Warehouse
 
 
@@ -79,12 +79,13 @@ def load_raw_layer(
     Without an ``archive_dir``, the files packed in the data folder's raw tables are unpacked first.
     """
     warehouse = Warehouse(spark, output_dir)
+    packed = {} if archive_dir else scan_raw_feeds(spark, data_dir)
 
     def read_files(feed: str) -> DataFrame:
         if archive_dir:
             return Archive(spark, archive_dir).read(feed)
         unpacked = Archive(spark, (warehouse.folder / "_unpacked" / feed).path)
-        unpacked.land(read_table(spark, data_dir, f"raw_{feed}"))
+        unpacked.land(packed[feed])
         return unpacked.read()
 
     tables = raw.load_files(read_files, warehouse)
@@ -141,8 +142,7 @@ def compact_snapshot_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each distinct payload once, and return the manifest that maps every file to one."""
-    files = {feed: read_table(spark, data_dir, f"raw_{feed}") for feed in FEEDS}
-    return compaction.compact(files, Warehouse(spark, output_dir))
+    return compaction.compact(scan_raw_feeds(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def _archive(warehouse: Warehouse, archive_dir: str | None) -> Archive:

@@ -17,6 +17,7 @@ from civiclake.sources.inputs import (
     read_requests,
     read_responses,
     read_silver,
+    scan_raw_feeds,
 )
 from civiclake.sources.warehouse import Warehouse
 
@@ -41,7 +42,7 @@ def silver_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> Dat
 
 def bronze_attribute_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attributes object of each feed, to discover its field names."""
-    return attributes.sample_attributes(read_raw_feeds(spark, data_dir))
+    return attributes.sample_attributes(scan_raw_feeds(spark, data_dir))
 
 
 def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from civiclake.functions.columns import is_finite, or_zero
 from civiclake.functions.text import upper_trimmed
 from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_parcels
+from civiclake.quality.audits import report_figures
 from civiclake.session import run_concurrently
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
@@ -77,7 +78,7 @@ def estimate_and_report(parcels: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.percentile_approx(error, 0.5).alias("median_log_error"),
         F.avg(error).alias("mean_log_error"),
     )
-    warehouse.replace(QUALITY_TABLE, report)
+    report_figures(warehouse, QUALITY_TABLE, report)
     return estimates
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import is_filled, upper_trimmed
 from civiclake.functions.times import moment
 from civiclake.plans.current import current_requests
+from civiclake.quality.audits import report_figures
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
 
@@ -86,10 +87,8 @@ def train_and_score(requests: DataFrame, warehouse: Warehouse, cutoff: date) ->
     rules = warehouse.publish(MODEL_TABLE, learn_rules(labelled.where(is_example)))
     scored = apply_rules(labelled.where(~is_example.eqNullSafe(True)), rules)
     is_right = (F.col("predicted_type") == F.col("actual_type")).cast("int")
-    warehouse.replace(
-        QUALITY_TABLE,
-        scored.agg(F.count("actual_type").alias("held_out"), F.avg(is_right).alias("accuracy")),
-    )
+    report = scored.agg(F.count("actual_type").alias("held_out"), F.avg(is_right).alias("accuracy"))
+    report_figures(warehouse, QUALITY_TABLE, report)
     return scored.select("request_id", "actual_type", "predicted_type")
 
 

@@ -15,6 +15,7 @@ from civiclake.functions.text import upper_trimmed
 from civiclake.functions.times import moment
 from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_requests
+from civiclake.quality.audits import report_figures
 from civiclake.session import run_together
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
@@ -104,7 +105,7 @@ def train_and_score(requests: DataFrame, warehouse: Warehouse, cutoff: date) ->
     run_together(
         warehouse.spark,
         lambda: store_model(model, warehouse),
-        lambda: warehouse.replace(QUALITY_TABLE, quality(scored)),
+        lambda: report_figures(warehouse, QUALITY_TABLE, quality(scored)),
     )
     return scored.select("request_id", "is_slow", "slow_probability")
 

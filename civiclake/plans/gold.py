@@ -37,7 +37,14 @@ class Summary:
 
     def of(self, tallies: DataFrame) -> DataFrame:
         """The table, from its feed's tallies."""
-        return add_up(tallies.where(is_filled(*self.keys)), self.keys).select(self.columns())
+        return add_up(self.counted(tallies), self.keys).select(self.columns())
+
+    def counted(self, tallies: DataFrame) -> DataFrame:
+        """The tallies that are blank in none of the table's keys."""
+        for key in self.keys:
+            is_city = key == CITY_COLUMNS[self.feed]
+            tallies = tallies.where(F.col("has_city") if is_city else is_filled(key))
+        return tallies
 
     def columns(self) -> list[Column]:
         """The table's columns, given tallies that are added up by its keys."""
@@ -91,6 +98,7 @@ def request_tallies(requests: DataFrame) -> DataFrame:
     """One tally per request row. The subtype is kept for violations only."""
     violation = is_violation()
     return requests.select(
+        is_filled("city").alias("has_city"),
         upper_trimmed("city").alias("city"),
         "request_type",
         "status",
@@ -104,6 +112,7 @@ def parcel_tallies(parcels: DataFrame) -> DataFrame:
     """One tally per parcel row."""
     value = F.col("total_appraised_value")
     return parcels.select(
+        is_filled("property_city").alias("has_city"),
         upper_trimmed("property_city").alias("property_city"),
         "land_use_description",
         F.lit(1).alias("parcels"),
@@ -129,7 +138,7 @@ def city_summary(requests: DataFrame, parcels: DataFrame) -> DataFrame:
     the same rows as a full outer join of two aggregates, in one shuffle, and also on streams.
     """
     both = stack([requests, parcels.withColumnRenamed("property_city", "city")])
-    return add_up(both.where(is_filled("city")), ["city"]).select(
+    return add_up(both.where("has_city"), ["city"]).select(
         "city",
         or_zero("requests").alias("total_311_requests"),
         or_zero("violations").alias("total_property_violations"),

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import evaluated_once, or_zero
 from civiclake.functions.snapshots import snapshot_time
-from civiclake.functions.text import is_blank, is_filled
+from civiclake.functions.text import is_blank
 from civiclake.functions.times import calendar_day, day_of, moment
 from civiclake.plans.current import ID_COLUMNS, latest_rows
 from civiclake.plans.feeds import SILVER_FIELDS
 from civiclake.plans.gold import SUMMARIES, TALLIES, add_up
 from civiclake.plans.loads import Load
-from civiclake.plans.silver import conform
+from civiclake.plans.silver import LINEAGE, conform
 from civiclake.session import run_together
 from civiclake.sources.daily_table import DailyTable
 from civiclake.sources.inputs import PARCEL_SCHEMA, REQUEST_SCHEMA
 from civiclake.sources.keyed_table import KeyedTable
 from civiclake.sources.warehouse import Commit, Warehouse
 
+_RUN_LABEL = "run_"
 _SILVER_SCHEMAS = {"requests": REQUEST_SCHEMA, "parcels": PARCEL_SCHEMA}
 
 
@@ -83,7 +84,7 @@ class RunningSummary:
         if rows is None:
             return
         summary = SUMMARIES[self.summary]
-        tallies = TALLIES[summary.feed](rows).where(is_filled(*summary.keys))
+        tallies = summary.counted(TALLIES[summary.feed](rows))
         if self.warehouse.has_table(self.table):
             stored = self.warehouse.read(self.table).drop(*summary.measures)
             tallies = tallies.unionByName(stored, allowMissingColumns=True)
@@ -113,17 +114,16 @@ class SilverAppender:
 
     def load(self, raw: DataFrame) -> None:
         """Run once over the files now in ``raw``."""
+        self.warehouse.require_labels(self.table, _RUN_LABEL)
         runs = self.warehouse.commits(self.ledger)
-        self._refuse_foreign_rows(runs)
-        new_files = raw.select("source_file_name", "loaded_at")
+        new_files, number = raw.select(*LINEAGE), 1
         if runs:
             self._append_files_of(runs[-1], raw)
             loaded = self.warehouse.read(self.ledger)
             new_files = new_files.join(loaded, "source_file_name", "left_anti")
-        number = len(runs) + 1
-        self.warehouse.append(
-            self.ledger, new_files.withColumn("load_run", F.lit(number)), label=f"run_{number}"
-        )
+            number += int(runs[-1].label.removeprefix(_RUN_LABEL))
+        taken = new_files.withColumn("load_run", F.lit(number))
+        self.warehouse.append(self.ledger, taken, label=f"{_RUN_LABEL}{number}")
         self._append_files_of(self.warehouse.commits(self.ledger)[-1], raw)
 
     def loaded_files(self) -> DataFrame:
@@ -135,17 +135,14 @@ class SilverAppender:
             .select("source_file_name", "load_run", or_zero("count").alias("silver_rows"))
         )
 
-    def _refuse_foreign_rows(self, runs: list[Commit]) -> None:
-        labels = {run.label for run in runs}
-        if any(commit.label not in labels for commit in self.warehouse.commits(self.table)):
-            raise ValueError(f"{self.table} was written by another job; its files are not known")
-
     def _append_files_of(self, run: Commit, raw: DataFrame) -> None:
         if self.warehouse.has_label(self.table, run.label):
             return
         files = self.warehouse.read(self.ledger, [run])
         # The bound on the load time lets the scan skip the documents of earlier runs.
         earliest = files.agg(F.min("loaded_at")).first()[0]
+        if earliest is None and self.warehouse.has_table(self.table):
+            return
         recent = F.col("loaded_at") >= moment(earliest) if earliest else F.lit(False)
         documents = raw.where(recent).join(files, "source_file_name", "left_semi")
         self.warehouse.append(self.table, conform(documents, self.fields), label=run.label)

@@ -13,8 +13,12 @@ from civiclake.session import default_settings, run_concurrently
 from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse
 
-# Documents are always read whole, so splitting them into columns only slows both directions.
-_KEEP_DOCUMENTS_WHOLE = {"spark.sql.variant.inferShreddingSchema": "false"}
+_DOCUMENT_LAYOUT = {
+    # Documents are always read whole, so splitting them into columns only slows both directions.
+    "spark.sql.variant.inferShreddingSchema": "false",
+    # A reader may unpack a whole row group at once, and JSON unpacks to many times its size.
+    "parquet.block.size": str(16 << 20),
+}
 # By default a task takes only 32 files, however small, and then writes a small file of its own.
 _PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
@@ -46,7 +50,7 @@ def store_raw(
 
 def store_documents(tables: Mapping[str, DataFrame], warehouse: Warehouse, label: str = "") -> None:
     """Replace tables that hold variants."""
-    with default_settings(warehouse.spark, _KEEP_DOCUMENTS_WHOLE):
+    with default_settings(warehouse.spark, _DOCUMENT_LAYOUT):
         warehouse.replace_all(tables, label=label)
 
 

@@ -38,6 +38,11 @@ def report_row_counts(warehouse: Warehouse, tables: Sequence[str]) -> dict[str,
     return counts
 
 
+def report_figures(warehouse: Warehouse, table: str, figures: DataFrame) -> None:
+    """Store a single row of figures as a table, and log it."""
+    logger.info("%s: %s", table, warehouse.publish(table, figures).first().asDict())
+
+
 def count_layers(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that each feed has in raw, bronze and silver, without building the layers."""
     features = F.try_variant_get("raw_data", "$.features", f"array<map<string,{UNREAD}>>")

@@ -63,6 +63,11 @@ def read_raw_feeds(
     return {feed: read_raw(spark, data_dir, feed) for feed in feeds}
 
 
+def scan_raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`read_raw_feeds` but never spread, for jobs that parse few documents or none."""
+    return {feed: read_table(spark, data_dir, f"raw_{feed}") for feed in FEEDS}
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per service request and snapshot."""
     return read_table(spark, data_dir, "request_records")

@@ -76,6 +76,11 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
+    def consolidate(self, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite a table of many appends as one write, which inherits the newest label."""
+        label = self.live_commits(table)[-1].label
+        self._commit(table, self.read(table), "full", label, partition_by)
+
     def read(
         self,
         table: str,
@@ -115,6 +120,14 @@ class Warehouse:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits(table))
 
+    def require_labels(self, table: str, prefix: str) -> None:
+        """Raise unless every write in the table has a label that starts with ``prefix``.
+
+        A job that adds to a table cannot know which rows another job has already put there.
+        """
+        if not all(commit.label.startswith(prefix) for commit in self.live_commits(table)):
+            raise ValueError(f"{table} in {self.folder.path} was written by another job")
+
     def tables(self) -> list[str]:
         """The names of all readable tables."""
         return [name for name in self.folder.children() if self.has_table(name)]
@@ -141,7 +154,12 @@ class Warehouse:
     ) -> None:
         if checked_label(label) and self.has_label(table, label):
             logger.info("%s already holds %s", table, label)
-            return
+        else:
+            self._commit(table, rows, kind, label, partition_by)
+
+    def _commit(
+        self, table: str, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str]
+    ) -> None:
         number = max((attempt.number for attempt in self._attempts(table)), default=0) + 1
         commit = Commit(number, kind, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -35,7 +35,7 @@ def route_responses(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     def store(batch: DataFrame, label: str) -> None:
         warehouse.append(ROUTED_TABLE, batch, label=label, partition_by=["route", "feed"])
 
-    return StreamJob("route_responses", warehouse, routed, store)
+    return StreamJob(warehouse, ROUTED_TABLE, routed, store)
 
 
 def read_route(warehouse: Warehouse, route: str) -> DataFrame:
@@ -52,9 +52,10 @@ def append_silver(raw: DataFrame, warehouse: Warehouse, feed: str) -> StreamJob:
     def store(batch: DataFrame, label: str) -> None:
         warehouse.append(table, batch, label=label)
 
-    return StreamJob(f"append_{table}", warehouse, rows, store)
+    return StreamJob(warehouse, table, rows, store)
 
 
 def upsert_current(records: DataFrame, warehouse: Warehouse, feed: str) -> StreamJob:
     """Upsert arriving silver rows into the feed's :class:`CurrentRecords`."""
-    return StreamJob(f"upsert_{feed}", warehouse, records, CurrentRecords(warehouse, feed).merge)
+    current = CurrentRecords(warehouse, feed)
+    return StreamJob(warehouse, current.table.storage, records, current.merge)

@@ -6,17 +6,18 @@ from collections.abc import Sequence
 
 from civiclake.plans.loads import DEFAULT_LOADS, Load, split_into_loads
 from civiclake.session import run_concurrently
+from civiclake.sources.files import listed_file_count
 from civiclake.sources.inputs import SCHEMAS, extract_of
 from civiclake.sources.warehouse import Warehouse
-from civiclake.streaming.runner import StreamJob, read_inbox
+from civiclake.streaming.runner import MAX_FILES_PER_BATCH, StreamJob, read_inbox
 
 
 class TableStream:
     """An input table as the stream ``rows``, with only the ``columns`` that a job reads.
 
-    A table that is a folder of files is followed in place, so nothing is copied. A table that is
-    one file would be one batch, so it is instead delivered to an inbox of the given name in
-    several loads, in order of arrival. Rows that the inbox already has are not delivered again.
+    The table's history comes in at least ``loads`` batches. A folder of files is followed in
+    place, some files at a time, so nothing is copied. A single file cannot be cut that way, so its
+    rows are delivered to an inbox of the given name, in order of arrival and each only once.
     """
 
     def __init__(
@@ -34,14 +35,17 @@ class TableStream:
         self.pending: list[Load] = []
 
         folder = extract_of(spark, data_dir, table)
-        if not folder.is_folder():
-            history = spark.read.schema(schema).parquet(folder.path)
+        history = spark.read.schema(schema).parquet(folder.path)
+        files_per_batch = MAX_FILES_PER_BATCH
+        if folder.is_folder():
+            files_per_batch = min(files_per_batch, max(listed_file_count(history) // loads, 1))
+        else:
             arrival = "fetched_at" if "fetched_at" in history.columns else "loaded_at"
             self.pending = split_into_loads(history, loads, arrival)
             schema = history.select(*columns).schema
             folder = self._inboxes.folder / inbox
             folder.create()
-        self.rows = read_inbox(spark, folder.path, schema).select(*columns)
+        self.rows = read_inbox(spark, folder.path, schema, files_per_batch).select(*columns)
 
     def deliver_next(self) -> None:
         """Put the next pending load, if there is one, into the inbox."""

@@ -31,7 +31,7 @@ def summarize_cities(requests: DataFrame, parcels: DataFrame, warehouse: Warehou
     def store(batch: DataFrame, label: str) -> None:
         warehouse.replace(CITY_SUMMARY, batch, label=label)
 
-    return StreamJob("summarize_cities", warehouse, summary, store, "complete", state_partitions=1)
+    return StreamJob(warehouse, CITY_SUMMARY, summary, store, "complete", state_partitions=1)
 
 
 def daily_counts_table(warehouse: Warehouse) -> KeyedTable:
@@ -62,8 +62,8 @@ def count_daily_requests(requests: DataFrame, warehouse: Warehouse) -> StreamJob
     increments = first_arrivals(sightings, sightings.columns).select(
         "city", "opened_date", (1 - F.col("violations")).alias("requests"), "violations"
     )
-    store = daily_counts_table(warehouse).upsert
-    return StreamJob("count_daily_requests", warehouse, increments, store, "update")
+    counts = daily_counts_table(warehouse)
+    return StreamJob(warehouse, counts.storage, increments, counts.upsert, "update")
 
 
 def request_lives_table(warehouse: Warehouse) -> KeyedTable:
@@ -87,11 +87,11 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
         warehouse.append(STATUS_HISTORY_TABLE, status_per_snapshot(batch), label=label)
         commits = warehouse.commits(STATUS_HISTORY_TABLE)
         history = warehouse.read(STATUS_HISTORY_TABLE, commits)
-        touched = warehouse.read(STATUS_HISTORY_TABLE, commits[-1:]).select("request_id").distinct()
+        touched = warehouse.read(STATUS_HISTORY_TABLE, commits[-1:]).select("request_id")
         stories = life_stories(history.join(touched, "request_id", "left_semi"))
         lives.upsert(stories.withColumn("revision", F.lit(commits[-1].number)), label)
 
-    return StreamJob("track_statuses", warehouse, requests, store)
+    return StreamJob(warehouse, lives.storage, requests, store)
 
 
 def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -104,7 +104,8 @@ def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse)
     violations = first_arrivals(violation_reports(requests), ["request_id", *PLACE])
 
     def store(batch: DataFrame, label: str) -> None:
-        notices = batch.join(addressees, PLACE, "left").select(
+        # The left side decides the session. A batch's own cannot split the join's hot addresses.
+        notices = addressees.join(batch, PLACE, "right").select(
             *batch.columns,
             "parcel_id",
             "owner_name",
@@ -112,4 +113,4 @@ def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse)
         )
         warehouse.append(NOTICES_TABLE, notices, label=label)
 
-    return StreamJob("issue_notices", warehouse, violations, store, "update")
+    return StreamJob(warehouse, NOTICES_TABLE, violations, store, "update")

@@ -15,6 +15,8 @@ from civiclake.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 1000
 
+_BATCH_LABEL = "batch_"
+
 # State that has one entry per request outgrows the executors' memory, so it is kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,22 +40,22 @@ def read_inbox(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and the function that stores each of its batches.
+    """A stream of ``rows``, and the function that stores each batch of them in ``table``.
 
     ``store`` gets the batch and a label for its writes. After a stop, Spark offers the unfinished
     batch again under the same label, and the warehouse skips the writes it already has. The
-    checkpoint lies inside the warehouse because it is only valid together with those tables.
+    checkpoint lies inside the warehouse because it is only valid together with the table.
     State is spread like any shuffle, unless a job with little of it sets ``state_partitions``.
     """
 
-    name: str
     warehouse: Warehouse
+    table: str
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
     state_partitions: int | None = None
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, interval: str = "1 hour") -> StreamingQuery:
         """Keep running, and look for new input at the given interval."""
         return self._start(processingTime=interval)
 
@@ -62,25 +64,31 @@ class StreamJob:
         self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        checkpoint = self.warehouse.folder / "_checkpoints" / self.name
         spark, partitions = self.warehouse.spark, self.state_partitions
+        writer = (
+            self.rows.writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._store_batch)
+            .option("checkpointLocation", self._checked_checkpoint())
+            .trigger(**trigger)
+        )
         layout = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         with default_settings(spark, _STATE_ON_DISK), overridden_settings(spark, layout):
-            return (
-                self.rows.writeStream.outputMode(self.output_mode)
-                .foreachBatch(self._store_batch)
-                .option("checkpointLocation", checkpoint.path)
-                .trigger(**trigger)
-                .start()
-            )
+            return writer.start()
+
+    def _checked_checkpoint(self) -> str:
+        checkpoint = self.warehouse.folder / "_checkpoints" / self.table
+        labels = [commit.label for commit in self.warehouse.commits(self.table)]
+        if any(label.startswith(_BATCH_LABEL) for label in labels) and not checkpoint.exists():
+            raise ValueError(f"{self.table} cannot be continued without {checkpoint.path}")
+        if self.output_mode != "complete":
+            self.warehouse.require_labels(self.table, _BATCH_LABEL)
+        return checkpoint.path
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"{self.name}_{batch_id}"
-        attempted = self.warehouse.folder / "_checkpoints" / f"{self.name}_attempts" / label
-        if attempted.exists():
-            # State is saved only while a batch is computed, and ``store`` may skip a repeated one.
+        label = f"{_BATCH_LABEL}{batch_id}"
+        if self.warehouse.has_label(self.table, label):
+            # The write will be skipped, but state is saved only while a batch is computed.
             batch.write.format("noop").mode("append").save()
-        attempted.create()
         self.store(batch, label)
 
 

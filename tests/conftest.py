@@ -14,6 +14,8 @@ from civiclake.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables
 from tests.builders import write_tables
 
+TINY_TASKS = {MAX_ROWS_PER_TASK_SETTING: "12"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -60,5 +62,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a dozen rows too many for one task, so that operators take their large-scale paths."""
-    with overridden_settings(spark, {MAX_ROWS_PER_TASK_SETTING: "12"}):
+    with overridden_settings(spark, TINY_TASKS):
         yield

@@ -45,6 +45,14 @@ def test_a_labelled_write_happens_once(spark, warehouse):
         warehouse.append("t", spark.range(2), label="../elsewhere")
 
 
+def test_a_consolidated_table_still_knows_its_last_batch(spark, warehouse):
+    for label in ("first", "second"):
+        warehouse.append("t", spark.range(2), label=label)
+    warehouse.consolidate("t")
+    assert [commit.label for commit in warehouse.live_commits("t")] == ["second"]
+    assert warehouse.read("t").count() == 4 and len(warehouse.superseded_paths("t")) == 2
+
+
 def test_a_failed_write_leaves_the_previous_table_and_can_be_repeated(spark, warehouse):
     warehouse.replace("t", spark.range(1))
     with pytest.raises(Exception, match="deliberate"):

@@ -78,3 +78,10 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
         query.stop()
     assert warehouse.read("current_parcels_log").count() == 1
     assert warehouse.read("parcels_without_id").count() == 1
+
+
+@pytest.mark.parametrize(("label", "complaint"), [("", "another job"), ("batch_0", "_checkpoints")])
+def test_a_table_of_unknown_origin_is_not_added_to(spark, empty_dir, warehouse, label, complaint):
+    warehouse.replace("silver_requests", spark.range(1), label=label)
+    with pytest.raises(ValueError, match=complaint):
+        streams.stream_silver_requests(spark, empty_dir, warehouse.folder.path)
