@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.analytics.appraisals import is_market_sale
 from civiclake.functions.columns import names_where
-from civiclake.functions.snapshots import snapshot_block, snapshot_time
+from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_filled, trimmed_or_null, upper_trimmed
 from civiclake.functions.times import moment
-from civiclake.operators.sequences import blocks_if_hot, collapse_runs, with_next
-from civiclake.plans.current import latest_rows, recency_order
+from civiclake.operators.sequences import collapse_runs, with_next
+from civiclake.plans.current import history_blocks, latest_rows, recency_order
 from civiclake.plans.silver import LINEAGE
 
 VERSIONED_COLUMNS = ("owner_name", "land_use_description", "total_appraised_value")
@@ -24,7 +24,7 @@ def version_history(parcels: DataFrame) -> DataFrame:
     versions = collapse_runs(
         latest_rows(parcels, "parcel_id", VERSIONED_COLUMNS, per=["source_file_name"]),
         ["parcel_id"],
-        block=_months_of_hot_parcels(parcels),
+        block=history_blocks(parcels, "parcel_id"),
         position="source_file_name",
         value=F.struct(*VERSIONED_COLUMNS),
     )
@@ -51,7 +51,7 @@ def transfers(parcels: DataFrame, max_respelling_edits: int = 3) -> DataFrame:
     steps = with_next(
         listings.withColumn("owner_name", upper_trimmed("owner_name")),
         ["parcel_id"],
-        block=_months_of_hot_parcels(parcels),
+        block=history_blocks(parcels, "parcel_id"),
         position="source_file_name",
         columns=["source_file_name", *columns],
     ).select("parcel_id", F.col("owner_name").alias("seller"), "next.*")
@@ -92,8 +92,3 @@ def roll_changes(parcels: DataFrame, since: date) -> DataFrame:
         old["source_file_name"].alias("old_file_name"),
         new["source_file_name"].alias("new_file_name"),
     ).where(~F.col("changed_columns").eqNullSafe(""))
-
-
-def _months_of_hot_parcels(parcels: DataFrame) -> Column | None:
-    identified = parcels.where(is_filled("parcel_id"))
-    return blocks_if_hot(identified, ["parcel_id"], snapshot_block(F.lit("parcels")))

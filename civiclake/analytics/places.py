@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import evaluated_once, or_zero
-from civiclake.functions.places import PLACE, place_columns, placed_parcels, placed_requests
+from civiclake.functions.places import (
+    PARCEL_PLACE,
+    PLACE,
+    place_columns,
+    placed_parcels,
+    placed_requests,
+)
 from civiclake.functions.requests import is_violation
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_filled, tidied, upper_trimmed
 from civiclake.functions.times import day_number
-from civiclake.operators.asof import asof_join
+from civiclake.operators.asof import asof_join, timeline_blocks
 from civiclake.operators.ranking import greatest_per_group, top_per_group
-from civiclake.operators.sequences import blocks_if_hot, running_aggregate
+from civiclake.operators.sequences import find_blocks, running_aggregate
 from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_parcels, current_requests
 
@@ -66,20 +72,20 @@ def chronic_addresses(requests: DataFrame, days: int = 90, threshold: int = 3) -
     The trailing count is a running sum in which each violation enters when it is opened and
     leaves ``days`` later.
     """
-    openings = (
-        placed_requests(current_requests(requests, *PLACE, "request_type", OPENED))
-        .where(is_violation() & F.col(OPENED).isNotNull())
-        .groupBy(*PLACE, OPENED)
-        .count()
-    )
-    entering = F.struct(F.col(OPENED).alias("time"), F.col("count").alias("change"))
-    leaving = F.struct(
-        (F.col(OPENED) + timedelta(days)).alias("time"), (-F.col("count")).alias("change")
-    )
+
+    def violations(rows: DataFrame) -> DataFrame:
+        dated = rows.where(is_violation() & F.col(OPENED).isNotNull())
+        return placed_requests(dated).withColumnRenamed(OPENED, "time")
+
+    current = current_requests(requests, *PLACE, "request_type", OPENED)
+    openings = violations(current).groupBy(*PLACE, "time").count()
+    time, count = F.col("time"), F.col("count")
+    entering = F.struct(time, count.alias("change"))
+    leaving = F.struct((time + timedelta(days)).alias("time"), (-count).alias("change"))
     counted = running_aggregate(
         openings.select(*PLACE, F.inline(F.array(entering, leaving))),
         PLACE,
-        block=blocks_if_hot(violation_reports(requests), PLACE, day_number("time")),
+        block=find_blocks(requests, PLACE, ["time"], violations),
         order=["time", F.desc("change")],
         aggregate=F.sum,
         value="change",
@@ -111,7 +117,7 @@ def parcel_at_opening(requests: DataFrame, parcels: DataFrame) -> DataFrame:
         PLACE,
         event_time=OPENED,
         version_time="parcel_snapshot_at",
-        key_source=stack([placed_requests(requests), placed_parcels(parcels)]),
+        block=_blocks_of_busy_places(requests, parcels),
     )
     return matched.select("request_id", *reported, "parcel_snapshot_at")
 
@@ -140,7 +146,7 @@ def liable_parcels(current: DataFrame, *columns: str) -> DataFrame:
 
 def violation_rates(requests: DataFrame, parcels: DataFrame) -> DataFrame:
     """Per land use: parcels, those that drew violations, and violations per 1,000 parcels."""
-    current = current_parcels(parcels, "property_city", "property_address", LAND_USE)
+    current = current_parcels(parcels, *PARCEL_PLACE, LAND_USE)
     stock = current.where(is_filled(LAND_USE)).groupBy(LAND_USE).agg(_count("parcels"))
     drawn = (
         _violations_by_parcel(requests, current, LAND_USE)
@@ -159,7 +165,7 @@ def violation_rates(requests: DataFrame, parcels: DataFrame) -> DataFrame:
 def worst_owners(requests: DataFrame, parcels: DataFrame, per_city: int) -> DataFrame:
     """In each city, the owners whose parcels drew the most violations."""
     owner = ["city", "owner_name"]
-    current = current_parcels(parcels, "property_city", "property_address", "owner_name")
+    current = current_parcels(parcels, *PARCEL_PLACE, "owner_name")
 
     def by_owner(rows: DataFrame, total: Column) -> DataFrame:
         named = rows.where(is_filled("owner_name"))
@@ -176,6 +182,12 @@ def worst_owners(requests: DataFrame, parcels: DataFrame, per_city: int) -> Data
     )
 
 
+def _blocks_of_busy_places(requests: DataFrame, parcels: DataFrame) -> Column | None:
+    listed = parcels.select(*PARCEL_PLACE, "source_file_name").toDF(*PLACE, "source_file_name")
+    both = stack([requests.select(*PLACE, OPENED), listed])
+    return timeline_blocks(both, PLACE, F.coalesce(OPENED, snapshot_time()), placed_requests)
+
+
 def _violations_by_parcel(requests: DataFrame, current: DataFrame, column: str) -> DataFrame:
     """Both sides are reduced to one row per place before they meet, so the join has no skew."""
     per_place = (

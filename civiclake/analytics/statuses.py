@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.snapshots import snapshot_block
 from civiclake.functions.text import is_filled, upper_trimmed
-from civiclake.operators.sequences import blocks_if_hot, with_next
+from civiclake.operators.sequences import with_next
+from civiclake.plans.current import history_blocks
 
 CLOSED_STATUS = "CLOSED"
 
@@ -31,11 +31,11 @@ def transitions(requests: DataFrame) -> DataFrame:
     )
 
 
-def life_stories(requests: DataFrame) -> DataFrame:
-    """Per request: its snapshots, first and current status, changes and reopenings."""
+def life_stories(requests: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Snapshots, first and current status, changes and reopenings of all or ``only`` some ids."""
     changes = F.col("status") != F.col("next.status")
     return (
-        _steps(requests)
+        _steps(requests, only)
         .groupBy("request_id")
         .agg(
             F.count("*").alias("snapshots"),
@@ -47,12 +47,12 @@ def life_stories(requests: DataFrame) -> DataFrame:
     )
 
 
-def _steps(requests: DataFrame) -> DataFrame:
-    identified = requests.where(is_filled("request_id"))
+def _steps(requests: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    wanted = requests if only is None else requests.join(only, "request_id", "left_semi")
     return with_next(
-        status_per_snapshot(requests),
+        status_per_snapshot(wanted),
         ["request_id"],
-        block=blocks_if_hot(identified, ["request_id"], snapshot_block(F.lit("requests"))),
+        block=history_blocks(requests, "request_id"),
         position="source_file_name",
         columns=["status"],
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 ColumnOrName = Column | str
 
@@ -43,3 +44,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def look_up(table: Mapping[str, str], key: Column) -> Column:
     """The value of ``key`` in a small, fixed table; null if it is not there."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,string>"), key)
+
+
+def sorted_literal(json_items: Iterable[str], item_type: DataType) -> Column:
+    """A constant, sorted array of a few structs that were collected as JSON text."""
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import is_filled, tidied
 
 PLACE = ["city", "address"]
+PARCEL_PLACE = ["property_city", "property_address"]
 
 
 def place_columns(city: str = "city", address: str = "address") -> dict[str, Column]:
@@ -25,5 +26,4 @@ def placed_requests(requests: DataFrame) -> DataFrame:
 
 def placed_parcels(parcels: DataFrame) -> DataFrame:
     """The parcel rows that have a place, with it added as ``city`` and ``address``."""
-    columns = ("property_city", "property_address")
-    return parcels.where(is_filled(*columns)).withColumns(place_columns(*columns))
+    return parcels.where(is_filled(*PARCEL_PLACE)).withColumns(place_columns(*PARCEL_PLACE))

@@ -20,24 +20,10 @@ def snapshot_file_name(feed: ColumnOrName, fetched_at: ColumnOrName) -> Column:
     """The archive path of the snapshot that a feed delivered in a given second."""
     to_the_second = F.substring_index(as_column(fetched_at).cast("string"), ".", 1)
     stamp = F.translate(to_the_second, " -:", "_")
-    return F.concat(_name_before_stamp(as_column(feed)), stamp, F.lit(".json"))
+    return F.format_string(f"{ARCHIVE_FOLDER}/%s/%s_%s.json", feed, feed, stamp)
 
 
 def snapshot_time(file_name: ColumnOrName = "source_file_name") -> Column:
     """The stamp in a file name as a zone-less timestamp; null if it is missing or impossible."""
     stamp = F.regexp_extract(file_name, _STAMP, 0)
     return F.regexp_replace(stamp, _STAMP_FIELDS, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-
-
-def snapshot_block(feed: Column, resolution: str = "YYYYMM") -> Column:
-    """A partitioning key that cuts a feed's files into stretches of consecutive names.
-
-    It is the name up to the month (or ``"YYYYMMDD"``, the day) of the stamp. Unlike the parsed
-    stamp, it keeps the order of any names, also of those that break the naming convention.
-    """
-    length = F.length(_name_before_stamp(feed)) + len(resolution)
-    return F.left("source_file_name", length)
-
-
-def _name_before_stamp(feed: Column) -> Column:
-    return F.concat(F.lit(f"{ARCHIVE_FOLDER}/"), feed, F.lit("/"), feed, F.lit("_"))

@@ -39,7 +39,10 @@ def upper_trimmed(column: ColumnOrName) -> Column:
 
 def tidied(column: ColumnOrName) -> Column:
     """Like :func:`upper_trimmed`, with runs of spaces collapsed: the form for addresses."""
-    return F.regexp_replace(upper_trimmed(column), " {2,}", " ")
+    text = as_column(column)
+    # Few texts have such a run, and looking for one is much cheaper than replacing.
+    collapsed = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
+    return upper_trimmed(collapsed)
 
 
 def single_spaced(column: ColumnOrName) -> Column:

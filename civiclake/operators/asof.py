@@ -1,16 +1,37 @@
-"""As-of join: what was on record for a key when an event happened."""
+"""As-of join: what was on record for a key when an event happened.
+
+Events and versions are merged into one timeline per key, and the latest version is carried along
+it, so no event is ever paired with all versions of its key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.times import day_number
-from civiclake.operators.sequences import blocks_if_hot, running_aggregate
+from civiclake.operators.sequences import find_blocks, running_aggregate
 from civiclake.operators.stacking import stack
 
+# At equal times the version comes first, as its turn is null. Events take turns by a hash, which
+# lets even the events of a single instant be cut into blocks.
+_ORDER = ["_time", "_turn"]
+
+
+def timeline_blocks(
+    source: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Column | None:
+    """Blocks for :func:`asof_join`, from a cheap scan with the keys and times of both its sides."""
+
+    def on_timeline(rows: DataFrame) -> DataFrame:
+        return prepare(rows).withColumns({"_time": time, "_turn": F.xxhash64(F.rand(seed=3))})
+
+    return find_blocks(source, keys, _ORDER, on_timeline)
+
 
 def asof_join(
     events: DataFrame,
@@ -19,30 +40,27 @@ def asof_join(
     *,
     event_time: str,
     version_time: str,
-    key_source: DataFrame | None = None,
+    block: Column | None,
 ) -> DataFrame:
     """Add to every event the columns of its key's latest version at or before the event's time.
 
     A key has at most one version per time. The added columns are null if there is no such
     version, or if the event's time or one of its keys is null.
-
-    Events and versions are merged into one timeline per key, and the latest version is carried
-    along it, so no event is ever paired with all versions of its key. Hot keys are split by day.
-    They are looked for in ``key_source`` if that is cheaper to scan than the two inputs.
     """
     carried = [name for name in versions.columns if name not in (*keys, version_time)]
-    is_event = F.col("_event").isNotNull()
     can_match = F.col(event_time).isNotNull()
     for key in keys:
         can_match &= F.col(key).isNotNull()
+    turn = F.xxhash64(*events.columns)
     timeline = stack(
         [
             events.select(
                 *keys,
                 F.col(event_time).alias("_time"),
+                turn.alias("_turn"),
                 F.struct(*events.drop(*keys).columns).alias("_event"),
                 # Events that cannot match are scattered, instead of piling up under null keys.
-                F.when(~can_match, F.xxhash64(*events.columns)).alias("_aside"),
+                F.when(~can_match, turn).alias("_aside"),
             ),
             versions.dropna(subset=[*keys, version_time]).select(
                 *keys,
@@ -54,11 +72,11 @@ def asof_join(
     matched = running_aggregate(
         timeline,
         [*keys, "_aside"],
-        block=blocks_if_hot(key_source or timeline, keys, day_number("_time")),
-        order=["_time", is_event],
+        block=block,
+        order=_ORDER,
         aggregate=F.max,
         value="_version",
         name="_version",
     )
-    flat = matched.where(is_event).select(*keys, "_event.*", "_version.*")
+    flat = matched.where(F.col("_event").isNotNull()).select(*keys, "_event.*", "_version.*")
     return flat.select(*events.columns, version_time, *carried)

@@ -11,8 +11,8 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from civiclake.functions.columns import sorted_literal
 from civiclake.operators.stacking import stack
 from civiclake.sources.scratch import materialize
 
@@ -35,9 +35,8 @@ def with_nearest_site(
     site = F.struct("site_id", "x", "y").alias("_site")
     listed = sites.limit(max_sites + 1).select(F.to_json(site)).collect()
     if len(listed) <= max_sites:
-        as_json = f"[{','.join(row[0] for row in listed)}]"
         site_type = sites.select(site).schema[0].dataType
-        shortlist = F.sort_array(F.from_json(F.lit(as_json), ArrayType(site_type)))
+        shortlist = sorted_literal((row[0] for row in listed), site_type)
         shortlisted = points
     else:
         distinct = sites.groupBy("x", "y").agg(F.min("site_id").alias("site_id")).select(site)

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.geography import cartesian_metres, haversine_metres
-from civiclake.functions.times import day_number
 from civiclake.operators.ranking import greatest_per_group
-from civiclake.operators.sequences import blocks_if_hot, running_aggregate
+from civiclake.operators.sequences import find_blocks, running_aggregate
 from civiclake.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -49,10 +48,12 @@ def latest_nearby(
     points = materialize(in_space.select(*keys, event.alias("event"), *_AXES))
     visits = materialize(_visits(points, keys, metres, within))
 
+    # Successors are found by walking each cube's visits backwards in time.
+    block = find_blocks(visits, [*keys, "cube"], ["event.time", "event.id"])
     offers = running_aggregate(
         visits,
         [*keys, "cube"],
-        block=blocks_if_hot(visits, [*keys, "cube"], -day_number("event.time")),
+        block=None if block is None else -block,
         order=[F.desc("event.time"), F.desc("event.id")],
         aggregate=F.min,
         value=F.when(F.col("is_home"), F.col("event")),

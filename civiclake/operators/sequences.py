@@ -1,44 +1,67 @@
 """Order-dependent work per key, without sending all rows of a hot key to one task.
 
 A plain window sorts each key in a single task, which stalls on a key that holds a large share of
-the rows. Here such a key's sequence is cut into *blocks*, such as days. Blocks are processed
+the rows. Here such a key's sequence is cut into *blocks* of consecutive rows. Blocks are processed
 independently, and only a summary of each is passed along the key.
 
 Every operator takes a ``block`` expression that never decreases along the order. It is null on
-all rows of a key that needs no cutting, and None if no key does; see :func:`blocks_if_hot`.
-Results are the same either way.
+all rows of a key that needs no cutting, and None if no key does; :func:`find_blocks` makes one.
+Results are the same wherever the cuts fall.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civiclake.functions.columns import ColumnOrName, as_column
+from civiclake.functions.columns import ColumnOrName, as_column, evaluated_once, sorted_literal
 from civiclake.operators.stacking import stack
 from civiclake.session import max_rows_per_task
 
-# A sample is sized to hold this many rows of a key that is just too large for one task.
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_LISTED_HOT_KEYS = 1000
+# A key that just fills a task gets about this many cuts. One with fewer is left whole.
+_CUTS_PER_FULL_TASK = 4
+_MAX_CUTS = 10_000
 
 
-def blocks_if_hot(source: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
-    """Restrict ``block`` to the keys that have too many rows in ``source`` for one task.
-
-    Hot keys are found in a sample, so ``source`` should be a cheap scan that has at least the rows
-    which will be ordered. If there are too many to list, every key is cut.
+def find_blocks(
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Column | None:
+    """A block number that cuts the hot keys of ``source`` along the plain columns ``order``.
+
+    Cuts fall at randomly drawn rows, so blocks are even however the rows bunch up in time.
+    ``source`` should be a cheap scan that is distributed like the rows to be ordered. ``prepare``
+    derives the key and order columns, for the drawn rows only.
     """
-    limit = max_rows_per_task(source.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    fraction = min(1.0, _CUTS_PER_FULL_TASK / max_rows_per_task(source.sparkSession))
     key_hash = F.xxhash64(*keys)
-    sizes = source.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    hot = sizes.where(F.col("count") > limit * fraction / 2).take(_MAX_LISTED_HOT_KEYS + 1)
-    if len(hot) > _MAX_LISTED_HOT_KEYS:
-        return block
-    return F.when(key_hash.isin([key["hash"] for key in hot]), block) if hot else None
+    place = F.struct(key_hash.alias("_key"), *order)
+    sample = prepare(source.sample(fraction, seed=1)).select(place.alias("place"))
+    drawn = (
+        sample.withColumn("luck", F.rand(seed=2))
+        .orderBy("luck")
+        .limit(_MAX_CUTS)
+        .select("place._key", F.to_json("place"))
+        .collect()
+    )
+    sizes = Counter(key for key, _ in drawn)
+    hot = {key for key, size in sizes.items() if size >= _CUTS_PER_FULL_TASK}
+    if not hot:
+        return None
+    cuts = [cut for key, cut in drawn if key in hot]
+    sorted_cuts = sorted_literal(cuts, sample.schema["place"].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        reaches = F.get(sorted_cuts, passed + step - 1) <= place
+        return F.when(reaches, passed + step).otherwise(passed)
+
+    halving_steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.when(key_hash.isin(*hot), F.aggregate(halving_steps, F.lit(0), advance))
 
 
 def running_aggregate(
@@ -64,7 +87,7 @@ def running_aggregate(
     if block is None:
         return rows.withColumn(name, over_earlier(Window.partitionBy(*keys).orderBy(*order)))
 
-    rows = rows.withColumn("_block", block)
+    rows = rows.withColumn("_block", evaluated_once(block))
     openings = (
         rows.where(F.col("_block").isNotNull())
         .groupBy(*keys, "_block")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from civiclake.functions.text import is_filled
 from civiclake.operators.ranking import greatest_per_group
+from civiclake.operators.sequences import find_blocks
+from civiclake.session import max_rows_per_task
 
 ID_COLUMNS = {"requests": "request_id", "parcels": "parcel_id"}
 
@@ -48,3 +50,15 @@ def recency_order(
     order = sorted(records.columns, key=lambda name: name != "source_file_name")
     order = [name for name in order if name not in keys]
     return order[: max(map(order.index, columns)) + 1] if columns else order
+
+
+def history_blocks(records: DataFrame, id_column: str) -> Column | None:
+    """Blocks for the ids that are in too many snapshots for one task, or None if there are none.
+
+    A history has one step per file, so while the files are few, no number of copies makes it long.
+    """
+    blocks = find_blocks(records.where(is_filled(id_column)), [id_column], ["source_file_name"])
+    files = records.select("source_file_name").distinct()
+    if blocks is None or files.count() < max_rows_per_task(records.sparkSession):
+        return None
+    return blocks

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import evaluated_once
 from civiclake.functions.documents import in_plain_digits, json_type, member_count
-from civiclake.functions.snapshots import snapshot_block
 from civiclake.functions.text import is_filled
-from civiclake.operators.sequences import with_next
+from civiclake.operators.sequences import find_blocks, with_next
 from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.bronze import flatten_features
 from civiclake.plans.feeds import Field
@@ -71,7 +70,7 @@ def field_changes(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     steps = with_next(
         declared,
         ["feed"],
-        block=snapshot_block(F.col("feed"), "YYYYMMDD"),
+        block=find_blocks(documents.drop("raw_data"), ["feed"], ["source_file_name"]),
         position="source_file_name",
         columns=["source_file_name", "names"],
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.columns import or_zero
 from civiclake.functions.snapshots import snapshot_time
-from civiclake.functions.times import day_number, day_of
-from civiclake.operators.sequences import collapse_runs
+from civiclake.functions.times import day_of
+from civiclake.operators.sequences import collapse_runs, find_blocks
 from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.ingest import ACCEPTED, screen_responses
 from civiclake.plans.silver import LINEAGE
@@ -52,11 +52,12 @@ def daily_health(responses: DataFrame) -> DataFrame:
 
 def outages(responses: DataFrame) -> DataFrame:
     """Each run of consecutive failed fetches of a feed, and when the feed recovered, if it did."""
+    order = ["fetched_at", "response_id"]
     runs = collapse_runs(
         screen_responses(responses),
         ["dataset"],
-        block=day_number("fetched_at"),
-        position=F.struct("fetched_at", "response_id"),
+        block=find_blocks(responses, ["dataset"], order),
+        position=F.struct(*order),
         value=F.col("verdict") != ACCEPTED,
     )
     return runs.where("value").select(

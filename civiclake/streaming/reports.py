@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.analytics.places import liable_parcels, violation_reports
 from civiclake.analytics.statuses import life_stories, status_per_snapshot
 from civiclake.functions.columns import or_zero
-from civiclake.functions.places import PLACE
+from civiclake.functions.places import PARCEL_PLACE, PLACE
 from civiclake.functions.requests import is_violation
 from civiclake.functions.text import is_filled, upper_trimmed
 from civiclake.functions.times import day_of
@@ -88,7 +88,7 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
         commits = warehouse.commits(STATUS_HISTORY_TABLE)
         history = warehouse.read(STATUS_HISTORY_TABLE, commits)
         touched = warehouse.read(STATUS_HISTORY_TABLE, commits[-1:]).select("request_id")
-        stories = life_stories(history.join(touched, "request_id", "left_semi"))
+        stories = life_stories(history, only=touched)
         lives.upsert(stories.withColumn("revision", F.lit(commits[-1].number)), label)
 
     return StreamJob(warehouse, lives.storage, requests, store)
@@ -99,7 +99,7 @@ def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse)
 
     ``parcels`` is a fixed table. It is reduced to one row per place once, not for every batch.
     """
-    current = current_parcels(parcels, "property_city", "property_address", "owner_name")
+    current = current_parcels(parcels, *PARCEL_PLACE, "owner_name")
     addressees = materialize(liable_parcels(current, "owner_name"))
     violations = first_arrivals(violation_reports(requests), ["request_id", *PLACE])
 

@@ -12,13 +12,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civiclake.operators.asof import asof_join
+from civiclake.operators.asof import asof_join, timeline_blocks
 from civiclake.operators.components import connected_components
 from civiclake.operators.nearest import with_nearest_site
 from civiclake.operators.proximity import latest_nearby
 from civiclake.operators.quantiles import exact_quantiles
-from civiclake.operators.sequences import blocks_if_hot, collapse_runs, running_aggregate, with_next
+from civiclake.operators.sequences import collapse_runs, find_blocks, running_aggregate, with_next
 from civiclake.operators.similarity import edit_distance_join
+from civiclake.session import DEFAULT_MAX_ROWS_PER_TASK
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -101,16 +102,14 @@ def test_runs(spark, sequences, block):
     assert_rows(collapse_runs(rows, ["key"], block=block, position="at", value="amount"), expected)
 
 
-def test_only_hot_keys_are_cut(spark, tiny_tasks):
-    rows = spark.range(300).select(F.expr("if(id < 100, -1, id)").alias("key"))
-    cut = rows.where(blocks_if_hot(rows, ["key"], F.lit(1)).isNotNull())
-    assert_rows(cut.distinct(), [(-1,)])
-    assert blocks_if_hot(rows.where("key > 0"), ["key"], F.lit(1)) is None
-
-
-def test_a_sample_finds_a_key_with_a_third_of_many_rows(spark):
-    rows = spark.range(1_500_000).select(F.expr("if(id < 500000, -1, id)").alias("key"))
-    assert rows.where(blocks_if_hot(rows, ["key"], F.lit(1)).isNotNull()).count() == 500_000
+def test_a_key_with_a_third_of_the_rows_is_cut_even_within_one_instant(spark):
+    rows = spark.range(6_000_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "0 AS time")
+    blocked = rows.withColumn("block", find_blocks(rows, ["key"], ["time", "id"])).dropna()
+    blocks = sorted(blocked.groupBy("block", "key").agg(F.min("id"), F.max("id")).collect())
+    assert {key for _, key, _, _ in blocks} == {-1}
+    assert all(earlier[3] + 3 == later[2] for earlier, later in zip(blocks, blocks[1:]))
+    assert max((last - first) / 3 for *_, first, last in blocks) < 2 * DEFAULT_MAX_ROWS_PER_TASK
+    assert find_blocks(rows.where("key > 0"), ["key"], ["id"]) is None
 
 
 def test_asof_join(spark, any_scale):
@@ -127,12 +126,14 @@ def test_asof_join(spark, any_scale):
         known = [(at, name) for k, at, name in versions if key and time and k == key and at]
         return max((version for version in known if version[0] <= time), default=(None, None))
 
+    event_rows = frame(spark, "number int, key string, time timestamp_ntz", events)
     joined = asof_join(
-        frame(spark, "number int, key string, time timestamp_ntz", events),
+        event_rows,
         frame(spark, "key string, since timestamp_ntz, name string", versions),
         ["key"],
         event_time="time",
         version_time="since",
+        block=timeline_blocks(event_rows, ["key"], F.col("time")),
     )
     assert_rows(joined, [(*event, *on_record(*event[1:])) for event in events])
 
