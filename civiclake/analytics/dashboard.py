@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import or_zero
 from civiclake.operators.ranking import top_overall, top_per_group
 from civiclake.operators.stacking import stack_labelled
-from civiclake.plans.gold import CITY_SUMMARY
+from civiclake.plans.gold import CITY_SUMMARY, report_order
 from civiclake.sources.warehouse import Warehouse
 
 ALL_CITIES = "ALL CITIES"
@@ -80,6 +80,10 @@ class Dashboard:
 
     warehouse: Warehouse
 
+    def listing(self, table: str) -> DataFrame:
+        """A whole gold table, in the order in which it is reported."""
+        return self.warehouse.read(table).orderBy(report_order(table))
+
     def ranked_cities(self) -> DataFrame:
         """The whole city summary, numbered from the busiest city: the filter list."""
         # The ranking sorts one row per city, however many records there are.

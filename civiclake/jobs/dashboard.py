@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.analytics.dashboard import ALL_CITIES, CHARTS, Dashboard
 from civiclake.plans.gold import CITY_SUMMARY, store_gold
-from civiclake.quality.audits import preview_tables
+from civiclake.quality.audits import preview_gold
 from civiclake.sources.inputs import read_silver
 from civiclake.sources.warehouse import Warehouse
 
@@ -68,8 +68,8 @@ def gold_preview(
     tables: Sequence[str] = ("requests_by_type", "housing_by_city"),
     rows: int = 5,
 ) -> DataFrame:
-    """A few rows of some gold tables as JSON text, as a spot check after a build."""
-    return preview_tables(_with_gold(spark, data_dir, output_dir, tables), tables, rows)
+    """The first rows of some gold tables as JSON text, as a spot check after a build."""
+    return preview_gold(_with_gold(spark, data_dir, output_dir, tables), tables, rows)
 
 
 def _with_gold(

@@ -13,9 +13,13 @@ from civiclake.sources.warehouse import Warehouse
 def build_gold_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace all nine gold tables, and return each one's rows and the records it counts."""
+    """Replace all nine gold tables, and return each one's rows and the records it counts.
+
+    Afterwards the session can also query each table by its name.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_gold(read_silver(spark, data_dir), warehouse)
+    warehouse.register_views()
     return gold_inventory(warehouse)
 
 

@@ -65,6 +65,8 @@ def _candidate_pairs(
 ) -> DataFrame:
     left = _in_one_bucket_per_key(texts, keys, column)
     right = _in_one_bucket_per_key(candidates.withColumnRenamed(column, "match"), keys, "match")
+    if not keys:
+        left, right = _by_possible_segment(left, max_edits), _by_segment(right, max_edits)
     pairs = []
     while True:
         # Texts that differ only in a remainder this short all match each other anyway.

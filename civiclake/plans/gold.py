@@ -147,6 +147,17 @@ def city_summary(requests: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def report_order(table: str) -> list[Column]:
+    """How a gold table is listed: the largest count first, within each city if it has two keys.
+
+    Stored files keep no order, so this is applied when a table is shown.
+    """
+    if table == CITY_SUMMARY:
+        return [F.asc("city")]
+    *outer_keys, key = SUMMARIES[table].keys
+    return [*map(F.asc, outer_keys), F.desc(SUMMARIES[table].measures[0]), F.asc(key)]
+
+
 def feeds_of(table: str) -> tuple[str, ...]:
     """The feeds from which a gold table is built."""
     return tuple(TALLIES) if table == CITY_SUMMARY else (SUMMARIES[table].feed,)

@@ -30,7 +30,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies:
 
     - ``http_error``: the status is missing or not 200;
-    - ``invalid_json``: the body is not exactly one JSON value, or repeats a member name;
+    - ``invalid_json``: the body is not exactly one JSON value;
     - ``api_error``: the body has a top-level ``error`` member, even a null one;
     - ``bad_shape``: the body is a scalar, or its ``features`` member is not an array;
     - ``ok``.

@@ -22,7 +22,8 @@ class Load:
     """All rows that arrived since the previous load, up to and including the time ``through``.
 
     Writes are labelled with that time, so each table knows how far it has come. A load that is
-    delivered again, or that overlaps an earlier one, adds no row twice.
+    delivered again, or that overlaps an earlier one, adds no row twice. This takes a source in
+    which a row keeps its arrival time, unlike a silver table that full refreshes stamp anew.
     """
 
     rows: DataFrame

@@ -13,6 +13,7 @@ from civiclake.session import default_settings, run_concurrently
 from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse
 
+_LONG_DOCUMENT_BYTES = 32 << 20
 _DOCUMENT_LAYOUT = {
     # Documents are always read whole, so splitting them into columns only slows both directions.
     "spark.sql.variant.inferShreddingSchema": "false",
@@ -24,10 +25,15 @@ _PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def parsed(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``raw_data`` as a variant. Text that is not JSON becomes null."""
+    """Raw rows with ``raw_data`` as a variant. Text that is not JSON becomes null.
+
+    A very long text may fail only because it exceeds the size of a variant, so it raises instead.
+    """
     if isinstance(raw.schema["raw_data"].dataType, VariantType):
         return raw
-    return raw.withColumn("raw_data", F.try_parse_json("raw_data"))
+    is_long = F.octet_length("raw_data") > _LONG_DOCUMENT_BYTES
+    document = F.when(is_long, F.parse_json("raw_data")).otherwise(F.try_parse_json("raw_data"))
+    return raw.withColumn("raw_data", document)
 
 
 def load_files(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import or_zero
 from civiclake.functions.documents import UNREAD
 from civiclake.functions.text import is_blank
+from civiclake.operators.ranking import top_overall
 from civiclake.operators.stacking import stack, stack_labelled
 from civiclake.plans.feeds import SILVER_FIELDS
-from civiclake.plans.gold import CITY_COLUMNS, GOLD_TABLES, SUMMARIES
+from civiclake.plans.gold import CITY_COLUMNS, GOLD_TABLES, SUMMARIES, report_order
 from civiclake.plans.raw import parsed
 from civiclake.sources.warehouse import Warehouse
 
@@ -85,11 +86,15 @@ def preview_silver(requests: DataFrame, parcels: DataFrame, rows: int) -> DataFr
     return stack_labelled({name: some.limit(rows) for name, some in previews.items()}, "table_name")
 
 
-def preview_tables(warehouse: Warehouse, tables: Sequence[str], rows: int) -> DataFrame:
-    """Any ``rows`` rows of each stored table, as JSON text so that unlike tables fit together."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
-    previews = {table: warehouse.read(table).limit(rows).select(as_json) for table in tables}
-    return stack_labelled(previews, "table_name")
+def preview_gold(warehouse: Warehouse, tables: Sequence[str], rows: int) -> DataFrame:
+    """The first ``rows`` rows of gold tables, as JSON text so that unlike tables fit together."""
+
+    def first_rows(table: str) -> DataFrame:
+        stored = warehouse.read(table)
+        as_json = F.to_json(F.struct(*stored.columns), {"ignoreNullFields": "false"}).alias("row")
+        return top_overall(stored, report_order(table), rows).select("position", as_json)
+
+    return stack_labelled({table: first_rows(table) for table in tables}, "table_name")
 
 
 def gold_inventory(warehouse: Warehouse) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results do not depend on these; they only keep joins on lopsided keys evenly spread.
 RECOMMENDED_SETTINGS = {
+    # Keep joins on lopsided keys evenly spread.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # If an object repeats a member name, take its last value instead of rejecting the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # The most rows of one key, group or graph that an operator may give to a single task. Beyond
@@ -43,7 +45,7 @@ def max_rows_per_task(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, and put the session's own back afterwards."""
+    """Apply ``settings`` to the whole session during the block, then put its own back."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -53,6 +53,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "warehouse"))
+        if not root:
+            logger.info("No output folder was given, so tables go to %s", self.folder.path)
         self._schemas: dict[tuple[str, Commit], StructType] = {}
 
     def replace(self, table: str, rows: DataFrame, *, label: str = "") -> None:

@@ -74,13 +74,19 @@ def test_stored_gold_is_served_without_reading_silver(spark, dashboard):
     assert_rows(ranked.select("position", "city"), [(1, "ALDER"), (2, "O'FALLON"), (3, "BIRCH")])
 
 
-def test_gold_preview_shows_stored_rows(spark, dashboard):
+def test_listings_go_by_city_then_by_count(dashboard):
+    listed = dashboard.listing("requests_by_city_type").collect()
+    assert listed[0] == ("ALDER", "Property Violations", 1200) and listed[1][1] == "Type 0"
+    assert listed[-1] == ("O'FALLON", "Roads", 1)
+
+
+def test_gold_preview_shows_the_first_stored_rows(spark, dashboard):
     warehouse = dashboard.warehouse
     preview = jobs.gold_preview(spark, "no such folder", warehouse.folder.path).collect()
     for table, size in {"requests_by_type": 5, "housing_by_city": 2}.items():
-        shown = [json.loads(row.row) for row in preview if row.table_name == table]
-        stored = [row.asDict() for row in warehouse.read(table).collect()]
-        assert len(shown) == size and all(row in stored for row in shown)
+        shown = [json.loads(row.row) for row in sorted(preview) if row.table_name == table]
+        stored = [row.asDict() for row in dashboard.listing(table).collect()]
+        assert len(shown) == size and shown == stored[:size]
 
 
 def test_repeated_snapshots_double_counts_and_keep_averages(spark, dashboard, tmp_path):

@@ -29,9 +29,14 @@ def scanned_columns(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", columns) for columns in scans]
 
 
+def lenient_parses(plan: str) -> int:
+    """How often a plan parses an ordinary document. Only oversized ones take the strict branch."""
+    return len(re.findall(r"parseJson\(.*?, (?:true|false), false\)", plan))
+
+
 def test_silver_parses_once_in_the_jvm_and_never_shuffles(spark, sample_dir, plan_of):
     plan = plan_of(conform(read_table(spark, sample_dir, "raw_requests"), REQUEST_FIELDS))
-    assert plan.count("parseJson") == 1
+    assert lenient_parses(plan) == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -40,7 +45,7 @@ def test_reports_on_json_parse_it_once(spark, sample_dir, plan_of):
     raw = {"requests": read_table(spark, sample_dir, "raw_requests")}
     reports = [fetches.outages(responses), fetches.daily_health(responses)]
     reports += [attributes.field_changes(raw), attributes.profile_attributes(raw)]
-    assert [plan_of(report).count("parseJson") for report in reports] == [1] * 4
+    assert [lenient_parses(plan_of(report)) for report in reports] == [1] * 4
 
 
 def test_a_gold_table_scans_only_its_own_columns(spark, sample_dir, plan_of):
