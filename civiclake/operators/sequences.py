@@ -11,8 +11,8 @@ Results are the same wherever the cuts fall.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,28 +40,22 @@ def find_blocks(
     """
     fraction = min(1.0, _CUTS_PER_FULL_TASK / max_rows_per_task(source.sparkSession))
     key_hash = F.xxhash64(*keys)
-    place = F.struct(key_hash.alias("_key"), *order)
-    sample = prepare(source.sample(fraction, seed=1)).select(place.alias("place"))
-    drawn = (
+    spot = F.struct(key_hash.alias("_key"), *order)
+    sample = prepare(source.sample(fraction, seed=1)).select(spot.alias("spot"))
+    cuts_by_key = dict(
         sample.withColumn("luck", F.rand(seed=2))
         .orderBy("luck")
         .limit(_MAX_CUTS)
-        .select("place._key", F.to_json("place"))
+        .groupBy("spot._key")
+        .agg(F.collect_list(F.to_json("spot")).alias("cuts"))
+        .where(F.size("cuts") >= _CUTS_PER_FULL_TASK)
         .collect()
     )
-    sizes = Counter(key for key, _ in drawn)
-    hot = {key for key, size in sizes.items() if size >= _CUTS_PER_FULL_TASK}
-    if not hot:
+    if not cuts_by_key:
         return None
-    cuts = [cut for key, cut in drawn if key in hot]
-    sorted_cuts = sorted_literal(cuts, sample.schema["place"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        reaches = F.get(sorted_cuts, passed + step - 1) <= place
-        return F.when(reaches, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.when(key_hash.isin(*hot), F.aggregate(halving_steps, F.lit(0), advance))
+    cuts = list(chain.from_iterable(cuts_by_key.values()))
+    sorted_cuts = sorted_literal(cuts, sample.schema["spot"].dataType)
+    return F.when(key_hash.isin(*cuts_by_key), _items_up_to(spot, sorted_cuts, len(cuts)))
 
 
 def running_aggregate(
@@ -181,6 +175,17 @@ def collapse_runs(
     return runs.select(*keys, run.cast("long").alias("run"), "value", "length", "start", next_start)
 
 
+def _items_up_to(value: Column, sorted_items: Column, size: int) -> Column:
+    """How many items of a sorted array are at most ``value``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reaches = F.get(sorted_items, passed + step - 1) <= value
+        return F.when(reaches, passed + step).otherwise(passed)
+
+    halving_steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
 def _merge_neighbours(
     spans: DataFrame, order: WindowSpec, begins: Column, following: Column, **running: Column
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 Texts in a small group are compared directly. A crowded group is split by the pigeonhole
 principle: cut a text into k + 1 segments, and k edits must leave one of them intact, close to its
 place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Texts that share a segment form a smaller
-bucket. If that is still crowded, say by thousands of flats at one address, the shared segment is
+bucket. If that is still crowded, say by thousands of flats at one address, what they share is
 removed and the rest is split again.
 """
 
@@ -68,19 +68,11 @@ def _candidate_pairs(
     if not keys:
         left, right = _by_possible_segment(left, max_edits), _by_segment(right, max_edits)
     pairs = []
-    while True:
-        # Texts that differ only in a remainder this short all match each other anyway.
-        crowded = materialize(
-            right.groupBy("_bucket")
-            .agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("longest"))
-            .where((F.col("size") > max_bucket_size) & (F.col("longest") > max_edits))
-            .select("_bucket")
-        )
-        if crowded.isEmpty():
-            break
+    while not (crowded := materialize(_crowded(right, max_edits, max_bucket_size))).isEmpty():
         pairs.append(_pairs(left, right.join(crowded, "_bucket", "left_anti"), keys))
-        right = materialize(_by_segment(right.join(crowded, "_bucket", "left_semi"), max_edits))
-        probes = _by_possible_segment(left.join(crowded, "_bucket", "left_semi"), max_edits)
+        ends = materialize(_common_ends(right.join(crowded, "_bucket", "left_semi")))
+        right = materialize(_by_segment(_trimmed(right, ends), max_edits))
+        probes = _by_possible_segment(_trimmed(left, ends), max_edits)
         left = materialize(probes.join(right, "_bucket", "left_semi"))
     pairs.append(_pairs(left, right, keys))
     return stack(pairs).select(*keys, column, "match")
@@ -91,6 +83,40 @@ def _in_one_bucket_per_key(rows: DataFrame, keys: Sequence[str], column: str) ->
     return rows.select(*keys, column, bucket.alias("_bucket"), F.col(column).alias("_rest"))
 
 
+def _crowded(candidates: DataFrame, max_edits: int, max_bucket_size: int) -> DataFrame:
+    """The buckets to split. Texts that differ only in ``max_edits`` characters all match anyway."""
+    return (
+        candidates.groupBy("_bucket")
+        .agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("longest"))
+        .where((F.col("size") > max_bucket_size) & (F.col("longest") > max_edits))
+        .select("_bucket")
+    )
+
+
+def _common_ends(candidates: DataFrame) -> DataFrame:
+    """Per bucket, how many characters all candidates share at their ``_head`` and ``_tail``."""
+
+    def common_start(text: Column) -> Column:
+        least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        agree = F.array_append(F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b)), False)
+        return F.array_position(agree, False).cast("int") - 1
+
+    shortest = F.min(F.length("_rest"))
+    head = F.least(common_start(F.col("_rest")), shortest)
+    tail = F.least(common_start(F.reverse("_rest")), shortest - head)
+    return candidates.groupBy("_bucket").agg(head.alias("_head"), tail.alias("_tail"))
+
+
+def _trimmed(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Keep the rows of these buckets, without the ends that cannot tell candidates apart.
+
+    Cutting equally many characters off two texts never increases their edit distance.
+    """
+    head, tail = F.col("_head"), F.col("_tail")
+    middle = F.substr("_rest", head + 1, F.greatest(F.length("_rest") - head - tail, F.lit(0)))
+    return rows.join(ends, "_bucket").withColumn("_rest", middle).drop("_head", "_tail")
+
+
 def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     return left.drop("_rest").join(right.drop("_rest"), ["_bucket", *keys])
 

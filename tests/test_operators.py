@@ -203,6 +203,17 @@ def test_edit_distance_join(spark, max_edits, max_bucket_size):
     assert_rows(joined.distinct(), expected)
 
 
+def test_long_texts_that_differ_only_at_the_end(spark):
+    endings = ["".join(letters) for letters in itertools.product("ABCD", repeat=4)]
+    stem = "LONG É" * 600
+    texts = frame(spark, "text string", [(f"X{stem}ABCD",), (f"XYZ{stem}ABCD",)])
+    candidates = frame(spark, "text string", [(stem + ending,) for ending in endings])
+    found = edit_distance_join(texts, candidates, [], "text", max_edits=2).distinct()
+    close = [(ending, 1 + edit_distance("ABCD", ending)) for ending in endings]
+    expected = [(f"X{stem}ABCD", stem + ending, edits) for ending, edits in close if edits <= 2]
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("max_sites", [256, 12])
 def test_nearest_site(spark, max_sites):
     draw = random.Random(6)
