@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.columns import evaluated_once
 from civiclake.operators.stacking import stack
 from civiclake.sources.scratch import materialize
 
@@ -51,8 +52,13 @@ def similar_pairs(
 
 
 def _verified(pairs: DataFrame, column: str, max_edits: int) -> DataFrame:
-    edits = F.levenshtein(column, "match", max_edits)
-    return pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
+    """Measure the pairs. Most fail on their short remainders, before the whole texts are read."""
+    return (
+        pairs.where(F.levenshtein("_rest", "_match_rest", max_edits) >= 0)
+        .withColumn("edits", evaluated_once(F.levenshtein(column, "match", max_edits)))
+        .where(F.col("edits") >= 0)
+        .drop("_rest", "_match_rest")
+    )
 
 
 def _candidate_pairs(
@@ -75,7 +81,7 @@ def _candidate_pairs(
         probes = _by_possible_segment(_trimmed(left, ends), max_edits)
         left = materialize(probes.join(right, "_bucket", "left_semi"))
     pairs.append(_pairs(left, right, keys))
-    return stack(pairs).select(*keys, column, "match")
+    return stack(pairs).select(*keys, column, "match", "_rest", "_match_rest")
 
 
 def _in_one_bucket_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -118,7 +124,7 @@ def _trimmed(rows: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return left.drop("_rest").join(right.drop("_rest"), ["_bucket", *keys])
+    return left.join(right.withColumnRenamed("_rest", "_match_rest"), ["_bucket", *keys])
 
 
 def _by_segment(candidates: DataFrame, max_edits: int) -> DataFrame:
