@@ -97,7 +97,8 @@ def in_plain_digits(text: Column, feature: ColumnOrName, name: Column) -> Column
 
     Such numbers come out of a variant as "100000.0" or "1.0E21"; all others are plain already.
     """
-    path = F.concat(F.lit('$.attributes["'), name, F.lit('"]'))
-    is_double = F.schema_of_variant(F.try_variant_get(feature, path, "variant")) == "DOUBLE"
+    path = F.format_string('$.attributes["%s"]', name)
+    # Of all JSON values, only strings can be read as bytes.
+    is_unquoted = F.try_variant_get(feature, path, "binary").isNull()
     plain = F.call_function("format_number", text.try_cast("double"), F.lit(_PLAIN_DIGITS))
-    return F.when(text.rlike(_DOUBLE_SPELLING) & is_double, plain).otherwise(text)
+    return F.when(text.rlike(_DOUBLE_SPELLING) & is_unquoted, plain).otherwise(text)

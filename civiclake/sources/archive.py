@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,11 +13,14 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.functions.conversions import from_epoch_milliseconds
 from civiclake.functions.documents import parse_single_value
 from civiclake.functions.snapshots import ARCHIVE_FOLDER
 from civiclake.functions.times import moment
 from civiclake.sources.files import Folder, listed_file_count
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class InvalidArchiveError(ValueError):
     """The archive holds a file that cannot be a JSON document."""
@@ -49,16 +52,26 @@ class Archive:
         value fails the read.
         """
         folder = self.folder if feed is None else self.folder / ARCHIVE_FOLDER / feed
+        load_time = moment(loaded_at) if loaded_at else _now_in_utc()
+        return self._as_raw(self._scan(folder), load_time)
+
+    def follow(self, feed: str, max_files_per_batch: int = 100_000) -> DataFrame:
+        """Like :meth:`read`, as a stream that takes each of a feed's files once, as it lands."""
+        folder = self.folder / ARCHIVE_FOLDER / feed
+        folder.create()
+        files = self.spark.readStream.load(
+            folder.path, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=max_files_per_batch
+        )
+        return self._as_raw(files, _now_in_utc())
+
+    def _as_raw(self, files: DataFrame, load_time: Column) -> DataFrame:
         name = _relative_to(self.folder.qualified(), F.col("path"))
         document = F.coalesce(
             parse_single_value(F.col("content").cast("string")),
             F.raise_error(F.concat(F.lit("Not a JSON document: "), name)),
         )
-        loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-        return self._scan(folder).select(
-            name.alias("source_file_name"),
-            document.alias("raw_data"),
-            moment(loaded_at).alias("loaded_at"),
+        return files.select(
+            name.alias("source_file_name"), document.alias("raw_data"), load_time.alias("loaded_at")
         )
 
     def _scan(self, folder: Folder) -> DataFrame:
@@ -72,6 +85,10 @@ class Archive:
         return scan
 
 
+def _now_in_utc() -> Column:
+    return from_epoch_milliseconds(F.unix_millis(F.current_timestamp()))
+
+
 def _relative_to(root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 

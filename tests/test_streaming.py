@@ -11,11 +11,12 @@ import pytest
 
 from civiclake.jobs import streams
 from civiclake.jobs.catalog import all_jobs, specification
+from civiclake.sources.archive import Archive
 from civiclake.sources.inputs import PARCEL_SCHEMA
-from civiclake.streaming.layers import upsert_current
+from civiclake.streaming.layers import append_silver, upsert_current
 from civiclake.streaming.runner import read_inbox
-from tests.builders import arrow_table, parcel
-from tests.comparison import assert_matches_sql
+from tests.builders import arrow_table, document, file_name, frame, parcel
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.faults import crash
 
 # Each streaming job, the tables that it follows and the last table that a batch writes.
@@ -65,6 +66,17 @@ def test_a_single_file_comes_in_several_batches_and_only_once(spark, awkward_dir
     assert len(warehouse.read("silver_requests").columns) == 14
 
 
+def test_silver_can_follow_the_archive_itself(spark, warehouse, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    job = append_silver(archive.follow("parcels"), warehouse, "parcels")
+    for days in ([5], [5, 1]):
+        files = [document("parcels", day, {"APN": day}) for day in days]
+        archive.land(frame(spark, "raw_parcels", files))
+        job.catch_up()
+    stored = warehouse.read("silver_parcels").select("parcel_id", "source_file_name")
+    assert_rows(stored, [(str(day), file_name("parcels", day)) for day in (1, 5)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
