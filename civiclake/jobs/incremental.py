@@ -68,7 +68,7 @@ def backfill_snapshot_days(
     """
     requests = read_requests(spark, data_dir)
     silver = SilverByDay(Warehouse(spark, output_dir), "requests")
-    if not silver.exists():
+    if not silver.table.exists():
         silver.rebuild(_loaded_before(requests, initial_cutoff))
     silver.rebuild(requests, first_day, last_day)
     backfilled = F.col("snapshot_date").between(calendar_day(first_day), calendar_day(last_day))

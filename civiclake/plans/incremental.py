@@ -121,7 +121,7 @@ class SilverAppender:
             self._append_files_of(runs[-1], raw)
             loaded = self.warehouse.read(self.ledger)
             new_files = new_files.join(loaded, "source_file_name", "left_anti")
-            number += int(runs[-1].label.removeprefix(_RUN_LABEL))
+            number += _run_number(runs[-1])
         taken = new_files.withColumn("load_run", F.lit(number))
         self.warehouse.append(self.ledger, taken, label=f"{_RUN_LABEL}{number}")
         self._append_files_of(self.warehouse.commits(self.ledger)[-1], raw)
@@ -138,7 +138,7 @@ class SilverAppender:
     def _append_files_of(self, run: Commit, raw: DataFrame) -> None:
         if self.warehouse.has_label(self.table, run.label):
             return
-        files = self.warehouse.read(self.ledger, [run])
+        files = self.warehouse.read(self.ledger, [run]).where(F.col("load_run") == _run_number(run))
         # The bound on the load time lets the scan skip the documents of earlier runs.
         earliest = files.agg(F.min("loaded_at")).first()[0]
         if earliest is None and self.warehouse.has_table(self.table):
@@ -155,10 +155,6 @@ class SilverByDay:
         schema = f"{_SILVER_SCHEMAS[feed]}, snapshot_date date"
         self.table = DailyTable(warehouse, f"daily_{feed}", "snapshot_date", schema)
 
-    def exists(self) -> bool:
-        """Whether any days have been stored."""
-        return self.table.warehouse.has_table(self.table.name)
-
     def rebuild(
         self, records: DataFrame, first_day: date = date.min, last_day: date = date.max
     ) -> None:
@@ -183,3 +179,7 @@ class SilverByDay:
                 F.count_distinct("source_file_name").alias("file_count"),
             )
         )
+
+
+def _run_number(run: Commit) -> int:
+    return int(run.label.removeprefix(_RUN_LABEL))

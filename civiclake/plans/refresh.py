@@ -87,6 +87,7 @@ class Refresh:
             CHECK_REPORT_TABLE: check_stored_tables(warehouse, NOT_NULL_COLUMNS),
         }
         warehouse.replace_all(reports, label=self.run_id)
+        logger.info("Row counts: %s", dict(warehouse.read(ROW_COUNT_TABLE).collect()))
         _log_failed_checks(warehouse.read(CHECK_REPORT_TABLE))
 
     def _run(self, stages: Stages, stop_after: str | None) -> list[str]:

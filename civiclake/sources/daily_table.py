@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.times import calendar_day
 from civiclake.operators.stacking import stack
-from civiclake.sources.warehouse import MissingTableError, Warehouse
+from civiclake.sources.warehouse import LOG_SUFFIX, MissingTableError, Warehouse
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,14 @@ class DailyTable:
     day_column: str
     schema: str
 
+    @property
+    def _storage(self) -> str:
+        return self.name + LOG_SUFFIX
+
+    def exists(self) -> bool:
+        """Whether any range of days has been stored."""
+        return self.warehouse.has_table(self._storage)
+
     def replace_days(
         self, rows: DataFrame, first_day: date = date.min, last_day: date = date.max
     ) -> None:
@@ -38,7 +46,7 @@ class DailyTable:
             .sortWithinPartitions("month", self.day_column)
         )
         label = f"{first_day}_{last_day}_{uuid.uuid4().hex}"
-        self.warehouse.append(self.name, in_range, label=label, partition_by=["month"])
+        self.warehouse.append(self._storage, in_range, label=label, partition_by=["month"])
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The stored rows of a range of days. Folders of other months are not opened."""
@@ -46,8 +54,8 @@ class DailyTable:
         first, last = calendar_day(first_day), calendar_day(last_day)
         wanted = day.between(first, last) & F.col("month").between(F.trunc(first, "month"), last)
         parts = []
-        for commit in reversed(self.warehouse.commits(self.name)):
-            stored = self.warehouse.read(self.name, [commit], f"{self.schema}, month date")
+        for commit in reversed(self.warehouse.commits(self._storage)):
+            stored = self.warehouse.read(self._storage, [commit], f"{self.schema}, month date")
             parts.append(stored.where(wanted).drop("month"))
             covered = commit.label.split("_")[:2]
             first, last = (calendar_day(date.fromisoformat(text)) for text in covered)

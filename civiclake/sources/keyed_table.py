@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from civiclake.sources.warehouse import Warehouse
+from civiclake.sources.warehouse import LOG_SUFFIX, Warehouse
 
 MAX_PENDING_BATCHES = 32
 MAX_PENDING_SHARE = 0.25
@@ -29,7 +29,7 @@ class KeyedTable:
     @property
     def storage(self) -> str:
         """The warehouse table behind this one. It may hold several rows per key."""
-        return f"{self.name}_log"
+        return self.name + LOG_SUFFIX
 
     def upsert(self, batch: DataFrame, label: str) -> None:
         """Insert new keys and update known ones, atomically. A known ``label`` is skipped."""

@@ -26,6 +26,10 @@ from civiclake.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
+# Ends the name of a table whose writes mean more than their sum, such as upserts. It has to be
+# read through the class that owns it.
+LOG_SUFFIX = "_log"
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 _COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(full|part)\.({_LABEL.pattern})")
 
@@ -80,6 +84,8 @@ class Warehouse:
 
     def consolidate(self, table: str, partition_by: Sequence[str] = ()) -> None:
         """Rewrite a table of many appends as one write, which inherits the newest label."""
+        if table.endswith(LOG_SUFFIX):
+            raise ValueError(f"The writes to {table} cannot simply be put together")
         label = self.live_commits(table)[-1].label
         self._commit(table, self.read(table), "full", label, partition_by)
 
@@ -135,9 +141,10 @@ class Warehouse:
         return [name for name in self.folder.children() if self.has_table(name)]
 
     def register_views(self) -> None:
-        """Make every table available to Spark SQL under its name."""
+        """Make every plain table available to Spark SQL under its name."""
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table)
+            if not table.endswith(LOG_SUFFIX):
+                self.read(table).createOrReplaceTempView(table)
 
     def superseded_paths(self, table: str) -> list[str]:
         """Folders that later writes have made obsolete, for a retention policy to expire."""

@@ -85,7 +85,7 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def store(batch: DataFrame, label: str) -> None:
         warehouse.append(STATUS_HISTORY_TABLE, status_per_snapshot(batch), label=label)
-        commits = warehouse.commits(STATUS_HISTORY_TABLE)
+        commits = warehouse.live_commits(STATUS_HISTORY_TABLE)
         history = warehouse.read(STATUS_HISTORY_TABLE, commits)
         touched = warehouse.read(STATUS_HISTORY_TABLE, commits[-1:]).select("request_id")
         stories = life_stories(history, only=touched)

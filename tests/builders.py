@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.session import MAX_ROWS_PER_TASK_SETTING
 from civiclake.sources.inputs import SCHEMAS
 
 LOADED_AT = datetime(2025, 12, 31)
+TINY_TASKS = {MAX_ROWS_PER_TASK_SETTING: "12"}
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -9,12 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from civiclake.session import MAX_ROWS_PER_TASK_SETTING, build_session, overridden_settings
+from civiclake.session import build_session, overridden_settings
 from civiclake.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables
-from tests.builders import write_tables
-
-TINY_TASKS = {MAX_ROWS_PER_TASK_SETTING: "12"}
+from tests.builders import TINY_TASKS, write_tables
 
 
 @pytest.fixture(scope="session")

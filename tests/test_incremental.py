@@ -80,6 +80,16 @@ def test_a_crashed_silver_load_neither_loses_nor_doubles_a_file(spark, warehouse
     assert_rows(appender.loaded_files(), rows)
 
 
+def test_a_consolidated_ledger_does_not_bring_old_files_back(spark, warehouse):
+    files = frame(spark, "raw_parcels", [document("parcels", 1, {"APN": "1"})])
+    appender = SilverAppender(warehouse, "parcels")
+    appender.load(files)
+    appender.load(files)
+    warehouse.consolidate(appender.ledger)
+    appender.load(files)
+    assert_rows(appender.loaded_files(), [(file_name("parcels", 1), 1, 1)])
+
+
 def test_a_fully_rebuilt_silver_table_is_not_appended_to(spark, warehouse):
     warehouse.replace("silver_parcels", frame(spark, "parcel_records", []))
     with pytest.raises(ValueError, match="another job"):

@@ -91,6 +91,8 @@ def test_small_upserts_leave_the_table_alone_until_they_add_up(spark, warehouse)
     assert kinds == ["full", "part", "part", "full"]
     versions = table.read().groupBy("version").count()
     assert_rows(versions, [(0, 20_000), (2, 29_995), (3, 5)])
+    with pytest.raises(ValueError, match="t_log"):
+        warehouse.consolidate(table.storage)
 
 
 def test_replacing_days_empties_those_without_rows_and_keeps_the_others(spark, warehouse):
