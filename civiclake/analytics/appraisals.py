@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import evaluated_once, is_finite
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_filled, upper_trimmed
+from civiclake.operators.groups import with_group_values
 from civiclake.operators.quantiles import exact_quantiles
 from civiclake.plans.current import current_parcels, latest_rows
 from civiclake.sources.scratch import materialize
@@ -39,10 +40,10 @@ def sale_ratios(parcels: DataFrame) -> DataFrame:
         .withColumn("ratio", F.col(VALUE) / F.col("sale_price"))
         .drop("parcel_id")
     )
-    medians = materialize(exact_quantiles(sales, [CITY], "ratio", {"median": 0.5}))
+    medians = exact_quantiles(sales, [CITY], "ratio", {"median": 0.5})
     deviation = F.avg(F.abs(F.col("ratio") - F.col("median")))
     return (
-        sales.join(medians, CITY)
+        with_group_values(sales, medians, [CITY])
         .groupBy(CITY)
         .agg(
             F.count("*").alias("sold_parcels"),

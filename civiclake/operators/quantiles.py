@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.operators.groups import with_group_values
 from civiclake.session import max_rows_per_task
-from civiclake.sources.scratch import materialize
 
 # A narrowing pass cuts a bracket into this many slices of equal rank and keeps at most five.
 _SLICES = 500
@@ -43,11 +43,11 @@ def exact_quantiles(
     if inside > max_values:
         unbounded = _bracket(F.lit(float("-inf")), F.lit(float("inf")))
         large_groups = sizes.where(F.col("count") > max_values)
-        brackets = materialize(large_groups.select(*keys, *map(unbounded.alias, quantiles)))
+        brackets = large_groups.select(*keys, *map(unbounded.alias, quantiles))
         while inside > max_values:
-            brackets = materialize(_narrowed(rows.join(brackets, keys), keys, column, quantiles))
+            brackets = _narrowed(with_group_values(rows, brackets, keys), keys, column, quantiles)
             inside = inside * _KEPT_SLICES // _SLICES
-        rows = rows.join(brackets, keys, "left")
+        rows = with_group_values(rows, brackets, keys, "left")
         values = {
             name: F.least(F.greatest(column, f"{name}.low"), f"{name}.high") for name in quantiles
         }

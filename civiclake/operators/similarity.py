@@ -76,7 +76,7 @@ def _candidate_pairs(
     pairs = []
     while not (crowded := materialize(_crowded(right, max_edits, max_bucket_size))).isEmpty():
         pairs.append(_pairs(left, right.join(crowded, "_bucket", "left_anti"), keys))
-        ends = materialize(_common_ends(right.join(crowded, "_bucket", "left_semi")))
+        ends = materialize(_common_ends(right).join(crowded, "_bucket", "left_semi"))
         right = materialize(_by_segment(_trimmed(right, ends), max_edits))
         probes = _by_possible_segment(_trimmed(left, ends), max_edits)
         left = materialize(probes.join(right, "_bucket", "left_semi"))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.asof import asof_join, timeline_blocks
 from civiclake.operators.components import connected_components
+from civiclake.operators.groups import with_group_values
 from civiclake.operators.nearest import with_nearest_site
 from civiclake.operators.proximity import latest_nearby
 from civiclake.operators.quantiles import exact_quantiles
 from civiclake.operators.sequences import collapse_runs, find_blocks, running_aggregate, with_next
 from civiclake.operators.similarity import edit_distance_join
-from civiclake.session import DEFAULT_MAX_ROWS_PER_TASK
+from civiclake.session import DEFAULT_MAX_ROWS_PER_TASK, overridden_settings
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -138,6 +139,17 @@ def test_asof_join(spark, any_scale):
     assert_rows(joined, [(*event, *on_record(*event[1:])) for event in events])
 
 
+def test_group_values_reach_every_row_and_leave_a_hot_group_spread(spark, any_scale):
+    rows = spark.range(0, 3000, 1, 16).selectExpr("if(id % 3 = 0, 0, id % 50) AS key")
+    values = spark.range(40).selectExpr("id AS key", "-id AS value")
+    with overridden_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = with_group_values(rows, values, ["key"], "left")
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 3000
+    assert all(value == (-key if key < 40 else None) for key, value, _ in found)
+    assert len({task for key, _, task in found if key == 0}) > 4
+
+
 def test_exact_quantiles(spark, any_scale):
     draw = np.random.default_rng(3)
     groups = {
