@@ -1,3 +1,10 @@
 """Spark jobs that turn municipal open-data feeds into typed tables, summaries and reports."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with their code, so that executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -17,6 +17,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def unused_name(purpose: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{purpose}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """Replace null with 0. Unlike ``fillna``, this leaves NaN alone."""
     return F.coalesce(column, F.lit(0))

@@ -8,19 +8,20 @@ its chains are, and a hub costs no more than a partial aggregate (Bögeholz, Bra
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.operators.joins import lookup_join, spread_join
 from civiclake.session import max_rows_per_task
 from civiclake.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges between the text columns ``one`` and ``other``.
+    """Label the nodes of the undirected edges between the columns ``one`` and ``other``.
 
     Returns ``node`` and ``component``, which is some node of the same component. Nodes that are
     linked only to themselves are left out. Once the remaining edges are counted to be few enough
@@ -31,21 +32,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > max_rows_per_task(edges.sparkSession):
         merges = materialize(_merge_targets(edges, seed=len(passes)))
         passes.append(merges)
-        edges = _simplified(_renamed(_renamed(edges, "one", merges), "other", merges))
+        halfway = materialize(_renamed(edges, "one", merges).distinct())
+        edges = _simplified(_renamed(halfway, "other", merges))
 
     labels = _label_remainder(edges)
     for merges in reversed(passes):
         later = materialize(labels).withColumnRenamed("node", "target")
-        labels = merges.join(later, "target", "left").select(
+        labels = spread_join(merges, later, ["target"], ["node"], "left").select(
             "node", F.coalesce("component", "target").alias("component")
         )
     return materialize(labels)
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` for each row's ``node``. A node without edges is its own component."""
+def with_component(
+    rows: DataFrame, node: str, edges: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``component`` for each row's ``node``. A node without edges is its own component.
+
+    If many rows can share a node, ``spread_by`` names columns in which they differ.
+    """
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    if spread_by:
+        labelled = lookup_join(rows, labels, [node], spread_by, "left")
+    else:
+        labelled = rows.join(labels, node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def merged_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within a task: each node's smallest relative, given the earlier ``root`` and more edges."""
+    root = root.copy()
+    while (root[one] != root[other]).any():
+        higher, lower = np.maximum(root[one], root[other]), np.minimum(root[one], root[other])
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -71,7 +93,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
-    joined = edges.join(merges.withColumnRenamed("node", end), end)
+    joined = spread_join(edges, merges.withColumnRenamed("node", end), [end], ["one", "other"])
     return joined.drop(end).withColumnRenamed("target", end)
 
 
@@ -81,13 +103,8 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         if not frames:
             return
         ends, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        one, other = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            higher, lower = np.maximum(root[one], root[other]), np.minimum(root[one], root[other])
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = merged_roots(np.arange(len(nodes)), ends[0::2], ends[1::2])
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+    kind = edges.schema["one"].dataType.simpleString()
+    return edges.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")

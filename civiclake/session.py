@@ -43,6 +43,11 @@ def max_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_ROWS_PER_TASK_SETTING, str(DEFAULT_MAX_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the whole session during the block, then put its own back."""

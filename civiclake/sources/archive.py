@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,7 +15,7 @@ from civiclake.functions.conversions import from_epoch_milliseconds
 from civiclake.functions.documents import parse_single_value
 from civiclake.functions.snapshots import ARCHIVE_FOLDER
 from civiclake.functions.times import moment
-from civiclake.sources.files import Folder, listed_file_count
+from civiclake.sources.files import Folder, listed_file_count, task_file_system, whole_file
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -94,14 +92,10 @@ def _relative_to(root: str, path: Column) -> Column:
 
 
 def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that writes named files, which Spark's own writers cannot do.
-
-    It uses nothing from this package, so executors need only PyArrow.
-    """
-    uri = quote(root.replace("s3a://", "s3://", 1), safe="/:@")
+    """A task function that writes named files, which Spark's own writers cannot do."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = arrow_fs.FileSystem.from_uri(uri)
+        file_system, base = task_file_system(root)
         folders, written = set(), 0
         for batch in batches:
             for name, content in zip(*batch.columns):
@@ -112,11 +106,8 @@ def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 if folder not in folders:
                     file_system.create_dir(folder)
                     folders.add(folder)
-                # Readers skip names that start with a dot, so an unfinished file stays unseen.
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
+                with whole_file(file_system, path) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, path)
                 written += 1
         yield pa.record_batch({"files": pa.array([written], pa.int64())})
 

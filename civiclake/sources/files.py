@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,3 +63,19 @@ class Folder:
 def listed_file_count(scan: DataFrame) -> int:
     """How many files a scan has listed, without copying their names into Python."""
     return len(scan._jdf.inputFiles())
+
+
+def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system through which a Python task reaches a path, and the path within it."""
+    uri = quote(qualified_path.replace("s3a://", "s3://", 1), safe="/:@")
+    return arrow_fs.FileSystem.from_uri(uri)
+
+
+@contextmanager
+def whole_file(file_system: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears complete or not at all, however often its task is retried."""
+    # Readers skip names that start with a dot, so an unfinished file stays unseen.
+    unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(unfinished) as stream:
+        yield stream
+    file_system.move(unfinished, path)
