@@ -9,6 +9,7 @@ from civiclake.functions.columns import evaluated_once, is_finite
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_filled, upper_trimmed
 from civiclake.operators.groups import with_group_values
+from civiclake.operators.joins import lookup_join
 from civiclake.operators.quantiles import exact_quantiles
 from civiclake.plans.current import current_parcels, latest_rows
 from civiclake.sources.scratch import materialize
@@ -75,7 +76,7 @@ def outliers(parcels: DataFrame, min_peers: int = 10, fence: float = 3.0) -> Dat
     margin = fence * (upper - lower)
     side = F.when(F.col(VALUE) < lower - margin, "low").when(F.col(VALUE) > upper + margin, "high")
     return (
-        valued.join(materialize(quartiles.where(F.col("peers") >= min_peers)), peers)
+        lookup_join(valued, quartiles.where(F.col("peers") >= min_peers), peers, ["parcel_id"])
         .select("parcel_id", *peers, VALUE, lower, upper, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -14,6 +14,7 @@ from civiclake.functions.requests import is_violation
 from civiclake.functions.text import is_filled, upper_trimmed
 from civiclake.functions.times import hours_between
 from civiclake.operators.components import with_component
+from civiclake.operators.joins import lookup_join
 from civiclake.operators.nearest import with_nearest_site
 from civiclake.operators.proximity import latest_nearby
 from civiclake.plans.bronze import flatten_features
@@ -78,7 +79,7 @@ def hotspots(
         F.count("*").alias("hotspot_cells"),
         F.sum("violations").alias("hotspot_violations"),
     )
-    return cells.join(materialize(areas), "component").drop("component", "cell")
+    return lookup_join(cells, areas, ["component"], ["cell"]).drop("component", "cell")
 
 
 def duplicate_reports(requests: DataFrame, metres: float = 50, hours: float = 72) -> DataFrame:

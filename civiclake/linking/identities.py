@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.documents import attribute_text
 from civiclake.functions.text import is_filled
 from civiclake.operators.components import with_component
+from civiclake.operators.joins import lookup_join
 from civiclake.operators.stacking import stack_labelled
 from civiclake.plans.bronze import flatten_features
 from civiclake.sources.scratch import materialize
@@ -42,7 +43,8 @@ def identity_groups(raw_requests: DataFrame) -> DataFrame:
         },
         "id_kind",
     )
-    linked = materialize(with_component(identifiers.dropna(subset="anchor"), "anchor", edges))
+    anchored = identifiers.dropna(subset="anchor")
+    linked = materialize(with_component(anchored, "anchor", edges, spread_by=["id_value"]))
     groups = linked.groupBy("component").agg(
         F.min("anchor").alias("canonical_id"), F.count("*").alias("group_size")
     )
@@ -50,7 +52,7 @@ def identity_groups(raw_requests: DataFrame) -> DataFrame:
         F.lit(OBJECT_ID), OBJECT_ID, OBJECT_ID, F.lit(1)
     )
     return (
-        linked.join(materialize(groups), "component")
+        lookup_join(linked, groups, ["component"], ["id_value"])
         .select("id_kind", "id_value", "canonical_id", "group_size")
         .union(unlinked)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import or_zero
 from civiclake.functions.text import is_filled, single_spaced, upper_trimmed, without_accents
 from civiclake.operators.components import with_component
+from civiclake.operators.joins import lookup_join
 from civiclake.operators.ranking import greatest_per_group
 from civiclake.operators.similarity import similar_pairs
 from civiclake.operators.stacking import stack
@@ -136,7 +137,7 @@ def resolve_entities(parcels: DataFrame) -> DataFrame:
     entities = resolved.groupBy("component").agg(
         F.min(most_used_first)["owner_name"].alias("entity"), F.count("*").alias("entity_names")
     )
-    return resolved.join(materialize(entities), "component").select(
+    return lookup_join(resolved, entities, ["component"], ["owner_name"]).select(
         *names.drop("spelling").columns, "entity", "entity_names"
     )
 

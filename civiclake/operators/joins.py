@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from civiclake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _SALTS_PER_PARTITION = 4
+# A Bloom filter is broadcast as rows of a word's number and its 64 bits.
+_FILTER_WORDS = MAX_BROADCAST_BYTES // 16
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,14 @@ class JoinSide:
         """The rows, marked for broadcast only if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[ColumnOrName], how: str
+    ) -> DataFrame:
+        """Join these rows to others: by broadcast if small, and else by :func:`spread_join`."""
+        if self.is_small:
+            return rows.join(self.hinted(), list(keys), how)
+        return spread_join(rows, self.rows, keys, spread_by, how)
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store and measure ``rows``, so that a join broadcasts them only if they are small."""
@@ -51,10 +62,7 @@ def lookup_join(
     how: str = "inner",
 ) -> DataFrame:
     """Like :func:`spread_join`, but ``rows`` stay where they are if ``values`` prove small."""
-    side = JoinSide.of(values)
-    if side.is_small:
-        return rows.join(side.hinted(), list(keys), how)
-    return spread_join(rows, side.rows, keys, spread_by, how)
+    return JoinSide.of(values).join_to(rows, keys, spread_by, how)
 
 
 def spread_join(
@@ -77,6 +85,45 @@ def spread_join(
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all its columns. The others are not shuffled.
+
+    Keys too many to broadcast are first applied as a Bloom filter of fixed size.
+    """
+    side = JoinSide.of(wanted.distinct())
+    candidates = rows if side.is_small else _sifted(rows, side.rows)[0]
+    return candidates.join(side.hinted(), wanted.columns, "left_semi").select(rows.columns)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of ``unwanted``, for rows so wide that they should stay put.
+
+    Keys too many to broadcast are applied as a Bloom filter of fixed size, and the rows that it
+    wrongly holds back are found by their keys alone. Only if even those are too many to broadcast
+    are the doubtful rows shuffled.
+    """
+    keys, side = unwanted.columns, JoinSide.of(unwanted)
+    if side.is_small:
+        return rows.join(side.hinted(), keys, "left_anti").select(rows.columns)
+    doubtful, cleared = _sifted(rows, side.rows)
+    held_back = broadcast_if_small(doubtful.select(keys).join(side.rows, keys, "left_anti"))
+    return cleared.unionByName(doubtful.join(held_back, keys, "left_semi"))
+
+
+def _sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be ``listed``, and those whose keys certainly are not."""
+    word, bits = unused_name("word", rows), unused_name("bits", rows)
+    key_hash, one = F.xxhash64(*listed.columns), F.lit(1).cast("long")
+    own_word = F.pmod(key_hash, F.lit(_FILTER_WORDS)).alias(word)
+    single_bits = (F.call_function("shiftleft", one, F.hash(key_hash, F.lit(n))) for n in range(3))
+    own_bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+
+    bloom_filter = materialize(listed.groupBy(own_word).agg(F.bit_or(own_bits).alias(bits)))
+    marked = rows.select("*", own_word).join(F.broadcast(bloom_filter), word, "left")
+    is_doubtful = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return marked.where(is_doubtful).drop(word, bits), marked.where(~is_doubtful).drop(word, bits)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     sizes = [
         F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))

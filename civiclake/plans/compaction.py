@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.operators.joins import lookup_join, without_keys
 from civiclake.operators.stacking import stack_labelled
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
@@ -34,8 +35,9 @@ def compact(raw_feeds: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFra
         F.min("source_file_name").alias("kept_file_name"), F.count("*").alias("copies")
     )
     kept_file_name = F.coalesce("kept_file_name", "source_file_name")
-    with_copies = materialize(groups.where(F.col("copies") > 1))
-    manifest = digests.join(with_copies, ["feed", "digest"], "left").select(
+    with_copies = groups.where(F.col("copies") > 1)
+    grouped = lookup_join(digests, with_copies, ["feed", "digest"], ["source_file_name"], "left")
+    manifest = grouped.select(
         "feed",
         "source_file_name",
         kept_file_name.alias("kept_file_name"),
@@ -45,7 +47,7 @@ def compact(raw_feeds: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFra
     )
 
     # Payloads come first, so that a stored manifest never names one that is missing.
-    kept = files.join(manifest.where("is_copy"), ["feed", "source_file_name"], "left_anti")
+    kept = without_keys(files, manifest.where("is_copy").select("feed", "source_file_name"))
     warehouse.replace(
         PAYLOAD_TABLE,
         kept.select("feed", F.col("source_file_name").alias("kept_file_name"), "raw_data"),
