@@ -46,6 +46,11 @@ def parse_single_value(text: ColumnOrName) -> Column:
     )[0]
 
 
+def or_raise(document: Column, file_name: ColumnOrName) -> Column:
+    """A parsed document, or else an error that names its file."""
+    return F.coalesce(document, F.raise_error(F.concat(F.lit("Not a JSON document: "), file_name)))
+
+
 def has_member(value: ColumnOrName, name: str) -> Column:
     """True if the value is an object with this member, even a null one."""
     return F.coalesce(F.array_contains(member_names(value), name), F.lit(False))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +15,17 @@ from civiclake.functions.columns import evaluated_once, or_zero
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_blank
 from civiclake.functions.times import calendar_day, day_of, moment
+from civiclake.operators.joins import without_keys
 from civiclake.plans.current import ID_COLUMNS, latest_rows
 from civiclake.plans.feeds import SILVER_FIELDS
 from civiclake.plans.gold import SUMMARIES, TALLIES, add_up
-from civiclake.plans.loads import Load
+from civiclake.plans.loads import IDENTITY, Load
 from civiclake.plans.silver import LINEAGE, conform
 from civiclake.session import run_together
 from civiclake.sources.daily_table import DailyTable
 from civiclake.sources.inputs import PARCEL_SCHEMA, REQUEST_SCHEMA
 from civiclake.sources.keyed_table import KeyedTable
-from civiclake.sources.warehouse import Commit, Warehouse
+from civiclake.sources.warehouse import LOG_SUFFIX, Commit, Warehouse
 
 _RUN_LABEL = "run_"
 _SILVER_SCHEMAS = {"requests": REQUEST_SCHEMA, "parcels": PARCEL_SCHEMA}
@@ -43,22 +47,24 @@ class CurrentRecords:
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Upsert a batch of silver rows. A batch whose ``label`` was merged before is skipped."""
-        self._merge(rows, rows, label)
+        self._merge(rows, lambda: rows, label)
 
     def merge_load(self, load: Load) -> None:
         """Upsert a load, which may repeat or overlap earlier ones."""
-        self._merge(load.rows, load.rows_new_to(self.warehouse, self.quarantine), load.label)
+        nameless = replace(load, rows=load.rows.where(is_blank(self.id_column)))
+        unseen = partial(nameless.rows_new_to, self.warehouse, self.quarantine)
+        self._merge(load.rows, unseen, load.label)
 
     def read(self) -> DataFrame:
         """One row per id."""
         return self.table.read()
 
-    def _merge(self, rows: DataFrame, unseen: DataFrame | None, label: str) -> None:
+    def _merge(self, rows: DataFrame, unseen: Callable[[], DataFrame | None], label: str) -> None:
         """Upserting a row again is harmless, but only ``unseen`` rows may enter the quarantine."""
 
         def set_aside() -> None:
-            if unseen is not None:
-                without_id = unseen.where(is_blank(self.id_column))
+            if (new_rows := unseen()) is not None:
+                without_id = new_rows.where(is_blank(self.id_column))
                 self.warehouse.append(self.quarantine, without_id, label=label)
 
         run_together(self.warehouse.spark, set_aside, lambda: self.table.upsert(rows, label))
@@ -68,7 +74,9 @@ class CurrentRecords:
 class RunningSummary:
     """A gold table into which loads are folded, without reading earlier silver rows again.
 
-    Next to its measures, the stored table keeps the sums and counts behind them.
+    Next to its measures, the stored table keeps the sums and counts behind them. A ledger lists
+    the rows that went into it. Each entry is written first and names the version of the table that
+    it builds on, so it counts only once a newer version exists.
     """
 
     warehouse: Warehouse
@@ -78,14 +86,26 @@ class RunningSummary:
     def table(self) -> str:
         return f"running_{self.summary}"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.table}_rows{LOG_SUFFIX}"
+
     def fold_in(self, load: Load) -> None:
-        """Add a load's rows, unless the table has them already."""
-        rows = load.rows_new_to(self.warehouse, self.table)
+        """Add those of a load's rows that the table does not have yet."""
+        version = max((commit.number for commit in self.warehouse.commits(self.table)), default=0)
+        entries = {int(c.label.partition("_")[0]): c for c in self.warehouse.commits(self.ledger)}
+        applied = [entry for built_on, entry in entries.items() if built_on < version]
+        if version and not applied:
+            raise ValueError(f"{self.table} cannot be continued without {self.ledger}")
+        rows = load.rows_new_to(self.warehouse, self.ledger, applied)
         if rows is None:
             return
+        entry = f"{version}_{uuid.uuid4().hex}_{load.label}"
+        self.warehouse.append(self.ledger, load.identified(rows).select(IDENTITY), label=entry)
+
         summary = SUMMARIES[self.summary]
         tallies = summary.counted(TALLIES[summary.feed](rows))
-        if self.warehouse.has_table(self.table):
+        if version:
             stored = self.warehouse.read(self.table).drop(*summary.measures)
             tallies = tallies.unionByName(stored, allowMissingColumns=True)
         totals = add_up(tallies, summary.keys)
@@ -143,8 +163,9 @@ class SilverAppender:
         earliest = files.agg(F.min("loaded_at")).first()[0]
         if earliest is None and self.warehouse.has_table(self.table):
             return
-        recent = F.col("loaded_at") >= moment(earliest) if earliest else F.lit(False)
-        documents = raw.where(recent).join(files, "source_file_name", "left_semi")
+        recent = raw.where(F.col("loaded_at") >= moment(earliest) if earliest else F.lit(False))
+        others = recent.select("source_file_name").join(files, "source_file_name", "left_anti")
+        documents = without_keys(recent, others)
         self.warehouse.append(self.table, conform(documents, self.fields), label=run.label)
 
 

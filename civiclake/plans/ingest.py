@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import evaluated_once
 from civiclake.functions.documents import array_length, member_names, parse_single_value
 from civiclake.functions.snapshots import snapshot_file_name
+from civiclake.operators.joins import without_keys
+from civiclake.session import accept_repeated_members, run_together
 from civiclake.sources.archive import Archive
 from civiclake.sources.scratch import materialize
 from civiclake.sources.warehouse import Warehouse
@@ -38,6 +40,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     Both counts are null unless the verdict is ``ok``. ``record_count`` is the number of features
     or, in a body without them, of top-level elements or members.
     """
+    accept_repeated_members(responses.sparkSession)
     succeeded = F.col("status_code").eqNullSafe(HTTP_OK)
     outline = F.struct(
         F.col("_document").isNotNull().alias("is_json"),
@@ -69,33 +72,39 @@ def screen_responses(responses: DataFrame) -> DataFrame:
 
 
 def ingest(responses: DataFrame, archive: Archive, warehouse: Warehouse) -> DataFrame:
-    """Archive the accepted responses, report the rejected ones and return the fate of each.
+    """Archive the payloads that :func:`choose_payloads` lets through; return every fate."""
+    payloads, fates = choose_payloads(responses, warehouse)
+    new_files = archive.land(payloads)
+    logger.info("Archived %d new files; rejections are in %s", new_files, REJECTIONS_TABLE)
+    return fates
+
+
+def choose_payloads(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Report the rejected responses; return the files to archive and the fate of each response.
 
     Files are named to the second. Of accepted responses that share a name, the last fetch lands;
     the others, like the rejected, have a null ``file_name``. Bodies are parsed once and decided
-    on through narrow rows.
+    on through narrow rows, so that they go from the scan to their files without a shuffle.
     """
     rejected = F.col("verdict") != ACCEPTED
     excerpt = F.when(rejected, F.substring("body", 1, EXCERPT_CHARACTERS))
     screened = materialize(
         screen_responses(responses).withColumn("body_excerpt", excerpt).drop("body")
     )
-    warehouse.replace(
-        REJECTIONS_TABLE, screened.where(rejected).drop("feature_count", "record_count")
-    )
-
     file_name = snapshot_file_name("dataset", "fetched_at")
     landing = (
         screened.where(~rejected)
         .groupBy(file_name.alias("file_name"))
         .agg(F.max("response_id").alias("response_id"))
     )
-    new_files = archive.land(
-        responses.join(landing, "response_id", "left_semi").select(
-            file_name.alias("source_file_name"), F.col("body").alias("raw_data")
-        )
-    )
-    logger.info("Archived %d new files; rejections are in %s", new_files, REJECTIONS_TABLE)
-    return screened.join(landing, "response_id", "left").select(
+    fates = screened.join(landing, "response_id", "left").select(
         "response_id", "dataset", "verdict", "record_count", "file_name"
     )
+    rejections = screened.where(rejected).drop("feature_count", "record_count")
+    chosen, _ = run_together(
+        warehouse.spark,
+        lambda: without_keys(responses, fates.where("file_name IS NULL").select("response_id")),
+        lambda: warehouse.replace(REJECTIONS_TABLE, rejections),
+    )
+    payloads = chosen.select("dataset", file_name, "body")
+    return payloads.toDF("dataset", "source_file_name", "raw_data"), fates

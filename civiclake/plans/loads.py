@@ -1,61 +1,103 @@
-"""Batches of rows by arrival time, which a stored table takes exactly once."""
+"""Batches of rows that a stored table takes exactly once, however they are cut or repeated."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+import uuid
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.times import EPOCH, moment
-from civiclake.sources.warehouse import Warehouse
+from civiclake.operators.joins import JoinSide
+from civiclake.operators.stacking import stack_labelled
+from civiclake.sources.warehouse import Commit, Warehouse
 
 DEFAULT_LOADS = 3
+IDENTITY = ["_arrived_at", "_row_hash"]
 
-_LABEL_PREFIX = "through_"
 _MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
 class Load:
-    """All rows that arrived since the previous load, up to and including the time ``through``.
+    """Rows that a source offers, of which a table may already hold some.
 
-    Writes are labelled with that time, so each table knows how far it has come. A load that is
-    delivered again, or that overlaps an earlier one, adds no row twice. This takes a source in
-    which a row keeps its arrival time, unlike a silver table that full refreshes stamp anew.
+    Rows are known by their content, never by time alone. A table takes the copies of a row that
+    exceed those it has, so a replay adds nothing, while a late row or the rest of a night does.
+    This takes a source whose rows do not change, and loads that offer equal rows together.
+
+    A source that numbers its batches gives a ``batch_id`` instead, and may then cut them anywhere:
+    all rows of a new id are taken, and none of a known one.
     """
 
     rows: DataFrame
-    through: datetime
+    batch_id: str | None = None
     time_column: str = "loaded_at"
+    series: str = field(default_factory=lambda: uuid.uuid4().hex)
+    number: int = 0
 
     @property
     def label(self) -> str:
-        return f"{_LABEL_PREFIX}{(self.through - EPOCH) // _MICROSECOND}"
-
-    def rows_new_to(self, warehouse: Warehouse, table: str) -> DataFrame | None:
-        """The rows that ``table`` has not taken yet, or None if it is already past this load."""
-        marks = [
-            EPOCH + int(commit.label.removeprefix(_LABEL_PREFIX)) * _MICROSECOND
-            for commit in warehouse.commits(table)
-            if commit.label.startswith(_LABEL_PREFIX)
-        ]
-        if not marks:
+        return f"id_{self.batch_id}" if self.batch_id else f"load_{self.series}_{self.number}"
+
+    def identified(self, rows: DataFrame) -> DataFrame:
+        """Rows of this source with the columns ``IDENTITY``, unless they have them already."""
+        if set(IDENTITY) <= set(rows.columns):
+            return rows
+        # A hash passes over nulls, so where they stand is hashed as well.
+        row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+        return rows.withColumns(dict(zip(IDENTITY, (F.col(self.time_column), row_hash))))
+
+    def rows_new_to(
+        self, warehouse: Warehouse, ledger: str, commits: list[Commit] | None = None
+    ) -> DataFrame | None:
+        """The rows that ``ledger``, or its given commits, lacks; None if it has them all.
+
+        A ledger holds the rows taken so far, or just their ``IDENTITY``. Only identities are
+        shuffled, and only those within this load's times. Loads of one ``series`` do not overlap
+        and are not compared.
+        """
+        commits = warehouse.live_commits(ledger) if commits is None else commits
+        if any(commit.label.endswith(self.label) for commit in commits):
+            return None
+        others = [c for c in commits if self.series not in c.label or c.kind != "part"]
+        if self.batch_id or not others:
             return self.rows
-        if max(marks) >= self.through:
+
+        offered = self.identified(self.rows)
+        earliest, latest = self.rows.agg(F.min(self.time_column), F.max(self.time_column)).first()
+        if earliest is None:
             return None
-        return self.rows.where(F.col(self.time_column) > moment(max(marks)))
+        taken = self.identified(warehouse.read(ledger, others))
+        taken = taken.where(F.col(IDENTITY[0]).between(moment(earliest), moment(latest)))
+        sides = {"offered": offered.select(IDENTITY), "taken": taken.select(IDENTITY)}
+        counts = [F.count_if(F.col("side") == side).alias(f"_{side}") for side in sides]
+        tally = stack_labelled(sides, "side").groupBy(IDENTITY).agg(*counts)
+        surplus = F.col("_offered") - F.col("_taken")
+        fresh = JoinSide.of(tally.where(surplus > 0))
+        if not fresh.count:
+            return None
+
+        candidates = offered.join(fresh.hinted(), IDENTITY)
+        further_copies = (
+            candidates.where(F.col("_taken") > 0)
+            .distinct()
+            .withColumn("_offered", F.explode(F.sequence(F.lit(1), surplus)))
+        )
+        unseen = candidates.where(F.col("_taken") == 0).unionByName(further_copies)
+        return unseen.select(self.rows.columns)
 
 
 def split_into_loads(rows: DataFrame, count: int, time_column: str = "loaded_at") -> list[Load]:
-    """Cut a table's history into ``count`` consecutive loads that span equal times."""
+    """Cut a table's history into a series of ``count`` loads that span equal times."""
     earliest, latest = rows.agg(F.min(time_column), F.max(time_column)).first()
     start = (earliest or EPOCH) - count * _MICROSECOND
     span = (latest or EPOCH) - start
-    bounds = [start + span * step // count for step in range(count + 1)]
-    time = F.col(time_column)
+    bounds = [moment(start + span * step // count) for step in range(count + 1)]
+    time, series = F.col(time_column), uuid.uuid4().hex
     return [
-        Load(rows.where((time > moment(after)) & (time <= moment(through))), through, time_column)
-        for after, through in zip(bounds, bounds[1:])
+        Load(rows.where((time > after) & (time <= through)), None, time_column, series, number)
+        for number, (after, through) in enumerate(zip(bounds, bounds[1:]))
     ]

@@ -8,41 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from civiclake.functions.documents import array_length, member_names
-from civiclake.session import default_settings, run_concurrently
+from civiclake.functions.documents import array_length, member_names, or_raise
+from civiclake.session import accept_repeated_members, default_settings, run_concurrently
 from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse
 
-_LONG_DOCUMENT_BYTES = 32 << 20
 _DOCUMENT_LAYOUT = {
     # Documents are always read whole, so splitting them into columns only slows both directions.
     "spark.sql.variant.inferShreddingSchema": "false",
     # A reader may unpack a whole row group at once, and JSON unpacks to many times its size.
     "parquet.block.size": str(16 << 20),
 }
-# By default a task takes only 32 files, however small, and then writes a small file of its own.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def parsed(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``raw_data`` as a variant. Text that is not JSON becomes null.
+    """Raw rows with ``raw_data`` as a variant, alike in any session and at any size.
 
-    A very long text may fail only because it exceeds the size of a variant, so it raises instead.
+    A text that cannot be parsed fails the job with the name of its file, since its features would
+    otherwise vanish unseen. Spark's parser also refuses a single string of over 20 million
+    characters and a document of over 128 MiB.
     """
     if isinstance(raw.schema["raw_data"].dataType, VariantType):
         return raw
-    is_long = F.octet_length("raw_data") > _LONG_DOCUMENT_BYTES
-    document = F.when(is_long, F.parse_json("raw_data")).otherwise(F.try_parse_json("raw_data"))
-    return raw.withColumn("raw_data", document)
+    accept_repeated_members(raw.sparkSession)
+    document = or_raise(F.try_parse_json("raw_data"), "source_file_name")
+    return raw.withColumn("raw_data", F.when(F.col("raw_data").isNotNull(), document))
 
 
 def load_files(
     read_feed: Callable[[str], DataFrame], warehouse: Warehouse, label: str = ""
 ) -> list[str]:
     """Replace the raw tables with the files that ``read_feed`` finds for each feed."""
-    with default_settings(warehouse.spark, _PACK_SMALL_FILES):
-        documents = run_concurrently(warehouse.spark, read_feed, FEEDS)
-        return store_raw(dict(zip(FEEDS, documents)), warehouse, label)
+    documents = run_concurrently(warehouse.spark, read_feed, FEEDS)
+    return store_raw(dict(zip(FEEDS, documents)), warehouse, label)
 
 
 def store_raw(

@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # If an object repeats a member name, take its last value instead of rejecting the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # The most rows of one key, group or graph that an operator may give to a single task. Beyond
@@ -38,6 +36,15 @@ def build_session(
     return spark
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON object repeat a member name, whose last value then counts.
+
+    Spark offers this only as a setting of the session, which it reads when a plan is run. So
+    everything that parses JSON calls this, and the setting stays on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def max_rows_per_task(spark: SparkSession) -> int:
     """The session's limit on the rows of one group that a single task may hold."""
     return int(spark.conf.get(MAX_ROWS_PER_TASK_SETTING, str(DEFAULT_MAX_ROWS_PER_TASK)))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -12,12 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.conversions import from_epoch_milliseconds
-from civiclake.functions.documents import parse_single_value
+from civiclake.functions.documents import or_raise, parse_single_value
 from civiclake.functions.snapshots import ARCHIVE_FOLDER
 from civiclake.functions.times import moment
-from civiclake.sources.files import Folder, listed_file_count, task_file_system, whole_file
+from civiclake.session import accept_repeated_members, max_rows_per_task
+from civiclake.sources.files import Folder, task_file_system, whole_file
+from civiclake.sources.scratch import scratch_path
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_SCHEMA = "name string, task int"
+# The only files that are not documents: unfinished ones, and Hadoop's markers and checksums.
+_NOT_A_DOCUMENT = re.compile(r"(?s)(?:.*/)?(?:\.[0-9a-f]{32}|_SUCCESS|\.[^/]*\.crc)")
+# Opening a file is reckoned to cost as much as reading this much of it.
+_OPEN_COST_BYTES = 128 << 10
+_TASK_BYTES = 64 << 20
 
 
 class InvalidArchiveError(ValueError):
@@ -39,7 +50,7 @@ class Archive:
         """
         inside_root = F.regexp_replace("source_file_name", r"(?<![^/])\.\.(?![^/])", "%2E%2E")
         named = files.select(inside_root.alias("name"), F.col("raw_data").cast("binary"))
-        written = named.mapInArrow(_file_writer(self.folder.qualified()), "files long")
+        written = named.mapInArrow(partial(_write_files, self.folder.qualified()), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
     def read(self, feed: str | None = None, loaded_at: datetime | None = None) -> DataFrame:
@@ -47,43 +58,57 @@ class Archive:
 
         ``raw_data`` is the parsed document, ``source_file_name`` its path below the root and
         ``loaded_at`` the present time in UTC unless given. A file that is not exactly one JSON
-        value fails the read.
+        value fails the read with its name. Names may start with any character.
         """
-        folder = self.folder if feed is None else self.folder / ARCHIVE_FOLDER / feed
-        load_time = moment(loaded_at) if loaded_at else _now_in_utc()
-        return self._as_raw(self._scan(folder), load_time)
+        prefix = "" if feed is None else f"{ARCHIVE_FOLDER}/{feed}/"
+        load_time = moment(loaded_at) if loaded_at else now_in_utc()
+        return self._as_raw(self._scan(prefix), load_time)
 
     def follow(self, feed: str, max_files_per_batch: int = 100_000) -> DataFrame:
-        """Like :meth:`read`, as a stream that takes each of a feed's files once, as it lands."""
+        """Like :meth:`read`, as a stream that takes each of a feed's files once, as it lands.
+
+        This is Spark's own file stream, which does not see names that start with "_" or ".".
+        """
         folder = self.folder / ARCHIVE_FOLDER / feed
         folder.create()
         files = self.spark.readStream.load(
             folder.path, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=max_files_per_batch
         )
-        return self._as_raw(files, _now_in_utc())
-
-    def _as_raw(self, files: DataFrame, load_time: Column) -> DataFrame:
         name = _relative_to(self.folder.qualified(), F.col("path"))
-        document = F.coalesce(
-            parse_single_value(F.col("content").cast("string")),
-            F.raise_error(F.concat(F.lit("Not a JSON document: "), name)),
-        )
-        return files.select(
-            name.alias("source_file_name"), document.alias("raw_data"), load_time.alias("loaded_at")
-        )
-
-    def _scan(self, folder: Folder) -> DataFrame:
-        if not folder.exists():
-            return self.spark.sql("SELECT '' AS path, X'' AS content LIMIT 0")
-        scan = self.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-        # Spark lists files of zero bytes but yields no row for them.
-        empty_files = listed_file_count(scan) - scan.count()
-        if empty_files:
-            raise InvalidArchiveError(f"{folder.path} holds {empty_files} empty file(s)")
-        return scan
+        return self._as_raw(files.withColumn("name", name), now_in_utc())
 
-
-def _now_in_utc() -> Column:
+    def _as_raw(self, files: DataFrame, load_time: Column) -> DataFrame:
+        accept_repeated_members(self.spark)
+        document = or_raise(parse_single_value(F.col("content").cast("string")), "name")
+        raw = files.select("name", document, load_time)
+        return raw.toDF("source_file_name", "raw_data", "loaded_at")
+
+    def _scan(self, prefix: str) -> DataFrame:
+        """``name`` and ``content`` of the files. The driver holds one slice of names at a time."""
+        listing, listed, tasks = scratch_path(self.spark, "listing"), self._dealt_files(prefix), 0
+        while some := list(islice(listed, max_rows_per_task(self.spark))):
+            names = self.spark.createDataFrame(pa.Table.from_pylist(some), _LISTING_SCHEMA)
+            names.coalesce(1).write.mode("append").parquet(listing)
+            tasks = some[-1]["task"] + 1
+        if not tasks:
+            return self.spark.sql("SELECT '' AS name, X'' AS content LIMIT 0")
+        names = self.spark.read.schema(_LISTING_SCHEMA).parquet(listing)
+        read = partial(_read_files, self.folder.qualified())
+        return names.repartitionById(tasks, "task").mapInArrow(read, "name string, content binary")
+
+    def _dealt_files(self, prefix: str) -> Iterator[dict]:
+        """Each document's name and the task that will read it, so that tasks get equal work."""
+        work = 0
+        for name, length in (self.folder / prefix).files():
+            if _NOT_A_DOCUMENT.fullmatch(name):
+                continue
+            if not length:
+                raise InvalidArchiveError(f"{prefix}{name} in {self.folder.path} is empty")
+            yield {"name": prefix + name, "task": work // _TASK_BYTES}
+            work += length + _OPEN_COST_BYTES
+
+
+def now_in_utc() -> Column:
     return from_epoch_milliseconds(F.unix_millis(F.current_timestamp()))
 
 
@@ -91,24 +116,34 @@ def _relative_to(root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
-def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that writes named files, which Spark's own writers cannot do."""
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = task_file_system(root)
-        folders, written = set(), 0
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                path = f"{base}/{name.as_py()}"
-                if file_system.get_file_info(path).type != arrow_fs.FileType.NotFound:
-                    continue
-                folder = posixpath.dirname(path)
-                if folder not in folders:
-                    file_system.create_dir(folder)
-                    folders.add(folder)
-                with whole_file(file_system, path) as stream:
-                    stream.write(content.as_buffer())
-                written += 1
-        yield pa.record_batch({"files": pa.array([written], pa.int64())})
-
-    return write_files
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = task_file_system(root)
+
+    def content(name: str) -> bytes:
+        with file_system.open_input_file(f"{base}/{name}") as stream:
+            return stream.read()
+
+    for batch in batches:
+        contents = pa.array(map(content, batch["name"].to_pylist()), pa.binary())
+        yield pa.record_batch({"name": batch["name"], "content": contents})
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write files under given names, which Spark's own writers cannot do."""
+    file_system, base = task_file_system(root)
+    folders, written = set(), 0
+    for batch in batches:
+        for name, content in zip(batch[0].to_pylist(), batch[1]):
+            if _NOT_A_DOCUMENT.fullmatch(name):
+                raise InvalidArchiveError(f"A file named {name} would never be read")
+            path = f"{base}/{name}"
+            if file_system.get_file_info(path).type != arrow_fs.FileType.NotFound:
+                continue
+            folder = posixpath.dirname(path)
+            if folder not in folders:
+                file_system.create_dir(folder)
+                folders.add(folder)
+            with whole_file(file_system, path) as stream:
+                stream.write(content.as_buffer())
+            written += 1
+    yield pa.record_batch({"files": pa.array([written], pa.int64())})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -25,46 +26,50 @@ class Folder:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, such as ``hdfs://host/data``."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def is_folder(self) -> bool:
         """Whether the path is a folder and not a single file. Raises if nothing is there."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getFileStatus(path).isDirectory()
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def size(self) -> int:
         """The bytes stored below the folder."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
     def children(self, holding: str | None = None) -> list[str]:
         """The sorted names in the folder, or only of the subfolders ``holding`` a given file."""
         pattern = self / "*" if holding is None else self / "*" / holding
-        file_system, path = pattern._resolve()
+        file_system, path = pattern.resolve()
         matches = [status.getPath() for status in file_system.globStatus(path) or []]
         return sorted((match.getParent() if holding else match).getName() for match in matches)
 
-    def _resolve(self):
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative name and length of every file below the folder, listed page by page."""
+        if not self.exists():
+            return iter(())
+        scheme, _, local_path = self.qualified().partition(":")
+        # Hadoop lists a mounted folder all at once, and costs several calls per file.
+        return _mounted_files(local_path) if scheme == "file" else _hadoop_files(*self.resolve())
+
+    def resolve(self):
+        """Hadoop's own objects for the file system and the path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def listed_file_count(scan: DataFrame) -> int:
-    """How many files a scan has listed, without copying their names into Python."""
-    return len(scan._jdf.inputFiles())
-
-
 def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system through which a Python task reaches a path, and the path within it."""
     uri = quote(qualified_path.replace("s3a://", "s3://", 1), safe="/:@")
@@ -79,3 +84,23 @@ def whole_file(file_system: arrow_fs.FileSystem, path: str) -> Iterator[pa.Nativ
     with file_system.open_output_stream(unfinished) as stream:
         yield stream
     file_system.move(unfinished, path)
+
+
+def _mounted_files(folder: str, prefix: str = "") -> Iterator[tuple[str, int]]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield from _mounted_files(entry.path, f"{prefix}{entry.name}/")
+            else:
+                yield prefix + entry.name, entry.stat().st_size
+
+
+def _hadoop_files(file_system, folder, prefix: str = "") -> Iterator[tuple[str, int]]:
+    entries = file_system.listStatusIterator(folder)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath()
+        if entry.isDirectory():
+            yield from _hadoop_files(file_system, path, f"{prefix}{path.getName()}/")
+        else:
+            yield prefix + path.getName(), entry.getLen()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
-from civiclake.plans.loads import DEFAULT_LOADS, Load, split_into_loads
+from civiclake.plans.loads import DEFAULT_LOADS, IDENTITY, Load, split_into_loads
 from civiclake.session import run_concurrently
-from civiclake.sources.files import listed_file_count
+from civiclake.sources.files import Folder
 from civiclake.sources.inputs import SCHEMAS, extract_of
 from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.runner import MAX_FILES_PER_BATCH, StreamJob, read_inbox
@@ -15,9 +16,10 @@ from civiclake.streaming.runner import MAX_FILES_PER_BATCH, StreamJob, read_inbo
 class TableStream:
     """An input table as the stream ``rows``, with only the ``columns`` that a job reads.
 
-    The table's history comes in at least ``loads`` batches. A folder of files is followed in
-    place, some files at a time, so nothing is copied. A single file cannot be cut that way, so its
-    rows are delivered to an inbox of the given name, in order of arrival and each only once.
+    The table's history comes in at least ``loads`` batches. A folder with that many files is
+    followed in place, some files at a time, so nothing is copied. Fewer files cannot be cut that
+    way, so their rows are delivered to an inbox of the given name, in order of arrival and each
+    only once, however late it turns up. A warehouse keeps to the way in which it began.
     """
 
     def __init__(
@@ -31,15 +33,18 @@ class TableStream:
     ) -> None:
         spark, schema = warehouse.spark, SCHEMAS[table]
         self._inboxes = Warehouse(spark, (warehouse.folder / "_inboxes").path)
-        self._inbox, self._columns = inbox, columns
+        self._inbox = inbox
         self.pending: list[Load] = []
 
         folder = extract_of(spark, data_dir, table)
-        history = spark.read.schema(schema).parquet(folder.path)
+        is_followed = self._inboxes.folder / f"_followed_{inbox}"
+        files = _data_files(folder, up_to=loads * MAX_FILES_PER_BATCH)
         files_per_batch = MAX_FILES_PER_BATCH
-        if folder.is_folder():
-            files_per_batch = min(files_per_batch, max(listed_file_count(history) // loads, 1))
+        if is_followed.exists() or (files >= loads and not (self._inboxes.folder / inbox).exists()):
+            is_followed.create()
+            files_per_batch = max(files // loads, 1)
         else:
+            history = spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
             arrival = "fetched_at" if "fetched_at" in history.columns else "loaded_at"
             self.pending = split_into_loads(history, loads, arrival)
             schema = history.select(*columns).schema
@@ -53,7 +58,8 @@ class TableStream:
             load = self.pending.pop(0)
             rows = load.rows_new_to(self._inboxes, self._inbox)
             if rows is not None:
-                self._inboxes.append(self._inbox, rows.select(*self._columns), label=load.label)
+                delivered = load.identified(rows).select(*self.rows.columns, *IDENTITY)
+                self._inboxes.append(self._inbox, delivered, label=load.label)
 
 
 def catch_up(job: StreamJob, *inputs: TableStream) -> None:
@@ -63,3 +69,11 @@ def catch_up(job: StreamJob, *inputs: TableStream) -> None:
         job.catch_up()
         if not any(stream.pending for stream in inputs):
             return
+
+
+def _data_files(table: Folder, up_to: int) -> int:
+    """How many files Spark reads of a table, counted no further than ``up_to``."""
+    if not table.is_folder():
+        return 1
+    paths = (f"/{name}" for name, _ in table.files())
+    return sum(1 for _ in islice((p for p in paths if "/_" not in p and "/." not in p), up_to))

@@ -30,7 +30,7 @@ def scanned_columns(plan: str) -> list[list[str]]:
 
 
 def lenient_parses(plan: str) -> int:
-    """How often a plan parses an ordinary document. Only oversized ones take the strict branch."""
+    """How often a plan parses a document."""
     return len(re.findall(r"parseJson\(.*?, (?:true|false), false\)", plan))
 
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.errors import PySparkException
+
 from civiclake.analytics import maps, parcels, places
 from civiclake.linking.cities import misspelt_cities
 from civiclake.plans.current import current_requests
 from civiclake.plans.feeds import REQUEST_FIELDS
+from civiclake.plans.ingest import screen_responses
 from civiclake.plans.silver import conform
 from civiclake.quality import fetches, records
-from civiclake.sources.inputs import read_requests
-from tests.builders import document, frame, parcel, request, response
+from civiclake.sources.inputs import read_requests, read_table
+from tests.builders import document, frame, parcel, request, response, write_tables
 from tests.comparison import assert_rows
 
 START = datetime(2025, 1, 1)
@@ -101,7 +105,19 @@ def test_valid_and_quarantined_rows_together_are_the_input(spark, awkward_dir, w
     assert_rows(warehouse.read(records.VALID_TABLE).union(quarantined), requests)
 
 
-def test_a_repeated_member_name_does_not_lose_the_document(spark):
+def test_a_repeated_member_name_does_not_lose_the_document_in_a_plain_session(spark):
     text = '{"features": [{"attributes": {"City": "Alder", "City": "Birch"}}]}'
-    raw = frame(spark, "raw_requests", [document("requests", 1, raw_data=text)])
+    raw = frame(spark.newSession(), "raw_requests", [document("requests", 1, raw_data=text)])
     assert_rows(conform(raw, REQUEST_FIELDS).select("city"), [("BIRCH",)])
+    fetched = frame(spark.newSession(), "api_responses", [response(1, text)])
+    assert screen_responses(fetched).first().verdict == "ok"
+
+
+@pytest.mark.parametrize("is_cut_off", [True, False])
+def test_a_document_that_cannot_be_parsed_is_reported_by_name(spark, tmp_path, is_cut_off):
+    # Made up for the test: a deliberately cut-off document, or one with an overlong text.
+    row = document("requests", 7, {"Notes": "x" * (9 if is_cut_off else 21_000_000)})
+    row["raw_data"] = row["raw_data"][:-5] if is_cut_off else row["raw_data"]
+    raw = read_table(spark, write_tables(tmp_path, raw_requests=[row]), "raw_requests")
+    with pytest.raises(PySparkException, match=f"Not a JSON document: {row['source_file_name']}"):
+        conform(raw, REQUEST_FIELDS).collect()
