@@ -25,7 +25,7 @@ from civiclake.functions.text import is_filled, tidied, upper_trimmed
 from civiclake.functions.times import day_number
 from civiclake.operators.asof import asof_join, timeline_blocks
 from civiclake.operators.ranking import greatest_per_group, top_per_group
-from civiclake.operators.sequences import find_blocks, running_aggregate
+from civiclake.operators.sequences import Blocks, find_blocks, running_aggregate
 from civiclake.operators.stacking import stack
 from civiclake.plans.current import current_parcels, current_requests
 
@@ -182,7 +182,7 @@ def worst_owners(requests: DataFrame, parcels: DataFrame, per_city: int) -> Data
     )
 
 
-def _blocks_of_busy_places(requests: DataFrame, parcels: DataFrame) -> Column | None:
+def _blocks_of_busy_places(requests: DataFrame, parcels: DataFrame) -> Blocks | None:
     listed = parcels.select(*PARCEL_PLACE, "source_file_name").toDF(*PLACE, "source_file_name")
     both = stack([requests.select(*PLACE, OPENED), listed])
     return timeline_blocks(both, PLACE, F.coalesce(OPENED, snapshot_time()), placed_requests)

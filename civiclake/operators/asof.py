@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.sequences import find_blocks, running_aggregate
+from civiclake.operators.sequences import Blocks, find_blocks, running_aggregate
 from civiclake.operators.stacking import stack
 
 # At equal times the version comes first, as its turn is null. Events take turns by a hash, which
@@ -24,7 +24,7 @@ def timeline_blocks(
     keys: Sequence[str],
     time: Column,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Column | None:
+) -> Blocks | None:
     """Blocks for :func:`asof_join`, from a cheap scan with the keys and times of both its sides."""
 
     def on_timeline(rows: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def asof_join(
     *,
     event_time: str,
     version_time: str,
-    block: Column | None,
+    block: Blocks | None,
 ) -> DataFrame:
     """Add to every event the columns of its key's latest version at or before the event's time.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.geography import cartesian_metres, haversine_metres
+from civiclake.functions.times import EPOCH, moment
 from civiclake.operators.ranking import greatest_per_group
 from civiclake.operators.sequences import find_blocks, running_aggregate
 from civiclake.sources.scratch import materialize
@@ -53,7 +54,7 @@ def latest_nearby(
     offers = running_aggregate(
         visits,
         [*keys, "cube"],
-        block=None if block is None else -block,
+        block=block and block.backwards(),
         order=[F.desc("event.time"), F.desc("event.id")],
         aggregate=F.min,
         value=F.when(F.col("is_home"), F.col("event")),
@@ -76,8 +77,8 @@ def latest_nearby(
 def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timedelta) -> DataFrame:
     """Pair each event with the cubes in its reach that are occupied around its time.
 
-    Its own cube is marked ``is_home``. Cubes are looked up through coarser tiles, so that events
-    are not copied to empty cubes.
+    Its own cube is marked ``is_home``. Cubes are looked up through coarser tiles and periods as
+    long as ``within``, so that an event meets neither empty cubes nor those of other times.
     """
     side, reach = metres / math.sqrt(3) / _SLACK, metres * _SLACK
 
@@ -89,10 +90,14 @@ def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timed
 
     time = F.col("event.time")
     home = F.struct(*[cube_at(F.col(axis)).alias(axis) for axis in _AXES])
-    occupied = points.groupBy(*keys, home.alias("cube")).agg(
-        (F.min(time) - within).alias("open_from"), F.max(time).alias("open_until")
+    period = F.floor((time - moment(EPOCH)).cast("long") / (math.ceil(within.total_seconds()) + 1))
+    # An event's predecessor lies in its own period or the one before.
+    occupied = (
+        points.withColumn("period", F.explode(F.array(period - 1, period)))
+        .groupBy(*keys, "period", home.alias("cube"))
+        .agg((F.min(time) - within).alias("open_from"), F.max(time).alias("open_until"))
     )
-    travellers, squared_gap = points, F.lit(0.0)
+    travellers, squared_gap = points.withColumn("period", period), F.lit(0.0)
     for axis in _AXES:
         coordinate, cube = F.col(axis), F.col("cube")[axis]
         tiles = F.sequence(*[tile_of(cube_at(coordinate + way)) for way in (-reach, reach)])
@@ -102,7 +107,7 @@ def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timed
         squared_gap += gap * gap
 
     return (
-        travellers.join(occupied, [*keys, *[f"tile_{axis}" for axis in _AXES]])
+        travellers.join(occupied, [*keys, "period", *[f"tile_{axis}" for axis in _AXES]])
         .where(time.between(F.col("open_from"), F.col("open_until")) & (squared_gap <= reach**2))
         .select(*keys, "cube", "event", (F.col("cube") == home).alias("is_home"))
     )

@@ -4,26 +4,63 @@ A plain window sorts each key in a single task, which stalls on a key that holds
 the rows. Here such a key's sequence is cut into *blocks* of consecutive rows. Blocks are processed
 independently, and only a summary of each is passed along the key.
 
-Every operator takes a ``block`` expression that never decreases along the order. It is null on
-all rows of a key that needs no cutting, and None if no key does; :func:`find_blocks` makes one.
+Every operator takes the ``block`` that :func:`find_blocks` gives. An expression that never
+decreases along the order will also do; it is null on all rows of a key that needs no cutting.
 Results are the same wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civiclake.functions.columns import ColumnOrName, as_column, evaluated_once, sorted_literal
+from civiclake.functions.columns import ColumnOrName, as_column, or_zero
+from civiclake.operators.joins import JoinSide
 from civiclake.operators.stacking import stack
 from civiclake.session import max_rows_per_task
+from civiclake.sources.scratch import materialize
 
 # A key that just fills a task gets about this many cuts. One with fewer is left whole.
 _CUTS_PER_FULL_TASK = 4
-_MAX_CUTS = 10_000
+# Each level of a search tree of cuts settles this many bits of a block's number.
+_BITS_PER_LEVEL = 7
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The cuts of all hot keys, however many, as one stored search tree per key.
+
+    A node holds at most 127 cuts, and a row finds its block with one join per level: one level
+    serves keys of some millions of rows, and three those of a hundred billion.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    nodes: JoinSide
+    levels: int
+    direction: int = 1
+
+    def backwards(self) -> Blocks:
+        """The same blocks, numbered for the reverse order."""
+        return replace(self, direction=-self.direction)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``: how many cuts lie at or before a row, or null if its key has none."""
+        columns, passed = rows.columns, or_zero("_block")
+        rows = rows.withColumn("_block", F.lit(None).cast("long"))
+        for level in reversed(range(self.levels)):
+            rows = rows.withColumn("_node", _node(F.xxhash64(*self.keys), F.lit(level), passed))
+            if not self.nodes.is_small:
+                rows = materialize(rows)
+            here = _items_up_to(F.struct(*self.order), F.col("_cuts"))
+            further = passed + F.shiftleft(here.cast("long"), level * _BITS_PER_LEVEL)
+            block = F.when(F.col("_cuts").isNull(), F.col("_block")).otherwise(further)
+            joined = self.nodes.join_to(rows, ["_node"], self.order, "left")
+            rows = joined.select(*columns, block.alias("_block"))
+        return rows.withColumn("_block", F.col("_block") * self.direction)
 
 
 def find_blocks(
@@ -31,38 +68,39 @@ def find_blocks(
     keys: Sequence[str],
     order: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Column | None:
-    """A block number that cuts the hot keys of ``source`` along the plain columns ``order``.
+) -> Blocks | None:
+    """Cut the hot keys of ``source`` along the plain columns ``order``; None if none is hot.
 
-    Cuts fall at randomly drawn rows, so blocks are even however the rows bunch up in time.
-    ``source`` should be a cheap scan that is distributed like the rows to be ordered. ``prepare``
-    derives the key and order columns, for the drawn rows only.
+    Cuts fall at a fixed share of randomly drawn rows, so blocks keep their size however large the
+    input is and however its rows bunch up in time. ``source`` should be a cheap scan that is
+    distributed like the rows to be ordered. ``prepare`` derives the key and order columns, for the
+    drawn rows only.
     """
     fraction = min(1.0, _CUTS_PER_FULL_TASK / max_rows_per_task(source.sparkSession))
-    key_hash = F.xxhash64(*keys)
-    spot = F.struct(key_hash.alias("_key"), *order)
-    sample = prepare(source.sample(fraction, seed=1)).select(spot.alias("spot"))
-    cuts_by_key = dict(
-        sample.withColumn("luck", F.rand(seed=2))
-        .orderBy("luck")
-        .limit(_MAX_CUTS)
-        .groupBy("spot._key")
-        .agg(F.collect_list(F.to_json("spot")).alias("cuts"))
-        .where(F.size("cuts") >= _CUTS_PER_FULL_TASK)
-        .collect()
+    drawn = prepare(source.sample(fraction, seed=1)).select(
+        F.xxhash64(*keys).alias("key"), F.struct(*order).alias("spot")
     )
-    if not cuts_by_key:
+    most_cuts = drawn.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+    if most_cuts < _CUTS_PER_FULL_TASK:
         return None
-    cuts = list(chain.from_iterable(cuts_by_key.values()))
-    sorted_cuts = sorted_literal(cuts, sample.schema["spot"].dataType)
-    return F.when(key_hash.isin(*cuts_by_key), _items_up_to(spot, sorted_cuts, len(cuts)))
+
+    of_key = Window.partitionBy("key")
+    cuts = drawn.withColumns(
+        {"number": F.row_number().over(of_key.orderBy("spot")), "cuts": F.count("*").over(of_key)}
+    ).where(F.col("cuts") >= _CUTS_PER_FULL_TASK)
+    number = F.col("number").cast("long")
+    trailing_zeros = F.bit_count(number.bitwiseAND(-number) - 1)
+    node = _node(F.col("key"), F.floor(trailing_zeros / _BITS_PER_LEVEL).cast("int"), number)
+    in_order = F.sort_array(F.collect_list("spot")).alias("_cuts")
+    nodes = JoinSide.of(cuts.groupBy(node.alias("_node")).agg(in_order))
+    return Blocks(keys, order, nodes, levels=(most_cuts.bit_length() - 1) // _BITS_PER_LEVEL + 1)
 
 
 def running_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    block: Column | None,
+    block: Blocks | Column | None,
     order: Sequence[ColumnOrName],
     aggregate: Callable[[str], Column],
     value: ColumnOrName,
@@ -81,7 +119,7 @@ def running_aggregate(
     if block is None:
         return rows.withColumn(name, over_earlier(Window.partitionBy(*keys).orderBy(*order)))
 
-    rows = rows.withColumn("_block", evaluated_once(block))
+    rows = _in_blocks(rows, block)
     openings = (
         rows.where(F.col("_block").isNotNull())
         .groupBy(*keys, "_block")
@@ -103,7 +141,7 @@ def with_next(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    block: Column | None,
+    block: Blocks | Column | None,
     position: str,
     columns: Sequence[str],
 ) -> DataFrame:
@@ -118,7 +156,7 @@ def with_next(
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(position)
     return (
-        rows.withColumn("_block", block)
+        _in_blocks(rows, block)
         .withColumns({"next": following.over(in_block), "_number": F.row_number().over(in_block)})
         .withColumn("_lane", _lane())
         .withColumn("next", F.coalesce("next", following.over(in_lane)))
@@ -130,7 +168,7 @@ def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
     *,
-    block: Column | None,
+    block: Blocks | Column | None,
     position: ColumnOrName,
     value: ColumnOrName,
 ) -> DataFrame:
@@ -142,9 +180,9 @@ def collapse_runs(
     - ``value`` and ``length``: the shared value and the number of rows;
     - ``start`` and ``next_start``: the positions at which this run and the next one begin.
     """
-    single_rows = rows.select(
+    single_rows = _in_blocks(rows, F.lit(0) if block is None else block).select(
         *keys,
-        (F.lit(0) if block is None else block).alias("_block"),
+        "_block",
         as_column(position).alias("start"),
         as_column(value).alias("value"),
         F.lit(1).alias("length"),
@@ -175,14 +213,24 @@ def collapse_runs(
     return runs.select(*keys, run.cast("long").alias("run"), "value", "length", "start", next_start)
 
 
-def _items_up_to(value: Column, sorted_items: Column, size: int) -> Column:
-    """How many items of a sorted array are at most ``value``, by binary search."""
+def _in_blocks(rows: DataFrame, block: Blocks | Column) -> DataFrame:
+    return block.attach(rows) if isinstance(block, Blocks) else rows.withColumn("_block", block)
+
+
+def _node(key: Column, level: Column, cut_number: Column) -> Column:
+    """The node of a key's tree that is responsible for a cut's number at one level."""
+    number = F.call_function("shiftright", cut_number, (level + 1) * _BITS_PER_LEVEL)
+    return F.struct(key.alias("key"), level.alias("level"), number.alias("number"))
+
+
+def _items_up_to(value: Column, sorted_items: Column) -> Column:
+    """How many of a node's sorted cuts are at most ``value``, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
         reaches = F.get(sorted_items, passed + step - 1) <= value
         return F.when(reaches, passed + step).otherwise(passed)
 
-    halving_steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+    halving_steps = [1 << bit for bit in reversed(range(_BITS_PER_LEVEL))]
     return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 

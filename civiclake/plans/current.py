@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from civiclake.functions.text import is_filled
 from civiclake.operators.ranking import greatest_per_group
-from civiclake.operators.sequences import find_blocks
+from civiclake.operators.sequences import Blocks, find_blocks
 from civiclake.session import max_rows_per_task
 
 ID_COLUMNS = {"requests": "request_id", "parcels": "parcel_id"}
@@ -52,7 +52,7 @@ def recency_order(
     return order[: max(map(order.index, columns)) + 1] if columns else order
 
 
-def history_blocks(records: DataFrame, id_column: str) -> Column | None:
+def history_blocks(records: DataFrame, id_column: str) -> Blocks | None:
     """Blocks for the ids that are in too many snapshots for one task, or None if there are none.
 
     A history has one step per file, so while the files are few, no number of copies makes it long.

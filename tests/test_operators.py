@@ -20,7 +20,11 @@ from civiclake.operators.proximity import latest_nearby
 from civiclake.operators.quantiles import exact_quantiles
 from civiclake.operators.sequences import collapse_runs, find_blocks, running_aggregate, with_next
 from civiclake.operators.similarity import edit_distance_join
-from civiclake.session import DEFAULT_MAX_ROWS_PER_TASK, overridden_settings
+from civiclake.session import (
+    DEFAULT_MAX_ROWS_PER_TASK,
+    MAX_ROWS_PER_TASK_SETTING,
+    overridden_settings,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -105,14 +109,24 @@ def test_runs(spark, sequences, block):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_even_within_one_instant(spark):
     rows = spark.range(6_000_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "0 AS time")
-    blocked = rows.withColumn("block", find_blocks(rows, ["key"], ["time", "id"])).dropna()
-    blocks = sorted(blocked.groupBy("block", "key").agg(F.min("id"), F.max("id")).collect())
+    blocked = find_blocks(rows, ["key"], ["time", "id"]).attach(rows).dropna()
+    blocks = sorted(blocked.groupBy("_block", "key").agg(F.min("id"), F.max("id")).collect())
     assert {key for _, key, _, _ in blocks} == {-1}
     assert all(earlier[3] + 3 == later[2] for earlier, later in zip(blocks, blocks[1:]))
     assert max((last - first) / 3 for *_, first, last in blocks) < 2 * DEFAULT_MAX_ROWS_PER_TASK
     assert find_blocks(rows.where("key > 0"), ["key"], ["id"]) is None
 
 
+def test_blocks_keep_their_size_with_tens_of_thousands_of_cuts(spark):
+    rows = spark.range(1_500_000).selectExpr("id", "if(id % 3 = 0, -1, id div 900) AS key")
+    with overridden_settings(spark, {MAX_ROWS_PER_TASK_SETTING: "100"}):
+        blocked = find_blocks(rows, ["key"], ["id"]).attach(rows)
+    blocks = blocked.groupBy("key", "_block").agg(F.count("*"), F.min("id"), F.max("id")).collect()
+    assert len(blocks) > 50_000 and max(block[2] for block in blocks) <= 400
+    hot = sorted(block for block in blocks if block.key == -1)
+    assert len(hot) > 128**2 and all(a[4] + 3 == b[3] for a, b in zip(hot, hot[1:]))
+
+
 def test_asof_join(spark, any_scale):
     draw = random.Random(2)
     instants = [datetime(2024, 3, 9) + timedelta(hours=5 * step) for step in range(30)]
@@ -253,6 +267,16 @@ def test_nearest_site_without_sites(spark):
     assert_rows(with_nearest_site(points, sites), [(1.0, 2.0, None, None)])
 
 
+def test_events_exactly_as_far_apart_as_allowed_are_linked_across_every_period(spark):
+    within, start = timedelta(hours=72), datetime(1969, 12, 20, microsecond=7)
+    times = [start + step * within for step in range(12)]
+    times.append(times[-1] + within + timedelta(microseconds=1))
+    events = [(time, number, 60.0, 10.0) for number, time in enumerate(times)]
+    table = frame(spark, "at timestamp_ntz, name int, latitude double, longitude double", events)
+    links = latest_nearby(table, [], id_column="name", time_column="at", metres=50, within=within)
+    assert_rows(links.select("id", "earlier_id"), [(n + 1, n) for n in range(11)])
+
+
 def test_latest_nearby_in_a_crowd(spark, any_scale):
     draw = random.Random(7)
     events = sorted(
