@@ -31,11 +31,11 @@ def transitions(requests: DataFrame) -> DataFrame:
     )
 
 
-def life_stories(requests: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Snapshots, first and current status, changes and reopenings of all or ``only`` some ids."""
+def life_stories(requests: DataFrame) -> DataFrame:
+    """Snapshots, first and current status, changes and reopenings of every request."""
     changes = F.col("status") != F.col("next.status")
     return (
-        _steps(requests, only)
+        _steps(requests)
         .groupBy("request_id")
         .agg(
             F.count("*").alias("snapshots"),
@@ -47,10 +47,9 @@ def life_stories(requests: DataFrame, only: DataFrame | None = None) -> DataFram
     )
 
 
-def _steps(requests: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    wanted = requests if only is None else requests.join(only, "request_id", "left_semi")
+def _steps(requests: DataFrame) -> DataFrame:
     return with_next(
-        status_per_snapshot(wanted),
+        status_per_snapshot(requests),
         ["request_id"],
         block=history_blocks(requests, "request_id"),
         position="source_file_name",

@@ -19,7 +19,8 @@ class KeyedTable:
 
     A batch's rows are stored beside the table and take effect at once, because reading applies
     ``resolve``, which keeps the winning row of each key. When the pending batches have grown to a
-    quarter of the table, the next upsert rewrites it with all of them merged in.
+    quarter of the table, the next upsert rewrites it with all of them merged in. When they are
+    merely many, they are merged with each other and the table is left alone.
     """
 
     warehouse: Warehouse
@@ -37,9 +38,12 @@ class KeyedTable:
         sizes = [self.warehouse.folder_of(self.storage, commit).size() for commit in commits]
         if not commits:
             self.warehouse.replace(self.storage, self.resolve(batch), label=label)
-        elif len(commits) > MAX_PENDING_BATCHES or sum(sizes[1:]) > MAX_PENDING_SHARE * sizes[0]:
+        elif sum(sizes[1:]) > MAX_PENDING_SHARE * sizes[0]:
             everything = self.warehouse.read(self.storage, commits).unionByName(batch)
             self.warehouse.replace(self.storage, self.resolve(everything), label=label)
+        elif len(commits) > MAX_PENDING_BATCHES:
+            pending = self.warehouse.read(self.storage, commits[1:]).unionByName(batch)
+            self.warehouse.replace_appended(self.storage, self.resolve(pending), label=label)
         else:
             self.warehouse.append(self.storage, self.resolve(batch), label=label)
 

@@ -4,9 +4,10 @@ Every write goes to a new folder of its own::
 
     <root>/<table>/commit=000007.full.<label>/    replaces the table
     <root>/<table>/commit=000008.part.<label>/    adds to it
+    <root>/<table>/commit=000009.tail.<label>/    replaces what was added
 
 A folder counts once Spark has put its ``_SUCCESS`` marker there, and a table is its last full
-commit plus the parts after it. So readers never see a half-written table, a failed write leaves
+commit plus what was added since. So readers never see a half-written table, a failed write leaves
 the previous one in place, and nothing is ever overwritten. Each table has one writer at a time.
 """
 
@@ -31,7 +32,7 @@ logger = logging.getLogger(__name__)
 LOG_SUFFIX = "_log"
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
-_COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(full|part)\.({_LABEL.pattern})")
+_COMMIT_FOLDER = re.compile(rf"commit=(\d+)\.(full|part|tail)\.({_LABEL.pattern})")
 
 
 class MissingTableError(LookupError):
@@ -71,6 +72,10 @@ class Warehouse:
         """Add ``rows`` to the table. A write whose ``label`` is already stored is skipped."""
         self._write(table, rows, "part", label, partition_by)
 
+    def replace_appended(self, table: str, rows: DataFrame, *, label: str = "") -> None:
+        """Put ``rows`` in the place of all that was appended since the table was last replaced."""
+        self._write(table, rows, "tail", label, ())
+
     def replace_all(self, tables: Mapping[str, DataFrame], *, label: str = "") -> None:
         """Replace several tables that do not depend on each other, side by side."""
         run_concurrently(
@@ -112,9 +117,12 @@ class Warehouse:
 
     def live_commits(self, table: str) -> list[Commit]:
         """The finished writes that make up the table now, oldest first."""
-        commits = self.commits(table)
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return commits[start:]
+        live = []
+        for commit in self.commits(table):
+            if commit.kind != "part":
+                live = [kept for kept in live if (kept.kind, commit.kind) == ("full", "tail")]
+            live.append(commit)
+        return live
 
     def folder_of(self, table: str, commit: Commit) -> Folder:
         """Where a commit's files lie."""
@@ -155,6 +163,24 @@ class Warehouse:
             if live and attempt < live[-1] and attempt not in live
         ]
 
+    def expire_superseded(self) -> int:
+        """Delete the data that this object wrote and has since replaced; return the bytes freed.
+
+        Live commits are never touched, however old, nor is anything that another run wrote. An
+        expired commit keeps its marker, so that its label is still known. Stopping midway harms
+        no table, and expiring again frees nothing more.
+        """
+        live = {table: self.live_commits(table) for table in {table for table, _ in self._schemas}}
+        freed = 0
+        for table, commit in self._schemas:
+            folder = self.folder_of(table, commit)
+            for name in folder.children() if commit not in live[table] else ():
+                if name != "_SUCCESS":
+                    freed += (folder / name).size()
+                    file_system, path = (folder / name).resolve()
+                    file_system.delete(path, True)
+        return freed
+
     def _attempts(self, table: str) -> list[Commit]:
         return _parse_commits((self.folder / table).children())
 

@@ -12,6 +12,7 @@ from civiclake.functions.places import PARCEL_PLACE, PLACE
 from civiclake.functions.requests import is_violation
 from civiclake.functions.text import is_filled, upper_trimmed
 from civiclake.functions.times import day_of
+from civiclake.operators.joins import lookup_join, with_keys
 from civiclake.operators.ranking import greatest_per_group
 from civiclake.plans.current import current_parcels
 from civiclake.plans.gold import CITY_SUMMARY, city_summary, parcel_tallies, request_tallies
@@ -80,6 +81,7 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     A late file can land anywhere in a request's history, so all of it has to be kept. It lies in
     a narrow table rather than in one state value per request, which could grow without bound.
+    A batch scans that table once and shuffles only the histories that it touches.
     """
     lives = request_lives_table(warehouse)
 
@@ -88,7 +90,7 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
         commits = warehouse.live_commits(STATUS_HISTORY_TABLE)
         history = warehouse.read(STATUS_HISTORY_TABLE, commits)
         touched = warehouse.read(STATUS_HISTORY_TABLE, commits[-1:]).select("request_id")
-        stories = life_stories(history, only=touched)
+        stories = life_stories(materialize(with_keys(history, touched)))
         lives.upsert(stories.withColumn("revision", F.lit(commits[-1].number)), label)
 
     return StreamJob(warehouse, lives.storage, requests, store)
@@ -97,15 +99,17 @@ def track_statuses(requests: DataFrame, warehouse: Warehouse) -> StreamJob:
 def issue_notices(requests: DataFrame, parcels: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append one notice per violation and place, addressed to the owner of the parcel there.
 
-    ``parcels`` is a fixed table. It is reduced to one row per place once, not for every batch.
+    ``parcels`` is a fixed table. It is reduced to one row per place once, and a batch takes from
+    those only the places that it names.
     """
     current = current_parcels(parcels, *PARCEL_PLACE, "owner_name")
     addressees = materialize(liable_parcels(current, "owner_name"))
     violations = first_arrivals(violation_reports(requests), ["request_id", *PLACE])
 
     def store(batch: DataFrame, label: str) -> None:
-        # The left side decides the session. A batch's own cannot split the join's hot addresses.
-        notices = addressees.join(batch, PLACE, "right").select(
+        batch = materialize(batch)
+        concerned = with_keys(addressees, batch.select(PLACE))
+        notices = lookup_join(batch, concerned, PLACE, ["request_id"], "left").select(
             *batch.columns,
             "parcel_id",
             "owner_name",

@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civiclake.operators.ranking import greatest_per_group
+from civiclake.sources import keyed_table
 from civiclake.sources.archive import Archive, InvalidArchiveError
 from civiclake.sources.daily_table import DailyTable
+from civiclake.sources.files import Folder
 from civiclake.sources.keyed_table import KeyedTable
 from civiclake.sources.scratch import CHECKPOINT_SETTING, materialize
 from civiclake.sources.warehouse import MissingTableError, Warehouse
@@ -143,7 +145,7 @@ def test_a_file_that_is_not_json_fails_the_read(spark, tmp_path, text):
 
 def test_an_empty_file_fails_the_read(spark, tmp_path):
     (tmp_path / "empty.json").touch()
-    with pytest.raises(InvalidArchiveError):
+    with pytest.raises(InvalidArchiveError, match="empty.json"):
         Archive(spark, str(tmp_path)).read()
 
 
@@ -152,3 +154,34 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_many_small_upserts_are_merged_with_each_other_only(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", 2)
+    table = KeyedTable(warehouse, "t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for number, size in enumerate([50_000, 1, 1, 1, 1, 1, 1]):
+        table.upsert(spark.range(size).withColumn("n", F.lit(1)), f"batch-{number}")
+
+    kinds = [commit.kind for commit in warehouse.commits(table.storage)]
+    assert kinds == ["full", "part", "part", "tail", "part", "tail", "part"]
+    assert_rows(table.read().groupBy("n").count(), [(7, 1), (1, 49_999)])
+
+
+def test_a_listing_in_slices_reads_every_file_once_whatever_its_name(spark, tmp_path, tiny_tasks):
+    names = [f"raw_data/a/{start}{n}.json" for n in range(14) for start in ("", "_", ".x/.")]
+    archive = Archive(spark, str(tmp_path))
+    archive.land(frame(spark, FILES, [(name, "{}") for name in names]))
+    for leftover in ("_SUCCESS", ".0.json.crc", "." + "a" * 32):
+        (tmp_path / "raw_data/a" / leftover).touch()
+    assert_rows(archive.read("a").select("source_file_name"), zip(names))
+    with pytest.raises(PySparkException, match="_SUCCESS would never be read"):
+        archive.land(frame(spark, FILES, [("b/_SUCCESS", "{}")]))
+
+
+def test_other_file_systems_are_listed_like_a_mounted_one(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/_b").write_text("123")
+    (tmp_path / "c").touch()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.t.link./in", tmp_path.as_uri())
+    for path in (str(tmp_path), "viewfs://t/in"):
+        assert sorted(Folder(spark, path).files()) == [("a/_b", 3), ("c", 0)]

@@ -13,6 +13,7 @@ from civiclake.jobs import streams
 from civiclake.jobs.catalog import all_jobs, specification
 from civiclake.sources.archive import Archive
 from civiclake.sources.inputs import PARCEL_SCHEMA
+from civiclake.sources.warehouse import Warehouse
 from civiclake.streaming.layers import append_silver, upsert_current
 from civiclake.streaming.runner import read_inbox
 from tests.builders import arrow_table, document, file_name, frame, parcel
@@ -32,7 +33,7 @@ STREAMS = {
 
 
 def deliver(source_dir: str, data_dir: Path, tables: list[str], part: int, parts: int) -> None:
-    """Put one share of each table's shuffled rows into its folder."""
+    """Put one share of each table's shuffled rows into its folder, as a file."""
     for table in tables:
         rows = pq.read_table(f"{source_dir}/{table}.parquet")
         shuffled = random.Random(0).sample(range(len(rows)), len(rows))
@@ -51,11 +52,12 @@ def test_shuffled_arrivals_and_crashes(spark, awkward_dir, tmp_path, name):
     def run():
         return all_jobs()[name](spark, str(data_dir), str(tmp_path / "warehouse"))
 
-    deliver(awkward_dir, data_dir, followed, 0, 2)
+    for part in range(3):
+        deliver(awkward_dir, data_dir, followed, part, 4)
     for when in ("before", "after"):
         with crash(when, written):
             run()
-    deliver(awkward_dir, data_dir, followed, 1, 2)
+    deliver(awkward_dir, data_dir, followed, 3, 4)
     assert_matches_sql(run(), specification(name), awkward_dir)
 
 
@@ -66,6 +68,18 @@ def test_a_single_file_comes_in_several_batches_and_only_once(spark, awkward_dir
     assert len(warehouse.read("silver_requests").columns) == 14
 
 
+def test_a_folder_of_one_file_comes_in_several_batches_and_may_grow(spark, awkward_dir, tmp_path):
+    data_dir, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "warehouse"))
+    deliver(awkward_dir, data_dir, ["raw_requests"], 0, 3)
+    streams.stream_silver_requests(spark, str(data_dir), warehouse.folder.path)
+    assert len(warehouse.commits("silver_requests")) == 3
+
+    for part in (1, 2):
+        deliver(awkward_dir, data_dir, ["raw_requests"], part, 3)
+    stored = streams.stream_silver_requests(spark, str(data_dir), warehouse.folder.path)
+    assert_matches_sql(stored, specification("stream_silver_requests"), awkward_dir)
+
+
 def test_silver_can_follow_the_archive_itself(spark, warehouse, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     job = append_silver(archive.follow("parcels"), warehouse, "parcels")
