@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.analytics.appraisals import is_market_sale
-from civiclake.functions.columns import names_where
+from civiclake.functions.columns import evaluated_once, names_where
 from civiclake.functions.snapshots import snapshot_time
 from civiclake.functions.text import is_filled, trimmed_or_null, upper_trimmed
 from civiclake.functions.times import moment
+from civiclake.linking.owners import parse_owners
 from civiclake.operators.sequences import collapse_runs, with_next
 from civiclake.plans.current import history_blocks, latest_rows, recency_order
 from civiclake.plans.silver import LINEAGE
@@ -42,8 +43,9 @@ def version_history(parcels: DataFrame) -> DataFrame:
 def transfers(parcels: DataFrame, max_respelling_edits: int = 3) -> DataFrame:
     """Each snapshot in which a parcel first shows a new owner, with seller, buyer and price.
 
-    Only the first-named owners are compared, and small respellings do not count, so neither a
-    typo nor an added partner looks like a sale. Snapshots without an owner are passed over.
+    Owners are compared by their first-named party, without case, punctuation, legal form or the
+    order of a person's names. Names that still differ by only a few edits are taken for a typo,
+    unless the sale price changes with them. Snapshots without an owner are passed over.
     """
     columns = ["owner_name", "property_city", "sale_price"]
     owned = parcels.where(is_filled("owner_name"))
@@ -54,14 +56,24 @@ def transfers(parcels: DataFrame, max_respelling_edits: int = 3) -> DataFrame:
         block=history_blocks(parcels, "parcel_id"),
         position="source_file_name",
         columns=["source_file_name", *columns],
-    ).select("parcel_id", F.col("owner_name").alias("seller"), "next.*")
-    first_named = [F.substring_index(owner, " & ", 1) for owner in ("seller", "owner_name")]
-    return steps.where(F.levenshtein(*first_named, max_respelling_edits) < 0).select(
+    ).where(F.col("owner_name") != F.col("next.owner_name"))
+    before = F.struct("owner_name", "owner_key", "spelling", "sale_price").alias("before")
+    changes = parse_owners(parse_owners(steps).select("parcel_id", before, "next.*"))
+
+    def is_far(name: str) -> Column:
+        return F.levenshtein(name, f"before.{name}", max_respelling_edits) < 0
+
+    is_other_owner = (F.col("owner_key") != F.col("before.owner_key")) & (
+        (is_far("owner_key") & is_far("spelling"))
+        | (F.col("sale_price") != F.col("before.sale_price"))
+    )
+    sales = changes.withColumn("is_sale", evaluated_once(is_other_owner)).where("is_sale")
+    return sales.select(
         "parcel_id",
         "source_file_name",
         snapshot_time().alias("first_seen_at"),
         F.upper(trimmed_or_null("property_city")).alias("property_city"),
-        "seller",
+        F.col("before.owner_name").alias("seller"),
         F.col("owner_name").alias("buyer"),
         "sale_price",
         F.coalesce(is_market_sale(), F.lit(False)).alias("is_market_sale"),

@@ -1,7 +1,8 @@
 -- Uses: documents
 WITH steps AS (
     SELECT feed, source_file_name,
-           list_distinct(json_extract_string(document, '$.fields[*].name')) AS names,
+           list_distinct([name ->> '$' FOR name IN json_extract(document, '$.fields[*].name')
+                          IF json_type(name) = 'VARCHAR']) AS names,
            lag(names) OVER in_order AS previous_names,
            lag(source_file_name) OVER in_order AS previous_file_name
     FROM documents

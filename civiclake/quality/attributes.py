@@ -57,11 +57,12 @@ def profile_attributes(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
 def field_changes(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each declared field that appears or vanishes from one snapshot of a feed to the next.
 
-    Documents that declare no fields are passed over.
+    Documents that declare no fields are passed over, and so are names that are not text.
     """
     documents = stack_labelled({feed: parsed(raw) for feed, raw in raw_feeds.items()}, "feed")
-    fields = F.try_variant_get("raw_data", "$.fields", "array<struct<name: string>>")
-    names = F.array_distinct(F.array_compact("fields.name")).alias("names")
+    # Of all JSON values, only strings can be read as bytes.
+    fields = F.try_variant_get("raw_data", "$.fields", "array<struct<name: binary>>")
+    names = F.array_distinct(F.array_compact("fields.name").cast("array<string>")).alias("names")
     declared = (
         documents.withColumn("fields", evaluated_once(fields))
         .where(F.array_size("fields") > 0)
