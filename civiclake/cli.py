@@ -11,31 +11,43 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from civiclake.jobs.catalog import all_jobs
+from civiclake.quality.checks import FailedChecksError
 from civiclake.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job named on the command line, and show or save its result.
+
+    A job that signals failed checks ends the process with status 1 and a line that names them.
+    """
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir, shown = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = all_jobs()[job](build_session(f"civiclake {job}"), **options)
+    try:
+        result = jobs[job](build_session(f"civiclake {job}"), **options)
+    except FailedChecksError as error:
+        raise SystemExit(f"Checks failed: {error}") from error
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(shown, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, and one option per parameter of that job."""
     parser = argparse.ArgumentParser(prog="civiclake", description="Run one of the jobs below.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder with the input tables")
@@ -43,10 +55,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            hint = hints[parameter.name]
+            hint, option = hints[parameter.name], f"--{parameter.name.replace('_', '-')}"
+            if hint is bool:
+                command.add_argument(option, action="store_true")
+                continue
             is_list = typing.get_origin(hint) is Sequence
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                option,
                 type=_reader(typing.get_args(hint)[0] if is_list else hint),
                 nargs="+" if is_list else None,
                 default=parameter.default,

@@ -36,9 +36,12 @@ def specification(name: str) -> str:
     """A DuckDB statement over the input tables that gives the same rows as the named job.
 
     The statements are written for clarity rather than scale, and the tests hold the jobs to them.
-    A line ``-- Uses: a, b`` makes the files ``a.sql`` and ``b.sql`` available as tables.
     """
-    text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_used_tables((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_used_tables(text: str) -> str:
+    """Make ``a.sql`` and ``b.sql`` available as tables to a statement with ``-- Uses: a, b``."""
     used = [table for line in _USES.findall(text) for table in line.split(", ")]
     if not used:
         return text

@@ -16,16 +16,13 @@ from civiclake.quality.audits import preview_gold
 from civiclake.sources.inputs import read_silver
 from civiclake.sources.warehouse import Warehouse
 
-# The cards served unless others are asked for. A city that the summary lacks shows zeros.
-DEFAULT_SELECTIONS = (ALL_CITIES, "HARROWMERE", "O'DARROW", "NOWHERE")
-
 
 def dashboard_kpi_cards(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    selections: Sequence[str] = DEFAULT_SELECTIONS,
+    selections: Sequence[str] = (ALL_CITIES,),
 ) -> DataFrame:
     """The four headline figures and their display texts for each selection."""
     warehouse = _with_gold(spark, data_dir, output_dir, [CITY_SUMMARY])

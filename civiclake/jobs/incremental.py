@@ -1,55 +1,62 @@
-"""Jobs that update stored tables step by step instead of rebuilding them."""
+"""Jobs that update stored tables step by step instead of rebuilding them.
+
+With ``expire``, a job deletes the versions that it wrote and replaced on its way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.times import calendar_day, moment
+from civiclake.functions.times import calendar_day
 from civiclake.plans.incremental import CurrentRecords, RunningSummary, SilverAppender, SilverByDay
 from civiclake.plans.loads import DEFAULT_LOADS, split_into_loads
-from civiclake.sources.inputs import read_parcels, read_raw, read_requests
+from civiclake.sources.inputs import read_parcels, read_requests, read_table
 from civiclake.sources.warehouse import Warehouse
 
 
 def upsert_current_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: int = DEFAULT_LOADS,
+    expire: bool = False,
 ) -> DataFrame:
     """Merge the loads in turn into the stored latest state of every request, and return it."""
     current = CurrentRecords(Warehouse(spark, output_dir), "requests")
     for load in split_into_loads(read_requests(spark, data_dir), loads):
         current.merge_load(load)
+    if expire:
+        current.warehouse.expire_superseded()
     return current.read()
 
 
 def incremental_gold_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = DEFAULT_LOADS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: int = DEFAULT_LOADS,
+    expire: bool = False,
 ) -> DataFrame:
     """Fold the loads in turn into the stored land-use table, and return it."""
     summary = RunningSummary(Warehouse(spark, output_dir), "housing_by_land_use")
     for load in split_into_loads(read_parcels(spark, data_dir), loads):
         summary.fold_in(load)
+    if expire:
+        summary.warehouse.expire_superseded()
     return summary.read()
 
 
 def incremental_silver_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    cutoffs: Sequence[date | None] = (date(2025, 1, 1), None, None),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append new files to silver parcels; return each file's run and number of stored rows.
-
-    There is one run per cutoff. It sees the files loaded before that day, or all for None.
-    """
-    documents = read_raw(spark, data_dir, "parcels")
+    """Append new files to silver parcels; return each file's run and number of stored rows."""
     appender = SilverAppender(Warehouse(spark, output_dir), "parcels")
-    for cutoff in cutoffs:
-        appender.load(_loaded_before(documents, cutoff))
+    appender.load(read_table(spark, data_dir, "raw_parcels"))
     return appender.loaded_files()
 
 
@@ -58,22 +65,15 @@ def backfill_snapshot_days(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    first_day: date = date(2025, 6, 28),
+    first_day: date = date.min,
     last_day: date = date.max,
-    initial_cutoff: date | None = date(2025, 7, 1),
 ) -> DataFrame:
     """Rebuild a range of snapshot days in stored requests; return every day's rows and files.
 
-    A warehouse that lacks the table first gets the rows loaded before ``initial_cutoff``.
+    A warehouse that lacks the table gets all days.
     """
-    requests = read_requests(spark, data_dir)
     silver = SilverByDay(Warehouse(spark, output_dir), "requests")
-    if not silver.table.exists():
-        silver.rebuild(_loaded_before(requests, initial_cutoff))
-    silver.rebuild(requests, first_day, last_day)
-    backfilled = F.col("snapshot_date").between(calendar_day(first_day), calendar_day(last_day))
+    days = (first_day, last_day) if silver.table.exists() else (date.min, date.max)
+    silver.rebuild(read_requests(spark, data_dir), *days)
+    backfilled = F.col("snapshot_date").between(*map(calendar_day, days))
     return silver.days().withColumn("backfilled", backfilled)
-
-
-def _loaded_before(rows: DataFrame, cutoff: date | None) -> DataFrame:
-    return rows.where(F.col("loaded_at") < moment(cutoff)) if cutoff else rows

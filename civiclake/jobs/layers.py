@@ -9,10 +9,21 @@ from civiclake.plans import bronze, compaction, facilities, raw, silver
 from civiclake.plans.feeds import SILVER_FIELDS
 from civiclake.plans.gold import CITY_SUMMARY
 from civiclake.plans.ingest import ingest
-from civiclake.plans.refresh import Refresh, rebuild_core_tables
+from civiclake.plans.publishing import PUBLISHED_TABLES, publish, register_in_catalog
+from civiclake.plans.refresh import CHECK_REPORT_TABLE, Refresh, rebuild_core_tables
+from civiclake.plans.standards import store_case_register
 from civiclake.quality.audits import report_row_counts
+from civiclake.quality.checks import report_failures
 from civiclake.sources.archive import Archive
-from civiclake.sources.inputs import FEEDS, read_raw, read_raw_feeds, read_responses, scan_raw_feeds
+from civiclake.sources.files import Folder
+from civiclake.sources.inputs import (
+    FEEDS,
+    read_raw,
+    read_raw_feeds,
+    read_responses,
+    read_silver,
+    scan_raw_feeds,
+)
 from civiclake.sources.warehouse import Warehouse
 
 
@@ -23,38 +34,55 @@ def daily_refresh(
     *,
     archive_dir: str | None = None,
     run_id: str | None = None,
+    database: str | None = None,
+    fail_on_checks: bool = False,
 ) -> DataFrame:
     """Run the whole day's work from responses to checks, and return the stored city summary.
 
-    Give each day's run a ``run_id``, such as its date, and a repeated start resumes it.
+    Give each day's run a ``run_id``, such as its date, and a repeated start resumes it. With a
+    ``database``, silver and gold get names in the catalog. With ``fail_on_checks``, a failed check
+    fails the job once all tables are stored.
     """
     warehouse = Warehouse(spark, output_dir)
     archive = _archive(warehouse, archive_dir)
     Refresh(warehouse, run_id).from_responses(read_responses(spark, data_dir), archive)
+    if database:
+        register_in_catalog(warehouse, PUBLISHED_TABLES, database)
+    if fail_on_checks:
+        report_failures(warehouse.read(CHECK_REPORT_TABLE), fail=True)
     return warehouse.read(CITY_SUMMARY)
 
 
 def daily_refresh_resume(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    pause_after: str = "silver",
-    run_id: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Refresh from landed documents in two sittings; return stored requests by city and status.
+    """Start or resume a refresh from landed documents; return requests by city and status.
 
-    The second sitting knows only the warehouse and the run id, and skips what the first finished.
+    The stages that an earlier sitting under the same ``run_id`` has finished are skipped.
     """
-    documents = read_raw_feeds(spark, data_dir)
-    first = Refresh(Warehouse(spark, output_dir), run_id)
-    first.from_documents(documents, stop_after=pause_after)
-
-    warehouse = Warehouse(spark, first.warehouse.folder.path)
-    Refresh(warehouse, first.run_id).from_documents(documents)
+    warehouse = Warehouse(spark, output_dir)
+    Refresh(warehouse, run_id).from_documents(read_raw_feeds(spark, data_dir))
     return warehouse.read("requests_by_city_status")
 
 
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str = "civic"
+) -> DataFrame:
+    """Publish silver and gold under catalog names; fail, keeping them, if a check fails."""
+    return publish(read_silver(spark, data_dir), Warehouse(spark, output_dir), database)
+
+
+def superseded_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders of a warehouse that no table needs any more, for a storage tool to remove."""
+    warehouse = Warehouse(spark, data_dir)
+    folders = [
+        (table, path, Folder(spark, path).size())
+        for table in warehouse.tables()
+        for path in warehouse.superseded_paths(table)
+    ]
+    return spark.createDataFrame(folders, "table_name string, path string, bytes long")
+
+
 def ingest_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -138,6 +166,13 @@ def facility_directory(
     return Warehouse(spark, output_dir).publish("facilities", directory)
 
 
+def standards_case_register(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace and return the code-violation cases, each with the complaints that preceded it."""
+    return store_case_register(read_responses(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def compact_snapshot_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from civiclake.plans.ingest import ingest
 from civiclake.plans.raw import load_files, store_raw
 from civiclake.plans.silver import store_silver
 from civiclake.quality.audits import row_counts
-from civiclake.quality.checks import NOT_NULL_COLUMNS, check_stored_tables
+from civiclake.quality.checks import NOT_NULL_COLUMNS, check_stored_tables, report_failures
 from civiclake.sources.archive import Archive
 from civiclake.sources.warehouse import Warehouse, checked_label
 
@@ -88,7 +88,7 @@ class Refresh:
         }
         warehouse.replace_all(reports, label=self.run_id)
         logger.info("Row counts: %s", dict(warehouse.read(ROW_COUNT_TABLE).collect()))
-        _log_failed_checks(warehouse.read(CHECK_REPORT_TABLE))
+        report_failures(warehouse.read(CHECK_REPORT_TABLE))
 
     def _run(self, stages: Stages, stop_after: str | None) -> list[str]:
         if stop_after is not None and stop_after not in stages:
@@ -123,14 +123,9 @@ def rebuild_core_tables(raw_feeds: Mapping[str, DataFrame], warehouse: Warehouse
     store_silver(raw_feeds, warehouse)
     store_gold(_layer(warehouse, "silver"), warehouse, CORE_GOLD_TABLES)
     report = warehouse.publish(CHECK_REPORT_TABLE, check_stored_tables(warehouse, NOT_NULL_COLUMNS))
-    _log_failed_checks(report)
+    report_failures(report)
     return report
 
 
 def _layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
     return {feed: warehouse.read(f"{layer}_{feed}") for feed in SILVER_FIELDS}
-
-
-def _log_failed_checks(report: DataFrame) -> None:
-    for check in report.where(~report["passed"]).collect():
-        logger.warning("%s.%s has %d nulls", check.table_name, check.column_name, check.failures)

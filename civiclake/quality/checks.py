@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civiclake.operators.stacking import stack_labelled
 from civiclake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The columns that must not be null after a refresh.
 NOT_NULL_COLUMNS = {
     "silver_requests": ("request_id", "request_type", "status"),
@@ -25,6 +28,23 @@ ACCEPTED_REQUEST_VALUES = {
 }
 
 
+class FailedChecksError(Exception):
+    """Checks failed after all tables were stored. ``failures`` are their rows of the report."""
+
+    def __init__(self, failures: Sequence[Row]) -> None:
+        super().__init__("; ".join(map(_describe, failures)))
+        self.failures = list(failures)
+
+
+def report_failures(report: DataFrame, fail: bool = False) -> None:
+    """Log each failed check of a not-null report, and with ``fail`` raise if there is any."""
+    failures = report.where(~F.col("passed")).collect()
+    for check in failures:
+        logger.warning(_describe(check))
+    if fail and failures:
+        raise FailedChecksError(failures)
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its number of nulls, from a single scan. Empty text passes."""
     results = [
@@ -80,3 +100,7 @@ def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) ->
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("failures"))
     )
+
+
+def _describe(check: Row) -> str:
+    return f"{check.table_name}.{check.column_name} has {check.failures} nulls"

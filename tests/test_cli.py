@@ -8,6 +8,8 @@ import pytest
 
 from civiclake.cli import build_parser, main
 from civiclake.jobs.catalog import all_jobs
+from tests import small_town
+from tests.builders import write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -21,8 +23,9 @@ def test_options_are_read_by_the_types_of_the_parameters():
     def parse(job: str, *options: str):
         return build_parser().parse_args([job, "--data-dir", "data", *options])
 
-    cutoffs = parse("incremental_silver_load", "--cutoffs", "2025-02-01", "none").cutoffs
-    assert cutoffs == [date(2025, 2, 1), None]
+    backfill = parse("backfill_snapshot_days", "--first-day", "2025-02-01", "--output-dir", "none")
+    assert (backfill.first_day, backfill.output_dir) == (date(2025, 2, 1), None)
+    assert parse("dashboard_kpi_cards", "--selections", "A", "B").selections == ["A", "B"]
     assert parse("nearby_duplicate_reports", "--metres", "20").metres == 20.0
     accepted = parse("check_accepted_values", "--accepted", '{"status": ["Open"]}').accepted
     assert accepted == {"status": ["Open"]}
@@ -34,3 +37,12 @@ def test_a_result_is_shown_or_saved(spark, awkward_dir, tmp_path, capsys):
     assert "ALDER" in capsys.readouterr().out
     main([*command, "--result-dir", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+
+
+def test_failed_checks_can_fail_the_command_and_the_tables_stay(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", api_responses=small_town.RESPONSES)
+    command = ["daily_refresh", "--data-dir", data_dir, "--output-dir", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="Checks failed: .*silver_requests.request_id"):
+        main([*command, "--database", "small_town", "--fail-on-checks"])
+    cities = small_town.EXPECTED["city_operations_summary"]
+    assert spark.newSession().table("small_town.city_operations_summary").count() == len(cities)

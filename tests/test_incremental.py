@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from civiclake.jobs import incremental
 from civiclake.plans.gold import SUMMARIES, TALLIES
 from civiclake.plans.incremental import CurrentRecords, RunningSummary, SilverAppender, SilverByDay
 from civiclake.plans.loads import Load, split_into_loads
 from civiclake.sources.inputs import read_silver
 from civiclake.sources.warehouse import Warehouse
-from tests.builders import document, file_name, frame, request
+from tests.builders import document, file_name, frame, request, write_tables
 from tests.comparison import assert_rows
 from tests.faults import crash
 
 
 def load_of(spark, night: int, *rows: dict) -> Load:
-    through = datetime(2025, 2, night)
-    loaded = [row | {"loaded_at": through} for row in rows]
-    return Load(frame(spark, "request_records", loaded), through)
+    loaded = [row | {"loaded_at": datetime(2025, 2, night)} for row in rows]
+    return Load(frame(spark, "request_records", loaded))
 
 
 def test_loads_cover_every_row_once_even_if_all_arrive_together(spark):
@@ -113,3 +114,31 @@ def test_a_backfill_is_repeatable_and_leaves_other_days_untouched(spark, warehou
     assert_rows(silver.days(), [(date(2025, 1, day), rows, 1) for day, rows in counts.items()])
     assert before <= stored_files()
     assert silver.table.read().columns == [*everything.columns, "snapshot_date"]
+
+
+def test_a_first_backfill_stores_all_days_and_a_later_one_only_its_own(spark, tmp_path):
+    on_time = [request("a", day) for day in (1, 2, 3)]
+    for name, rows, counts in [("first", on_time, [1, 1, 1]), ("second", on_time * 2, [1, 1, 2])]:
+        folder = write_tables(tmp_path / name, request_records=rows)
+        days = incremental.backfill_snapshot_days(
+            spark, folder, str(tmp_path / "warehouse"), first_day=date(2025, 1, 3)
+        )
+        assert [day.record_count for day in sorted(days.collect())] == counts
+
+
+def test_numbered_batches_may_split_equal_rows_and_count_once_each(spark, warehouse):
+    summary = RunningSummary(warehouse, "requests_by_status")
+    for batch_id in ("1", "11", "1"):
+        summary.fold_in(replace(load_of(spark, 1, request("a")), batch_id=batch_id))
+    assert_rows(summary.read(), [("Open", 2)])
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_a_crashed_fold_is_made_up_for_exactly_once(spark, warehouse, when):
+    summary = RunningSummary(warehouse, "requests_by_status")
+    with crash(when, summary.table):
+        summary.fold_in(load_of(spark, 1, request("a")))
+    summary.fold_in(load_of(spark, 1, request("b")))
+    warehouse.expire_superseded()
+    summary.fold_in(load_of(spark, 1, request("a"), request("b"), request("b")))
+    assert_rows(summary.read(), [("Open", 3)])
