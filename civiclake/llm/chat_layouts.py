@@ -17,6 +17,7 @@ from xxhash import xxh64_hexdigest
 
 from civiclake.functions.columns import ColumnOrName, evaluated_once, look_up, unused_name
 from civiclake.llm.texts import map_texts
+from civiclake.session import accept_repeated_members
 
 TURNS_PER_PART = 1024
 
@@ -127,6 +128,7 @@ def with_canonical_turns(
     lengths. A record that is null, not JSON or of no known layout stays, with null layout and
     turns, so that it can be counted or mended. Repeated rows are converted alike.
     """
+    accept_repeated_members(records.sparkSession)
     schema, parsed = unused_name("schema", records), unused_name("parsed", records)
     layout = F.col(schema)["layout"]
     conversions = [

@@ -125,9 +125,10 @@ class PageOutline:
         element.is_unseen = parent.is_unseen or tag in _UNSEEN
         if tag in _FURNITURE:
             element.furniture = tag
-        if attributes:
+        # Class names in program code, such as "comment", only colour it.
+        if attributes and not (self._open_tags["pre"] or self._open_tags["code"]):
             _read_attributes(element, attributes)
-        if element.furniture == "header" and self._open_tags["article"]:
+        if element.furniture == "header" and (self._open_tags["article"] or tag not in _GROUPS):
             element.furniture = None
         if tag in _CONTAINERS:
             step = f"{tag}.{_SERIAL_NUMBER.sub('', element.name)}".rstrip(".")

@@ -21,6 +21,7 @@ from civiclake.llm.ngrams import FEATURES, ngram_indicators
 from civiclake.llm.texts import chunks, map_texts, utf8
 from civiclake.operators.joins import broadcast_if_small
 from civiclake.session import run_together
+from civiclake.sources.scratch import materialize
 
 MIN_SCORE = 0.7
 
@@ -87,9 +88,8 @@ def train_quality_model(
         .where(F.col("label").isin(0, 1))
     )
     texts = documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    examples = texts.join(broadcast_if_small(verdicts), "id").select(
-        "text", F.col("label").cast("int")
-    )
+    labelled = texts.join(broadcast_if_small(verdicts), "id")
+    examples = materialize(labelled.select("text", F.col("label").cast("int")))
     (counts, texts_per_label), (rows, row_labels) = run_together(
         spark,
         lambda: _class_counts(examples),

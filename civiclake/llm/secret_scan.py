@@ -36,7 +36,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _DIGIT = r"[A-Za-z0-9+/_-]"
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
-_ENCODED_LINES = re.compile(rf"{_DIGIT}{{40,}}(?:{_LINE_BREAK}{_DIGIT}+)*")
+_ENCODED_LINES = re.compile(rf"(?!(?<=\\)n){_DIGIT}{{40,}}(?:{_LINE_BREAK}{_DIGIT}+)*")
 _ENCODED_LINE = re.compile(rf"(?:{_LINE_BREAK})?({_DIGIT}+)")
 _HEX_BYTES = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})*)")
 # How a DER sequence begins in hex and in base64, and how an OpenSSH key does.
@@ -45,6 +45,8 @@ _PADDING = re.compile("={0,2}")
 _TOKEN = re.compile(r"(?a)(?<![\w-])(e[wy][\w-]{14,})\.([\w-]{3,})\.([\w-]{40,})")
 _ANY_CANDIDATE = rf"(?i:{_NAMES})|AKIA|{_DIGIT}{{32}}"
 _MAX_ENCODINGS = 3
+# Several times the hex of the largest keys in use, those of 16,384-bit RSA.
+_MAX_KEY_DIGITS = 1 << 16
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, confirmed: boolean>>"
 
@@ -112,7 +114,9 @@ def _confirmed_lines(text: str, lines: list[tuple[int, int]], encodings: int) ->
     offsets = [0, *accumulate(end - start for start, end in lines)]
     used = 0
     for (start, _), offset in zip(lines, offsets):
-        if offset >= used and _KEY_START.match(digits, offset) and (key := _key(digits[offset:])):
+        if offset < used or not _KEY_START.match(digits, offset):
+            continue
+        if key := _key(digits[offset : offset + _MAX_KEY_DIGITS]):
             used = offset + key[1]
             last = bisect_left(offsets, used) - 1
             yield key[0], start, _PADDING.match(text, lines[last][0] + used - offsets[last]).end()

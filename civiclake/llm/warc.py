@@ -29,7 +29,9 @@ from civiclake.sources.scratch import materialize
 RESPONSE, REVISIT = "response", "revisit"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _LINE_END = "\r\n"
 _GZIP_LEVEL = 3
 _BATCH_BYTES = 8 << 20

@@ -36,6 +36,8 @@ LAYOUTS = {
     "<section><p>Then sun!</section></div>",
     "article header": "<article><header><h1>Big news</h1></header><div><p>It rained &amp; poured"
     " here.<br>Then sun!</div></article>",
+    "styled": '<div><h2 class="section-header">Big news</h2><p>It rained &amp; poured here.'
+    '<pre>Then <span class="comment">sun!</span></pre></div>',
     "bare": f"<title>Tab</title><style>p{{}}</style>{STORY}",
     "quoted brackets": f"""<div data-x="a>b" class='post'>{STORY}</div><svg/><![x]>""",
     "cut off": STORY + "<a b='" * 100_000,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import random
 import re
 import textwrap
@@ -104,7 +105,9 @@ def test_keys_and_tokens_are_confirmed_with_exact_spans(spark):
 
 def test_armour_and_adjacent_keys_are_told_apart(spark):
     texts = [ARMOURED * 2, f"{'x' * 50}\n{b64(WRAPPED)}\n{b64(WRAPPED)}\nend"]
-    for text, key, found in zip(texts, [lines(RSA), b64(WRAPPED)], scanned(spark, texts)):
+    texts.append(json.dumps({"private_key": ARMOURED * 2}))
+    keys = [lines(RSA), b64(WRAPPED), lines(RSA, "\\n")]
+    for text, key, found in zip(texts, keys, scanned(spark, texts)):
         assert [text[each.start : each.end] for each in found if each.confirmed] == [key, key]
 
 
