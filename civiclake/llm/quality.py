@@ -13,13 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import ColumnOrName
 from civiclake.llm.ngrams import FEATURES, ngram_indicators
 from civiclake.llm.texts import chunks, map_texts, utf8
-from civiclake.operators.joins import broadcast_if_small
+from civiclake.operators.joins import JoinSide, with_keys
 from civiclake.session import run_together
 from civiclake.sources.scratch import materialize
 
@@ -54,6 +54,18 @@ class QualityModel:
         """The rows that score at least ``min_score``, unchanged. Equal texts fare alike."""
         return documents.where(self.score(text_column) >= min_score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = pa.table({name: [value] for name, value in vars(self).items()})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read a saved model, to score other corpora with it."""
+        stored = spark.read.parquet(path).first().asDict()
+        vectors = {name: np.array(stored[name], np.float32) for name in ("ratios", "weights")}
+        return cls(**stored | vectors)
+
     def margins(self, rows: Sequence[np.ndarray]) -> np.ndarray:
         """The signed distance of each row of features from the decision boundary."""
         return np.array([self.weights[row] @ _scaled(row, self.ratios) for row in rows]) + self.bias
@@ -72,8 +84,8 @@ def train_quality_model(
     """Learn from the texts that ``labels`` marks, by id, as good (1) or bad (0).
 
     Ratios come from all of them. The hinge-loss model is fitted on a repeatable random sample of at
-    most ``max_fit_rows`` distinct labelled texts and ``max_fit_bytes`` bytes, which is all that the
-    driver holds. Scores are calibrated on margins of sample texts that a model has not seen.
+    most ``max_fit_rows`` distinct labelled texts and ``max_fit_bytes`` bytes, and no other text is
+    collected. Scores are calibrated on margins of sample texts that a model has not seen.
 
     Null ids, other labels and ids with contradicting labels teach nothing. Repeated labels count
     once, and repeated documents each time. Without any bad example, as for empty tables, every
@@ -81,14 +93,16 @@ def train_quality_model(
     """
     spark = documents.sparkSession
     label = F.col(label_column).try_cast("double")
-    verdicts = (
+    verdicts = JoinSide.of(
         labels.where(label.isin(0, 1))
         .groupBy(F.col(id_column).alias("id"))
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
     )
     texts = documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    labelled = texts.join(broadcast_if_small(verdicts), "id")
+    if not verdicts.is_small:
+        texts = with_keys(texts, verdicts.rows.select("id"))
+    labelled = texts.join(verdicts.hinted(), "id")
     examples = materialize(labelled.select("text", F.col("label").cast("int")))
     (counts, texts_per_label), (rows, row_labels) = run_together(
         spark,

@@ -46,7 +46,7 @@ def with_row_key(rows: DataFrame, name: str, id_column: str, content: Sequence[s
 def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], amount: str) -> DataFrame:
     """Range-sort narrow ``rows``; add ``rows_before`` and ``amount_before`` over the whole order.
 
-    Every range sums its own rows and is stored. Only one total per range reaches the driver.
+    Every range sums its own rows and is stored. Only one total per range is collected.
     ``amount`` is a column of whole numbers without nulls.
     """
     part = unused_name("range", rows)

@@ -148,7 +148,7 @@ def _find_ranges(keys: DataFrame, shards: int, tolerance: float, task_bytes: int
 
 
 def _histogram(keys: DataFrame, probes: list[Key]) -> list[_Cell]:
-    """The cells that hold rows, in order. At most one row per probe reaches the driver."""
+    """The cells that hold rows, in order. At most one row per probe is collected."""
     cell = _by_range(probes, np.arange(len(probes)), F.col("key"), F.col("tie"))
     extremes = [extreme(name) for name in ("key", "tie") for extreme in (F.min, F.max)]
     counted = keys.withColumn("cell", cell).groupBy("cell")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import jobs
 from civiclake.llm.ngrams import ngram_indicators
-from civiclake.llm.quality import train_quality_model
+from civiclake.llm.quality import QualityModel, train_quality_model
 from tests.builders import frame
 from tests.llm import corpus
 
@@ -52,6 +52,14 @@ def test_odd_rows_get_scores_and_a_long_clean_text_stays(spark, model):
     assert sorted(row[0] for row in kept if row[0] in (-4, -5)) == [-5, -5, -5, -4]
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    unseen = frame(spark, "doc_id bigint, text string, label int", labelled(8, seed=3))
+    scores = unseen.select(model.score("text"), loaded.score("text")).collect()
+    assert all(before == after for before, after in scores)
+
+
 def test_the_end_of_a_text_counts(spark, model):
     rng = random.Random(3)
     start = corpus.prose(rng, 30)
@@ -80,11 +88,12 @@ def test_the_job_is_accurate_on_held_out_labels(spark, sample_dir):
     assert shares_kept[1] >= 0.97 and shares_kept[0] <= 0.1
 
 
-def test_held_out_labels_teach_nothing(spark, data_root):
+def test_neither_held_out_labels_nor_the_plan_change_the_model(spark, data_root, request):
     folder = str(data_root / "sf0.001")
     table, labels = (jobs.read_corpus_table(spark, folder, t) for t in ("documents", "labels"))
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     flipped = labels.withColumn("quality", F.abs(is_held_out.cast("int") - F.col("quality")))
     one = jobs.production_quality_model(table, labels)
+    request.getfixturevalue("tiny_tasks")
     other = jobs.production_quality_model(table.repartition(3), flipped)
     assert (one.weights == other.weights).all() and one.slope == other.slope
