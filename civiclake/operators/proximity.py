@@ -47,7 +47,8 @@ def latest_nearby(
     )
     in_space = events.withColumns(cartesian_metres("latitude", "longitude"))
     points = materialize(in_space.select(*keys, event.alias("event"), *_AXES))
-    visits = materialize(_visits(points, keys, metres, within))
+    pairs = meet_cubes(points, keys, metres, within)
+    visits = materialize(pairs.where("is_visited").drop("is_visited"))
 
     # Successors are found by walking each cube's visits backwards in time.
     block = find_blocks(visits, [*keys, "cube"], ["event.time", "event.id"])
@@ -74,11 +75,14 @@ def latest_nearby(
     return greatest_per_group(close, ["id"], ["earlier_time", "earlier_id"])
 
 
-def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timedelta) -> DataFrame:
-    """Pair each event with the cubes in its reach that are occupied around its time.
+def meet_cubes(
+    points: DataFrame, keys: Sequence[str], metres: float, within: timedelta
+) -> DataFrame:
+    """Pair each ``event`` at ``x``, ``y``, ``z`` with the cubes occupied around its place and time.
 
-    Its own cube is marked ``is_home``. Cubes are looked up through coarser tiles and periods as
-    long as ``within``, so that an event meets neither empty cubes nor those of other times.
+    Those in its reach are marked ``is_visited`` and its own ``is_home``. Cubes are looked up
+    through coarser tiles and periods as long as ``within``, so that an event meets neither empty
+    cubes nor those of other times.
     """
     side, reach = metres / math.sqrt(3) / _SLACK, metres * _SLACK
 
@@ -106,8 +110,12 @@ def _visits(points: DataFrame, keys: Sequence[str], metres: float, within: timed
         gap = F.greatest(cube * side - coordinate, coordinate - (cube + 1) * side, F.lit(0.0))
         squared_gap += gap * gap
 
-    return (
-        travellers.join(occupied, [*keys, "period", *[f"tile_{axis}" for axis in _AXES]])
-        .where(time.between(F.col("open_from"), F.col("open_until")) & (squared_gap <= reach**2))
-        .select(*keys, "cube", "event", (F.col("cube") == home).alias("is_home"))
+    is_open = time.between(F.col("open_from"), F.col("open_until"))
+    pairs = travellers.join(occupied, [*keys, "period", *[f"tile_{axis}" for axis in _AXES]])
+    return pairs.select(
+        *keys,
+        "cube",
+        "event",
+        (F.col("cube") == home).alias("is_home"),
+        (is_open & (squared_gap <= reach**2)).alias("is_visited"),
     )

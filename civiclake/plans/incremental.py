@@ -97,6 +97,8 @@ class RunningSummary:
         applied = [entry for built_on, entry in entries.items() if built_on < version]
         if version and not applied:
             raise ValueError(f"{self.table} cannot be continued without {self.ledger}")
+        if any(entry.label.split("_", 2)[2] == load.label for entry in applied):
+            return
         rows = load.rows_new_to(self.warehouse, self.ledger, applied)
         if rows is None:
             return

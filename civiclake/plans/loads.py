@@ -60,7 +60,7 @@ class Load:
         and are not compared.
         """
         commits = warehouse.live_commits(ledger) if commits is None else commits
-        if any(commit.label.endswith(self.label) for commit in commits):
+        if any(commit.label == self.label for commit in commits):
             return None
         others = [c for c in commits if self.series not in c.label or c.kind != "part"]
         if self.batch_id or not others:

@@ -84,7 +84,7 @@ class Archive:
         return raw.toDF("source_file_name", "raw_data", "loaded_at")
 
     def _scan(self, prefix: str) -> DataFrame:
-        """``name`` and ``content`` of the files. The driver holds one slice of names at a time."""
+        """``name`` and ``content`` of the files. Their names are listed and stored in slices."""
         listing, listed, tasks = scratch_path(self.spark, "listing"), self._dealt_files(prefix), 0
         while some := list(islice(listed, max_rows_per_task(self.spark))):
             names = self.spark.createDataFrame(pa.Table.from_pylist(some), _LISTING_SCHEMA)

@@ -128,7 +128,7 @@ def test_a_first_backfill_stores_all_days_and_a_later_one_only_its_own(spark, tm
 
 def test_numbered_batches_may_split_equal_rows_and_count_once_each(spark, warehouse):
     summary = RunningSummary(warehouse, "requests_by_status")
-    for batch_id in ("1", "11", "1"):
+    for batch_id in ("valid_1", "1", "1"):
         summary.fold_in(replace(load_of(spark, 1, request("a")), batch_id=batch_id))
     assert_rows(summary.read(), [("Open", 2)])
 

@@ -16,7 +16,7 @@ from civiclake.operators.asof import asof_join, timeline_blocks
 from civiclake.operators.components import connected_components
 from civiclake.operators.groups import with_group_values
 from civiclake.operators.nearest import with_nearest_site
-from civiclake.operators.proximity import latest_nearby
+from civiclake.operators.proximity import latest_nearby, meet_cubes
 from civiclake.operators.quantiles import exact_quantiles
 from civiclake.operators.sequences import collapse_runs, find_blocks, running_aggregate, with_next
 from civiclake.operators.similarity import edit_distance_join
@@ -277,6 +277,19 @@ def test_events_exactly_as_far_apart_as_allowed_are_linked_across_every_period(s
     assert_rows(links.select("id", "earlier_id"), [(n + 1, n) for n in range(11)])
 
 
+def test_pairs_per_event_do_not_grow_with_the_length_of_the_history(spark):
+    def pairs_per_event(events: int) -> float:
+        points = spark.range(events).selectExpr(
+            "named_struct('time', timestamp_ntz'2024-01-01' + id * interval 1 hour) AS event",
+            "1000 * rand(1) AS x",
+            "1000 * rand(2) AS y",
+            "0D AS z",
+        )
+        return meet_cubes(points, [], 50, timedelta(hours=72)).count() / events
+
+    assert pairs_per_event(20_000) < 1.2 * pairs_per_event(1_000)
+
+
 def test_latest_nearby_in_a_crowd(spark, any_scale):
     draw = random.Random(7)
     events = sorted(
