@@ -35,11 +35,14 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th"
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 # Words of a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = re.compile(
-    r"(?<![a-z0-9])(ad|advert[a-z]*|alert|banner|breadcrumb|comment|complementary|consent"
-    r"|contentinfo|cookie|dialog|foot|footer|header|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|reply|share|side|sidebar|social"
-    r"|sponsor[a-z]*|subscribe|topbar|widget)s?\d*(?![a-z0-9])"
+    r"(?<![a-z0-9])(ad|adbox|adslot|advert[a-z]*|alert|aside|banner|breadcrumb|comment|commentlist"
+    r"|complementary|consent|contentinfo|cookie[a-z]*|copyright|dialog|discussion|foot|footer|gdpr"
+    r"|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
+    r"|recommended|related|replies|reply|share|side|sidebar|signup|social|sponsor[a-z]*|subscribe"
+    r"|teaser|topbar|widget)s?\d*(?![a-z0-9])"
 )
+# Class names that tell of an element's state or subject, such as "has-comments", not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -63,6 +66,7 @@ class _Element:
     is_article: bool = False
     has_landmark: bool = False
     is_kept: bool = True
+    headline: int = 0
     own_prose: int = 0
     prose: int = 0
     linked: int = 0
@@ -133,8 +137,6 @@ class PageOutline:
         if tag in _CONTAINERS:
             step = f"{tag}.{_SERIAL_NUMBER.sub('', element.name)}".rstrip(".")
             element.path = (*parent.path, step)[-_PATH_STEPS:]
-        if tag == "h1" and parent.path:
-            parent.is_article = True
         element.has_landmark = tag in ("h1", "main", "article") and not element.furniture
 
         self._elements.append(element)
@@ -187,36 +189,47 @@ class PageOutline:
     def _scored_containers(self) -> dict[_Element, float]:
         """Drop furniture and menus, then score each container by the prose that is left in it.
 
-        An article counts all of its prose. Other containers count their own and that of a run of
-        like parts in full, but only a share of the rest, so that a mere wrapper loses.
+        An article counts all of its prose, and gets a bonus. Other containers count their own and
+        that of a run of like parts in full, but only a share of the rest, so that a wrapper loses.
         """
         root, *others = self._elements
         for element in others:
             element.is_kept = element.parent.is_kept and not _is_clutter(element, root.prose)
 
-        scores, kept_prose = {}, Counter()
+        scores, kept_prose, in_articles = {}, Counter(), Counter()
         for element in reversed([element for element in self._elements if element.is_kept]):
-            kept_prose[element] += element.own_prose
-            score = element.own_prose
-            for (tag, name), parts in element.parts.items():
-                is_run = len(parts) > 1 and (name or tag == "section")
-                score += sum(parts) * (1 if is_run or tag not in _CONTAINERS else _SHARE_PASSED_UP)
-            if element.is_article:
-                score = kept_prose[element]
-            if score and element.tag in _CONTAINERS:
-                scores[element] = score * (_ARTICLE_BONUS if element.is_article else 1)
-            if score and element.parent:
-                kept_prose[element.parent] += kept_prose[element]
-                element.parent.parts[element.tag, element.name].append(score)
+            prose = kept_prose[element] + element.own_prose
+            if not prose:
+                continue
+            # A headline makes an article of its container, unless it only names the whole site.
+            is_headed = 0 < element.headline < prose and 2 * in_articles[element] < prose
+            is_article = element.is_article or (is_headed and element is not root)
+            score = prose if is_article else element.own_prose + _score_of_parts(element)
+            if element.tag in _CONTAINERS:
+                scores[element] = score * (_ARTICLE_BONUS if is_article else 1)
+            if parent := element.parent:
+                kept_prose[parent] += prose
+                in_articles[parent] += prose if is_article else in_articles[element]
+                parent.headline += prose * (element.tag == "h1")
+                parent.parts[element.tag, element.name].append(score)
         return dict(reversed(scores.items()))
 
 
+def _score_of_parts(element: _Element) -> float:
+    score = 0.0
+    for (tag, name), scores in element.parts.items():
+        is_run = len(scores) > 1 and (name or tag == "section")
+        score += sum(scores) * (1 if is_run or tag not in _CONTAINERS else _SHARE_PASSED_UP)
+    return score
+
+
 def _read_attributes(element: _Element, text: str) -> None:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     if names:
         element.name = names[0][:40]
-        if marked := _FURNITURE_WORDS.search(_WORD_START.sub("-", " ".join(names)).lower()):
+        words = _STATE_NAME.sub("", _WORD_START.sub("-", " ".join(names)).lower())
+        if marked := _FURNITURE_WORDS.search(words):
             element.furniture = marked[1]
             element.is_unseen |= element.tag not in _BLOCKS
     element.is_article |= attributes.get("itemprop") == "articleBody"

@@ -31,13 +31,16 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
     "clutter inside": f'<article><div class="ad">Buy</div>{STORY}<form>Join <input></form>'
     f"<script>x = '</p>'</script><div>{LINKS}</div><p hidden>No</p><!-- <p>no --></article>",
-    "misnamed wrapper": f'<form><div class="has-sidebar"><div>{STORY}</div></div></form>',
+    "misnamed wrapper": f'<form><div class="sidebar-layout"><div>{STORY}</div></div></form>',
     "sections": "<div><section><h2>Big news</h2><p>It rained &amp; poured here.</p></section>"
     "<section><p>Then sun!</section></div>",
     "article header": "<article><header><h1>Big news</h1></header><div><p>It rained &amp; poured"
     " here.<br>Then sun!</div></article>",
     "styled": '<div><h2 class="section-header">Big news</h2><p>It rained &amp; poured here.'
     '<pre>Then <span class="comment">sun!</span></pre></div>',
+    "site name in a wrapper": f"<div><h1>Site</h1><div>{STORY}</div><div>Imprint</div></div>",
+    "site name alone": '<div><h1>The Daily Made-Up</h1></div><div class="text has-comments">'
+    + STORY.replace("h1>", "h2>"),
     "bare": f"<title>Tab</title><style>p{{}}</style>{STORY}",
     "quoted brackets": f"""<div data-x="a>b" class='post'>{STORY}</div><svg/><![x]>""",
     "cut off": STORY + "<a b='" * 100_000,
