@@ -12,8 +12,9 @@ any other rows. The table of sources stays distributed too.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,37 +34,47 @@ class Mix:
 
     _documents: DataFrame
     _key: str
+    _source: Column
+    _turns: Callable[[Column], Column]
     _sizes: DataFrame
     _sources: DataFrame
     _picks: DataFrame
 
     def documents(self) -> DataFrame:
-        """The input rows, unchanged, each as often as the stream takes it."""
-        return self._with_picks(self._picks.select("key"))
+        """The input rows, unchanged, each as often as the stream takes it.
+
+        The stream takes a prefix of every queue, so one cut per source decides, and the rows are
+        not shuffled while the sources are few.
+        """
+        source, last = (unused_name(name, self._documents) for name in ("source", "last"))
+        rows = self._documents.withColumn(source, self._source)
+        rows = lookup_join(rows, self._last_turns().toDF(source, last), [source], [self._key])
+        taken = rows.withColumn(last, F.explode(self._taken_turns(self._key, last)))
+        return taken.drop(source, last, self._key)
 
     def stream(self) -> DataFrame:
         """Like :meth:`documents`, with ``epoch`` and a gapless ``position``, both from 0."""
-        position = F.col("rows_before").alias("position")
-        return self._with_picks(self._picks.select("key", "epoch", position))
+        picks = self._picks.select("turn.key", "turn.epoch", "rows_before")
+        picks = broadcast_if_small(picks.toDF(self._key, "epoch", "position"))
+        return self._documents.drop("epoch", "position").join(picks, self._key).drop(self._key)
 
     def usage(self) -> DataFrame:
         """Per input row: ``id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``."""
-        taken = self._picks.groupBy("key").agg(F.sum("size").alias("taken"))
-        targets = self._sources.select("source", "source_size", "target")
-        rows = lookup_join(self._sizes, targets, ["source"], ["key"]).join(taken, "key", "left")
-        return rows.select(
+        sources = self._sources.join(self._last_turns(), "source", "left")
+        return lookup_join(self._sizes, sources, ["source"], ["key"]).select(
             "key.id",
             F.col("source.name").alias("source"),
             "size",
             "source_size",
             "target",
-            F.coalesce("taken", F.lit(0)).alias("taken"),
+            (F.col("size") * F.size(self._taken_turns("key", "last"))).alias("taken"),
         )
 
-    def _with_picks(self, picks: DataFrame) -> DataFrame:
-        picks = picks.withColumnRenamed("key", self._key)
-        documents = self._documents.drop(*picks.columns[1:])
-        return documents.join(broadcast_if_small(picks), self._key).drop(self._key)
+    def _last_turns(self) -> DataFrame:
+        return self._picks.groupBy("source").agg(F.max("turn").alias("last"))
+
+    def _taken_turns(self, key: str, last: str) -> Column:
+        return F.filter(self._turns(F.col(key)), lambda turn: turn <= F.col(last))
 
 
 def mix_sources(
@@ -96,11 +107,12 @@ def mix_sources(
     key = unused_name("key", documents)
     keyed = with_row_key(documents, key, id_column, [source_column, text_column])
     name = F.col(source_column).cast("string")
+    source = F.struct(name.isNull().alias("is_null"), name.alias("name"))
     tokens = word_count(text_column) if size is None else as_column(size).cast("long")
     sizes = materialize(
         keyed.select(
             F.col(key).alias("key"),
-            F.struct(name.isNull().alias("is_null"), name.alias("name")).alias("source"),
+            source.alias("source"),
             F.greatest(tokens, F.lit(0)).alias("size"),
         )
     )
@@ -115,10 +127,12 @@ def mix_sources(
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
 
-    timed = materialize(_finish_times(sizes, sources, max_epochs, seed))
+    turns = partial(_turns, max_epochs=max_epochs, seed=seed)
+    queued = sizes.select("source", "size", F.explode(turns(F.col("key"))).alias("turn"))
+    timed = materialize(_finish_times(queued, sources))
     merged = with_running_total(timed, ["finish", "place"], "size")
     picks = merged.where(F.col("amount_before") + F.col("size") <= budget)
-    return Mix(keyed, key, sizes, sources, picks)
+    return Mix(keyed, key, source, turns, sizes, sources, picks)
 
 
 def _weight(weights: Weights, name: Column, rank: Column) -> Column:
@@ -144,15 +158,23 @@ def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         rate, exhausted = max(rate, (budget - (supplied or 0)) / open_weight), count
 
 
-def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    epochs = sizes.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-    shuffled = epochs.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key.id", "key.content"))
-    queues = with_running_total(shuffled, ["source", "epoch", "draw", "key"], "size")
+def _turns(key: Column, max_epochs: int, seed: int) -> Column:
+    """For each epoch, a struct by which a row is ordered in the queue of its source."""
+
+    def turn(epoch: Column) -> Column:
+        draw = F.xxhash64(F.lit(seed), epoch, key["id"], key["content"])
+        return F.struct(epoch.alias("epoch"), draw.alias("draw"), key.alias("key"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), turn)
+
+
+def _finish_times(queued: DataFrame, sources: DataFrame) -> DataFrame:
+    queues = with_running_total(queued, ["source", "turn"], "size")
     served = F.col("amount_before") + F.col("size") - F.col("queue_start")
     active = sources.where(F.col("target") > 0).select("source", "queue_start", "target")
     return lookup_join(queues, active, ["source"], ["rows_before"]).select(
-        "key",
-        "epoch",
+        "source",
+        "turn",
         "size",
         (served / F.col("target")).alias("finish"),
         F.col("rows_before").alias("place"),

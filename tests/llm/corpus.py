@@ -19,7 +19,7 @@ BENCHMARK = "item_id bigint, text string"
 # Names of the operators' own working columns, and some that are awkward to quote.
 CLASHING_NAMES = """
     id key Size count label fingerprint component component_id digest part target taken overlap
-    score host paths _key _KEY_ _salt _range _place _first_slot _overlap _host _paths a.b
+    score host paths _key _KEY_ _salt _range _place _first_slot _overlap _host _paths _last a.b
 """.split()
 
 

@@ -56,6 +56,13 @@ def test_the_stream_follows_finish_times_and_reruns_agree(spark):
     assert_rows(mix_sources(table.repartition(7), weights, 0.6, 2).stream(), stream)
 
 
+def test_documents_are_those_of_the_stream_and_are_not_shuffled(spark, tiny_tasks):
+    table = corpus.documents(spark, sized({"a": 900, None: 300, "b": 100}))
+    mix = mix_sources(table, [2, 1], budget_share=1.2, max_epochs=3)
+    assert "hashpartitioning" not in corpus.physical_plan(mix.documents())
+    assert_rows(mix.documents(), mix.stream().drop("epoch", "position"))
+
+
 def test_odd_rows_are_documents_like_any_others(spark):
     rows = corpus.odd_documents()
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
