@@ -31,15 +31,18 @@ def identity_groups(raw_requests: DataFrame) -> DataFrame:
         .distinct()
     )
     anchors = materialize(
-        pairs.dropna(subset=OBJECT_ID).groupBy(OBJECT_ID).agg(F.min(GLOBAL_ID).alias("anchor"))
+        pairs.dropna(subset=OBJECT_ID)
+        .groupBy(OBJECT_ID)
+        .agg(F.min(GLOBAL_ID).alias("anchor"), (F.count(GLOBAL_ID) > 1).alias("is_shared"))
     )
-    edges = pairs.join(anchors, OBJECT_ID).select(GLOBAL_ID, "anchor").toDF("one", "other")
+    shared = lookup_join(pairs, anchors.where("is_shared"), [OBJECT_ID], [GLOBAL_ID])
+    edges = shared.select(GLOBAL_ID, "anchor").toDF("one", "other")
 
     global_ids = pairs.select(GLOBAL_ID).dropna().distinct()
     identifiers = stack_labelled(
         {
             GLOBAL_ID: global_ids.select(GLOBAL_ID, GLOBAL_ID).toDF("id_value", "anchor"),
-            OBJECT_ID: anchors.toDF("id_value", "anchor"),
+            OBJECT_ID: anchors.select(OBJECT_ID, "anchor").toDF("id_value", "anchor"),
         },
         "id_kind",
     )

@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 _SALTS_PER_PARTITION = 4
 # A Bloom filter is broadcast as rows of a word's number and its 64 bits.
 _FILTER_WORDS = MAX_BROADCAST_BYTES // 16
+# With more keys than this, the filter clears under half of the other rows and is not worth a scan.
+_MAX_KEYS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -85,14 +87,31 @@ def spread_join(
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
+def join_spreading_hot_keys(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The inner join of ``rows`` to a bounded number of ``values`` per key.
+
+    Salting copies every value of a key, so only the keys that are counted to have too many rows
+    for one task go through :func:`spread_join`.
+    """
+    size = unused_name("size", rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(size))
+    hot = JoinSide.of(sizes.where(F.col(size) > max_rows_per_task(rows.sparkSession)).drop(size))
+    if not hot.count:
+        return rows.join(values, list(keys))
+    spread = spread_join(_filtered(rows, hot.hinted(), "left_semi"), values, keys, spread_by)
+    return _filtered(rows, hot.hinted(), "left_anti").join(values, list(keys)).unionByName(spread)
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all its columns. The others are not shuffled.
+    """The rows that match a row of ``wanted`` in all its columns. Few others are shuffled.
 
-    Keys too many to broadcast are first applied as a Bloom filter of fixed size.
+    Keys too many to broadcast are first applied as a Bloom filter of fixed size, if they fit one.
     """
     side = JoinSide.of(wanted.distinct())
-    candidates = rows if side.is_small else _sifted(rows, side.rows)[0]
-    return candidates.join(side.hinted(), wanted.columns, "left_semi").select(rows.columns)
+    candidates = _sifted(rows, side.rows)[0] if _suits_bloom_filter(side) else rows
+    return _filtered(candidates, side.hinted(), "left_semi")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -100,14 +119,23 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     Keys too many to broadcast are applied as a Bloom filter of fixed size, and the rows that it
     wrongly holds back are found by their keys alone. Only if even those are too many to broadcast
-    are the doubtful rows shuffled.
+    are the doubtful rows shuffled. Past the filter's 67 million keys, all rows are shuffled once.
     """
-    keys, side = unwanted.columns, JoinSide.of(unwanted)
-    if side.is_small:
-        return rows.join(side.hinted(), keys, "left_anti").select(rows.columns)
+    side = JoinSide.of(unwanted)
+    if not _suits_bloom_filter(side):
+        return _filtered(rows, side.hinted(), "left_anti")
     doubtful, cleared = _sifted(rows, side.rows)
-    held_back = broadcast_if_small(doubtful.select(keys).join(side.rows, keys, "left_anti"))
-    return cleared.unionByName(doubtful.join(held_back, keys, "left_semi"))
+    held_back = _filtered(doubtful.select(unwanted.columns), side.rows, "left_anti")
+    return cleared.union(_filtered(doubtful, broadcast_if_small(held_back), "left_semi"))
+
+
+def _filtered(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``listed`` that leaves those of ``rows`` in order."""
+    return rows.join(listed, [rows[name] == listed[name] for name in listed.columns], how)
+
+
+def _suits_bloom_filter(keys: JoinSide) -> bool:
+    return not keys.is_small and keys.count <= _MAX_KEYS_PER_WORD * _FILTER_WORDS
 
 
 def _sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:

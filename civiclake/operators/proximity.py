@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.geography import cartesian_metres, haversine_metres
 from civiclake.functions.times import EPOCH, moment
+from civiclake.operators.joins import join_spreading_hot_keys
 from civiclake.operators.ranking import greatest_per_group
 from civiclake.operators.sequences import find_blocks, running_aggregate
 from civiclake.sources.scratch import materialize
@@ -82,7 +83,7 @@ def meet_cubes(
 
     Those in its reach are marked ``is_visited`` and its own ``is_home``. Cubes are looked up
     through coarser tiles and periods as long as ``within``, so that an event meets neither empty
-    cubes nor those of other times.
+    cubes nor those of other times. A tile that is crowded within one period is salted.
     """
     side, reach = metres / math.sqrt(3) / _SLACK, metres * _SLACK
 
@@ -111,7 +112,8 @@ def meet_cubes(
         squared_gap += gap * gap
 
     is_open = time.between(F.col("open_from"), F.col("open_until"))
-    pairs = travellers.join(occupied, [*keys, "period", *[f"tile_{axis}" for axis in _AXES]])
+    tile = [*keys, "period", *[f"tile_{axis}" for axis in _AXES]]
+    pairs = join_spreading_hot_keys(travellers, occupied, tile, spread_by=["event"])
     return pairs.select(
         *keys,
         "cube",

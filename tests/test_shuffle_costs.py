@@ -4,27 +4,22 @@ from __future__ import annotations
 
 import json
 import random
-from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators import joins
 from civiclake.plans.compaction import compact, restore
 from civiclake.plans.incremental import SilverAppender
 from civiclake.plans.ingest import ingest
-from civiclake.session import overridden_settings
+from civiclake.session import MAX_ROWS_PER_TASK_SETTING, overridden_settings
 from civiclake.sources.archive import Archive
 from civiclake.sources.inputs import read_table
 from civiclake.streaming import reports
 from tests.builders import TINY_TASKS, document, frame, parcel, request, response, write_tables
 from tests.comparison import assert_rows
-
-PAYLOAD_BYTES = 60_000
+from tests.shuffles import PAYLOAD_BYTES, noise, shuffled
 
 
 @pytest.fixture(autouse=True, params=["few keys", "many keys"])
@@ -34,40 +29,7 @@ def no_automatic_broadcast(request, spark) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def shuffled(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
-    """The ``bytes`` and ``rows`` that tasks shuffle during the block, by an event log of it."""
-    log_dir.mkdir()
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    settings = context.getConf().set("spark.eventLog.compress", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events",
-        jvm.scala.Option.empty(),
-        jvm.java.net.URI(log_dir.as_uri()),
-        settings.set("spark.eventLog.rolling.enabled", "false"),
-    )
-    log.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(log)
-    moved = Counter()
-    try:
-        yield moved
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(log)
-        log.stop()
-    for event in map(json.loads, (log_dir / "events").read_bytes().splitlines()):
-        if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
-            moved["bytes"] += written["Shuffle Bytes Written"]
-            moved["rows"] += written["Shuffle Records Written"]
-
-
-def noise(seed: int) -> str:
-    """Made-up text that does not compress."""
-    return random.Random(seed).randbytes(PAYLOAD_BYTES // 2).hex()
-
-
-@pytest.mark.parametrize("filter_words", [4, 1 << 21])
+@pytest.mark.parametrize("filter_words", [1, 4, 1 << 21])
 def test_key_filters_are_exact_however_full_the_bloom_filter_is(spark, monkeypatch, filter_words):
     monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
     rows = [(key, "x") for key in [*range(200), 3, None]]
@@ -77,6 +39,25 @@ def test_key_filters_are_exact_however_full_the_bloom_filter_is(spark, monkeypat
     assert_rows(joins.without_keys(table, keys), [row for row in rows if row[0] not in listed])
 
 
+def test_key_filters_keep_the_order_and_names_of_columns(spark):
+    table = spark.range(60).select(F.lit("x").alias("a.b"), F.col("id").alias("key"))
+    keys = spark.range(30).toDF("key")
+    assert_rows(joins.with_keys(table, keys), [("x", key) for key in range(30)])
+    assert_rows(joins.without_keys(table, keys), [("x", key) for key in range(30, 60)])
+
+
+def test_a_hot_key_with_several_values_is_joined_by_all_tasks(spark):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    values = spark.range(180_000).selectExpr("id DIV 2 AS key", "id AS value")
+    settings = {"spark.sql.adaptive.enabled": "false", MAX_ROWS_PER_TASK_SETTING: "10000"}
+    with overridden_settings(spark, settings):
+        joined = joins.join_spreading_hot_keys(rows, values, ["key"], ["id"])
+        by_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+        hot_rows = [count for _, count in by_task.collect()]
+        assert joined.count() == joined.where("key = value DIV 2").distinct().count() == 180_000
+    assert sum(hot_rows) == 60_000 and max(hot_rows) < 20_000
+
+
 def test_a_hot_key_is_joined_by_all_tasks(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
     values = spark.range(500).selectExpr("id AS key", "-id AS value")
