@@ -2,7 +2,7 @@
 
 Spark's own range partitioner guesses its boundaries from a sample of rows and ignores their size.
 Here the exact bytes below candidate boundaries are counted over all rows, and the candidates are
-refined until every boundary is within a tolerance. The passes read three numbers per row, and the
+refined until every boundary is within a tolerance. The passes read a few numbers per row, and the
 rows themselves are exchanged once (Kalé and Krishnan, "A comparison based parallel sorting
 algorithm", ICPP 1993).
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,9 +23,12 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import ColumnOrName, as_column, unused_name
 from civiclake.sources.scratch import materialize
 
-Key = tuple[int, int]
+# A row's place in the order: its key, its tie-break and a number that tells repeated rows apart.
+Key = tuple[int, int, int]
 
+_ORDER = ("key", "tie", "copy")
 _LOWEST = -(1 << 63)
+_START = (_LOWEST, _LOWEST, _LOWEST)
 _PROBES_PER_PASS = 1 << 16
 _PROBES_PER_SPLITTER = (4, 128)
 
@@ -35,25 +39,32 @@ class _Cell(NamedTuple):
     probe: Key
     rows: int
     size: int
-    least_key: int
-    greatest_key: int
-    least_tie: int
-    greatest_tie: int
+    least: Key
+    greatest: Key
 
     def inner_probes(self, count: int) -> set[Key]:
-        """Probes that cut the cell: between keys if it has several, else among the ties."""
-        if self.least_key < self.greatest_key:
-            return {(key, _LOWEST) for key in _spaced(self.least_key, self.greatest_key, count)}
-        return {(self.least_key, tie) for tie in _spaced(self.least_tie, self.greatest_tie, count)}
+        """Probes that cut the cell along the first field in which its rows differ."""
+        for field, (least, greatest) in enumerate(zip(self.least, self.greatest)):
+            if least < greatest:
+                before, after = self.least[:field], _START[field + 1 :]
+                return {(*before, value, *after) for value in _spaced(least, greatest, count)}
+        return set()
+
+    def is_one_row_repeated(self) -> bool:
+        return self.rows > 1 and self.least == self.greatest
 
 
 @dataclass(frozen=True)
 class _Ranges:
-    """Consecutive key ranges, each for one task. Every shard consists of ``per_shard`` of them."""
+    """Consecutive key ranges, each for one task. Every shard consists of ``per_shard`` of them.
+
+    ``in_the_way`` holds the places of repeated rows that kept a splitter from its tolerance.
+    """
 
     splitters: list[Key]
     rows_below: np.ndarray
     per_shard: int
+    in_the_way: list[Key]
 
     def first_slots(self) -> np.ndarray:
         shard_starts = np.arange(len(self.splitters)) // self.per_shard * self.per_shard
@@ -78,29 +89,38 @@ def shard(
     ``task_bytes`` is shared among several tasks.
 
     Null keys sort first, and a size that is null or below 1 counts as 1. Rows that agree in key
-    and tie-break, such as repeated rows, take adjacent slots. Shards stay empty if the rows are
-    too few or too large to fill them all, and an empty table gives an empty result.
+    and tie-break, such as repeated rows, follow each other. Where a boundary has to pass between
+    them, they alone are stored and numbered first, so that any number of them is divided evenly.
+    Shards stay empty if the rows are too few or too large to fill them all, and an empty table
+    gives an empty result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    order = [_sortable(key), _sortable(F.lit(0) if tie_break is None else tie_break)]
-    weight = F.greatest(as_column(size).cast("long"), F.lit(1))
-    keys = materialize(rows.select(*order, weight).toDF("key", "tie", "size"))
-    ranges = _find_ranges(keys, shards, tolerance, task_bytes)
+    place, number, first_slot = (unused_name(n, rows) for n in ("place", "range", "first_slot"))
+    order = [F.col(f"{place}.{field}") for field in _ORDER]
+    placed = rows.withColumn(place, _place(key, tie_break, size))
+    places = materialize(placed.select(place))
+    ranges = _find_ranges(places.select(f"{place}.*"), shards, tolerance, task_bytes)
+
+    if ranges.in_the_way:
+        keys, ties, _ = zip(*ranges.in_the_way)
+        is_repeat = order[0].isin(*keys) & order[1].isin(*ties)
+        numbered = F.col(place).withField("copy", F.xxhash64(F.monotonically_increasing_id()))
+        repeats = materialize(placed.where(is_repeat).withColumn(place, numbered))
+        placed = placed.where(~is_repeat).union(repeats)
+        places = places.where(~is_repeat).union(repeats.select(place))
+        ranges = _find_ranges(places.select(f"{place}.*"), shards, tolerance, task_bytes)
 
-    number, first_slot = unused_name("range", rows), unused_name("first_slot", rows)
     numbers = np.arange(len(ranges.splitters))
-    placed = rows.withColumns(
-        {
-            number: _by_range(ranges.splitters, numbers, *order).cast("int"),
-            first_slot: _by_range(ranges.splitters, ranges.first_slots(), *order),
-        }
-    )
-    place = unused_name("place", rows)
-    placed = placed.withColumn(place, F.struct(order[0].alias("key"), order[1].alias("tie")))
-    in_range = Window.partitionBy(number).orderBy(f"{place}.key", f"{place}.tie")
+    in_range = Window.partitionBy(number).orderBy(*order)
     return (
-        placed.repartitionById(len(numbers), number)
+        placed.withColumns(
+            {
+                number: _by_range(ranges.splitters, numbers, order).cast("int"),
+                first_slot: _by_range(ranges.splitters, ranges.first_slots(), order),
+            }
+        )
+        .repartitionById(len(numbers), number)
         .withColumns(
             {
                 "shard": F.floor(F.col(number) / ranges.per_shard).cast("int"),
@@ -116,11 +136,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _place(key: ColumnOrName, tie_break: ColumnOrName | None, size: ColumnOrName) -> Column:
+    """A row's place in the order, before any repeated rows are numbered, and its size."""
+    fields = key, F.lit(0) if tie_break is None else tie_break, F.lit(0)
+    return F.struct(
+        *(_sortable(field).alias(name) for name, field in zip(_ORDER, fields)),
+        F.greatest(as_column(size).cast("long"), F.lit(1)).alias("size"),
+    )
+
+
 def _find_ranges(keys: DataFrame, shards: int, tolerance: float, task_bytes: int) -> _Ranges:
-    start = (_LOWEST, _LOWEST)
-    cells = _histogram(keys, [start])
+    cells = _histogram(keys, [_START])
     if not cells:
-        return _Ranges([start], np.zeros(1, np.int64), 1)
+        return _Ranges([_START], np.zeros(1, np.int64), 1, [])
     shard_size = cells[0].size / shards
     per_shard = math.ceil(shard_size / task_bytes)
     numbers = np.arange(shards * per_shard)
@@ -140,36 +168,38 @@ def _find_ranges(keys: DataFrame, shards: int, tolerance: float, task_bytes: int
         if not finer:
             break
         brackets = {cells[i].probe for i in {*holder, *(holder + 1)} if i < len(cells)}
-        cells = _histogram(keys, sorted({start} | brackets | finer))
+        cells = _histogram(keys, sorted({_START} | brackets | finer))
 
     chosen = nearest[nearest < len(cells)]
     rows_below = np.cumsum([0, *(cell.rows for cell in cells)])
-    return _Ranges([cells[index].probe for index in chosen], rows_below[chosen], per_shard)
+    splitters = [cells[index].probe for index in chosen]
+    in_the_way = [cells[i].least for i in np.unique(missed) if cells[i].is_one_row_repeated()]
+    return _Ranges(splitters, rows_below[chosen], per_shard, in_the_way)
 
 
 def _histogram(keys: DataFrame, probes: list[Key]) -> list[_Cell]:
     """The cells that hold rows, in order. At most one row per probe is collected."""
-    cell = _by_range(probes, np.arange(len(probes)), F.col("key"), F.col("tie"))
-    extremes = [extreme(name) for name in ("key", "tie") for extreme in (F.min, F.max)]
+    cell = _by_range(probes, np.arange(len(probes)), _ORDER)
+    extremes = [F.struct(*map(extreme, _ORDER)) for extreme in (F.min, F.max)]
     counted = keys.withColumn("cell", cell).groupBy("cell")
     found = counted.agg(F.count("*"), F.sum("size"), *extremes).collect()
     return [_Cell(probes[index], *figures) for index, *figures in sorted(found)]
 
 
-def _by_range(splitters: list[Key], values: np.ndarray, key: Column, tie: Column) -> Column:
-    """The value that belongs to the last splitter at or below a row's key."""
+def _by_range(splitters: list[Key], values: np.ndarray, order: Sequence[ColumnOrName]) -> Column:
+    """The value that belongs to the last splitter at or below a row's place."""
     packed = _packed(np.array(splitters, np.int64))
 
-    def search(keys: pa.Array, ties: pa.Array) -> pa.Array:
-        wanted = _packed(np.column_stack([keys.to_numpy(), ties.to_numpy()]))
+    def search(keys: pa.Array, ties: pa.Array, copies: pa.Array) -> pa.Array:
+        wanted = _packed(np.column_stack([field.to_numpy() for field in (keys, ties, copies)]))
         return pa.array(values[np.searchsorted(packed, wanted, "right") - 1], pa.int64())
 
-    return F.arrow_udf(search, "long")(key, tie)
+    return F.arrow_udf(search, "long")(*order)
 
 
-def _packed(pairs: np.ndarray) -> np.ndarray:
-    """Pairs of signed numbers as byte strings that sort alike."""
-    return (pairs ^ _LOWEST).astype(">i8").view("S16").ravel()
+def _packed(places: np.ndarray) -> np.ndarray:
+    """Rows of signed numbers as byte strings that sort alike."""
+    return (places ^ _LOWEST).astype(">i8").view(f"S{8 * len(_ORDER)}").ravel()
 
 
 def _spaced(least: int, greatest: int, count: int) -> range:

@@ -47,6 +47,13 @@ def test_a_key_stays_together_when_the_tolerance_allows(spark):
     assert sum(map(len, keys)) == 501
 
 
+def test_a_row_repeated_for_half_the_table_is_divided_like_any_others(spark):
+    rows = [(5, 5, 10)] * 3000 + [(number, 5, 10) for number in range(-1500, 1500)]
+    shards = by_shard(shard(frame(spark, ROWS, rows).repartition(5), 10, "key", "size", "tie"))
+    assert [tuple(row)[:3] for part in shards.values() for row in part] == sorted(rows)
+    assert [len(shards[number]) for number in range(10)] == [600] * 10
+
+
 def test_a_row_larger_than_a_shard_and_null_values(spark):
     rows = [(None, None, None), (1, 0, 1), (2, 0, -4), (3, 0, 1000)]
     shards = by_shard(shard(frame(spark, ROWS, rows), 4, "key", "size", "tie"))
