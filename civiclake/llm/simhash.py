@@ -26,7 +26,7 @@ from civiclake.functions.columns import ColumnOrName, unused_name
 from civiclake.llm.rows import with_row_key
 from civiclake.llm.texts import map_texts
 from civiclake.operators.components import merged_roots, with_component
-from civiclake.operators.joins import JoinSide, broadcast_if_small, spread_join
+from civiclake.operators.joins import JoinSide, spread_join, without_keys
 from civiclake.operators.stacking import stack
 from civiclake.sources.scratch import materialize
 
@@ -83,7 +83,8 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of the :func:`near_duplicate_groups`.
 
-    That is the row with the smallest id, null last, and just one of several that share it.
+    That is the row with the smallest id, null last, and just one of several that share it. The
+    others are removed by their keys, which shuffles no text while a Bloom filter can hold them.
     """
     key = unused_name("key", documents)
     keyed = with_row_key(documents, key, id_column, [text_column])
@@ -91,7 +92,7 @@ def remove_near_duplicates(
     prints = keyed.select(rank, fingerprint(text_column, shingle_words).alias("fingerprint"))
     grouped = _with_smallest_relative(materialize(prints), max_distance, max_bucket)
     others = grouped.where(F.col("id") != F.col("component_id")).select(F.col("id.key").alias(key))
-    return keyed.join(broadcast_if_small(others), key, "left_anti").drop(key)
+    return without_keys(keyed, others).drop(key)
 
 
 def spanning_links(

@@ -10,9 +10,11 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from civiclake.llm import jobs, simhash
+from civiclake.session import overridden_settings
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import corpus
+from tests.shuffles import PAYLOAD_BYTES, noise, shuffled
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -92,5 +94,18 @@ def test_exactly_one_row_of_each_group_stays(spark, tiny_tasks):
     assert_rows(kept, [copies[0], *(odd[index] for index in (2, 3, 4, 6, 7, 9, 10))])
 
 
+def test_more_copies_than_can_be_broadcast_go_without_a_shuffle_of_texts(
+    spark, tiny_tasks, tmp_path
+):
+    table = corpus.documents(spark, [(number, noise(number % 4), "web") for number in range(40)])
+    with (
+        overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        shuffled(spark, tmp_path / "log") as moved,
+    ):
+        kept = simhash.remove_near_duplicates(table).collect()
+    assert_rows(kept, [(number, noise(number), "web") for number in range(4)])
+    assert 0 < moved["bytes"] < PAYLOAD_BYTES
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(corpus.documents(spark, [])).collect() == []
