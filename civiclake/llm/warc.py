@@ -1,7 +1,8 @@
 """WARC 1.1 archives in which each payload is stored once and its copies are revisit records.
 
-Only headers are shuffled by payload digest. Payloads go from the scan straight to the archives as
-long as the list of revisits is small, and are otherwise shuffled once, by a key of their own row.
+Only headers are shuffled by payload digest, and revisits are written from their headers alone. The
+payloads of responses go from the scan straight to the archives as long as a Bloom filter can hold
+the revisits, and are otherwise shuffled once, by a key of their own row.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.columns import ColumnOrName, as_column
 from civiclake.llm.rows import with_row_key
 from civiclake.llm.texts import map_texts, utf8
-from civiclake.operators.joins import broadcast_if_small, spread_join
+from civiclake.operators.joins import broadcast_if_small, spread_join, without_keys
 from civiclake.sources.files import Folder, task_file_system, whole_file
 from civiclake.sources.scratch import materialize
 
@@ -78,21 +79,16 @@ def write_deduplicated(
     columns = F.col(id_column), _uri(url_column), utf8(payload_column)
     captures = pages.select(*columns).toDF("page_id", "uri", "payload")
     captures = with_row_key(captures, "key", "page_id", ["uri", "payload"])
-    digest = payload_digest("payload").alias("digest")
+    described = payload_digest("payload").alias("digest"), F.octet_length("payload").alias("length")
 
     large = captures.where(F.octet_length("payload") >= min_payload_bytes)
-    headers = materialize(large.select("key", "uri", digest))
-    ranked = F.struct(F.col("key.id").isNull().alias("lacks_id"), "key", "uri")
-    originals = (
-        headers.groupBy("digest")
-        .agg(F.min(ranked).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    revisits = _revisits(materialize(large.select("key", "uri", *described)))
+    responses = without_keys(captures, revisits.select("key"))
+    records = responses.select("key", "uri", *described, "payload").unionByName(
+        revisits, allowMissingColumns=True
     )
-    revisits = spread_join(headers, originals, ["digest"], ["key"])
-    revisits = revisits.where(F.col("key") != F.col("original.key")).select("key", "original")
 
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    records = captures.join(broadcast_if_small(revisits), "key", "left").select("*", digest)
     folder.create()
     write = partial(_write_archive, folder.qualified())
     written = records.select(_record(date).alias("record")).mapInArrow(write, "records long")
@@ -159,10 +155,22 @@ def resolve_revisits(records: DataFrame, content: ColumnOrName = "payload") -> D
     )
 
 
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The headers that repeat a digest, each with the key and URI of its ``original``."""
+    ranked = F.struct(F.col("key.id").isNull().alias("lacks_id"), "key", "uri")
+    originals = (
+        headers.groupBy("digest")
+        .agg(F.min(ranked).alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    copies = spread_join(headers, originals.drop("copies"), ["digest"], ["key"])
+    return materialize(copies.where(F.col("key") != F.col("original.key")))
+
+
 def _record(date: str) -> Column:
     """The bytes of a row's record."""
     is_revisit = F.col("original").isNotNull()
-    http_head = F.format_string(_HTTP_HEAD, F.octet_length("payload"))
+    http_head = F.format_string(_HTTP_HEAD, "length")
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, REVISIT).otherwise(RESPONSE),
@@ -174,7 +182,7 @@ def _record(date: str) -> Column:
         "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original.key"), date)),
         "WARC-Refers-To-Target-URI": F.col("original.uri"),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
-        "Page-ID": _uri(F.col("page_id").cast("string")),
+        "Page-ID": _uri(F.col("key.id").cast("string")),
         "Content-Type": F.lit("application/http;msgtype=response"),
         "Content-Length": F.octet_length(http_head) + F.octet_length(body),
     }

@@ -8,9 +8,11 @@ from datetime import datetime, timezone
 import pytest
 
 from civiclake.llm import jobs, warc
+from civiclake.session import overridden_settings
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import corpus
+from tests.shuffles import PAYLOAD_BYTES, noise, shuffled
 
 # All pages and records here are made up for the test.
 PAGES = "page_id bigint, url string, html string"
@@ -63,6 +65,19 @@ def test_the_bytes_of_a_revisit_and_the_size_threshold(spark, tmp_path):
         warc.write_deduplicated(pages, str(tmp_path / "out"))
 
 
+def test_more_revisits_than_can_be_broadcast_shuffle_no_payload(spark, tiny_tasks, tmp_path):
+    pages = frame(spark, PAGES, [(n, f"http://a.example/{n}", noise(n % 4)) for n in range(40)])
+    with (
+        overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        shuffled(spark, tmp_path / "log") as moved,
+    ):
+        assert warc.write_deduplicated(pages, str(tmp_path / "out")) == 40
+    assert 0 < moved["bytes"] < PAYLOAD_BYTES
+    stored = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("out/*.warc.gz"))
+    assert stored.count(b"WARC-Type: revisit") == 36
+    assert stored.count(b"Content-Length: %d\r\n" % PAYLOAD_BYTES) == 40
+
+
 def foreign_record(kind: str, digest: str, block: str = "") -> str:
     head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest:\r\n sha1:{digest}\r\n"
     return f"{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
