@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
 
 from civiclake.functions.columns import ColumnOrName, evaluated_once, look_up, unused_name
+from civiclake.llm.rows import with_running_total
 from civiclake.llm.texts import map_texts
+from civiclake.operators.joins import JoinSide
 from civiclake.session import accept_repeated_members
+from civiclake.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
 
@@ -158,16 +161,39 @@ def schema_census(
 
 
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``turns``.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as arrays of canonical ``turns``.
 
-    A conversation is cut into parts of ``turns_per_part`` turn numbers, so that no task gathers an
-    endless one. Turns without a number form a last part, whose number is null. Ties are ordered by
-    role and text, repeated rows are each a turn, and a null id is one conversation.
+    No array holds more than ``turns_per_part`` turns. A conversation is cut into runs of that many
+    turn numbers, each a ``part``, and a part that repeated or missing numbers make too long is
+    range-sorted and cut again. Read the arrays of a ``conv_id`` by ``part``, then by ``piece``.
+
+    Turns without a number form a last part, whose number is null. Ties are ordered by role and
+    text, repeated rows are each a turn, and a null id is one conversation.
     """
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    numbered = F.struct("turn", turn(F.col("role"), F.col("text")).alias("said"))
-    in_order = F.sort_array(F.collect_list(numbered))
-    return rows.groupBy("conv_id", part).agg(in_order["said"].alias("turns"))
+    numbered = rows.select(
+        F.struct("conv_id", part).alias("run"),
+        F.struct("turn", turn(F.col("role"), F.col("text")).alias("said")).alias("numbered"),
+    )
+    lengths = numbered.groupBy("run").count()
+    too_long = JoinSide.of(lengths.where(F.col("count") > turns_per_part).select("run"))
+
+    pieces = numbered.withColumn("piece", F.lit(0).cast("long"))
+    if too_long.count:
+        uncut = numbered.join(too_long.hinted(), "run", "left_semi")
+        whole = pieces.join(too_long.hinted(), "run", "left_anti")
+        pieces = whole.unionByName(_in_pieces(uncut, turns_per_part))
+    in_order = F.sort_array(F.collect_list("numbered"))
+    by_piece = pieces.select("run.*", "piece", "numbered").groupBy("conv_id", "part", "piece")
+    return by_piece.agg(in_order["said"].alias("turns"))
+
+
+def _in_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
+    """Add a ``piece`` that rises along each run. A serial number spreads even repeated rows."""
+    distinct = materialize(turns.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_running_total(distinct.withColumn("turns", F.lit(1)), distinct.columns, "turns")
+    piece = F.floor(F.col("rows_before") / turns_per_piece)
+    return ranked.select(*turns.columns, piece.alias("piece"))
 
 
 def _schema(record: ColumnOrName, layouts: Layouts) -> Column:

@@ -87,6 +87,18 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
     }
 
 
+def test_repeated_and_missing_turn_numbers_cannot_make_a_part_long(spark):
+    tied = [(1, 3, "user", f"{number:03d}") for number in range(150)]
+    rows = [(1, 0, "user", "first"), *tied, (1, 99, "user", "late"), *[(1, None, "user", "x")] * 90]
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    table = frame(spark, schema, [*reversed(rows), (2, 0, "user", "other")])
+    gathered = gather_turns(corpus.with_clashing_columns(table), 8).collect()
+    gathered.sort(key=lambda row: (row.conv_id, row.part is None, row.part, row.piece))
+    assert max(len(row.turns) for row in gathered) == 8
+    texts = [said.text for row in gathered for said in row.turns]
+    assert texts == [*(row[3] for row in rows), "other"]
+
+
 def test_hostile_turns_make_the_round_trip(spark):
     rng, template = random.Random(13), ChatTemplate()
     pieces = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "\\", "<", "s>", "\n", "\U0001f600$1"]
