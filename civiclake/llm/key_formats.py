@@ -18,6 +18,9 @@ _DER_KEYS = {
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _SEQUENCE, _CONSTRUCTED, _MAX_NESTING = 0x30, 0x20, 16
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# A DER key is a sequence that opens with a version or, if it is encrypted, with an algorithm.
+_DER_OPENING = rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_DER_HEAD = re.compile(rb"(?s)%b(?:\x02\x01[\x00\x01]|%b\x06)" % (_DER_OPENING, _DER_OPENING))
 
 # The lengths in bytes that a signature can have under each signing algorithm of a web token.
 _SIGNATURE_BYTES = {
@@ -36,6 +39,11 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
+def may_start_key(head: bytes) -> bool:
+    """Whether a private key can begin with ``head``, of which 16 bytes are enough to tell."""
+    return head.startswith(_OPENSSH_MAGIC) or bool(_DER_HEAD.match(head))
+
+
 def leading_key(data: bytes) -> tuple[str, int] | None:
     """The kind and length of the private key that ``data`` starts with, if all its lengths fit."""
     try:

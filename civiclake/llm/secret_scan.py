@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import ColumnOrName, as_column
-from civiclake.llm.key_formats import decode_base64, is_signed_token, leading_key
+from civiclake.llm.key_formats import decode_base64, is_signed_token, leading_key, may_start_key
 from civiclake.llm.texts import map_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -47,6 +47,7 @@ _ANY_CANDIDATE = rf"(?i:{_NAMES})|AKIA|{_DIGIT}{{32}}"
 _MAX_ENCODINGS = 3
 # Several times the hex of the largest keys in use, those of 16,384-bit RSA.
 _MAX_KEY_DIGITS = 1 << 16
+_HEAD_DIGITS = 40
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long, confirmed: boolean>>"
 
@@ -129,9 +130,10 @@ def _confirmed_lines(text: str, lines: list[tuple[int, int]], encodings: int) ->
 
 def _key(digits: str) -> tuple[str, int] | None:
     """The kind of the key that ``digits`` start with, and how many of them it takes."""
-    if key := leading_key(_decode_hex(digits)):
+    head = digits[:_HEAD_DIGITS]
+    if may_start_key(_decode_hex(head)) and (key := leading_key(_decode_hex(digits))):
         return key[0], 2 * (key[1] + digits.startswith("0x"))
-    if key := leading_key(decode_base64(digits)):
+    if may_start_key(decode_base64(head)) and (key := leading_key(decode_base64(digits))):
         return key[0], math.ceil(key[1] * 4 / 3)
     return None
 

@@ -111,6 +111,12 @@ def test_armour_and_adjacent_keys_are_told_apart(spark):
         assert [text[each.start : each.end] for each in found if each.confirmed] == [key, key]
 
 
+def test_a_key_is_found_after_very_many_lines_that_start_like_one(spark):
+    text = f"{'x' * 50}\n" + "MI\n" * 200_000 + b64(WRAPPED)
+    [found] = scanned(spark, [text])
+    assert [text[each.start : each.end] for each in found] == [b64(WRAPPED)]
+
+
 def test_broken_lengths_public_keys_and_noise_are_not(spark):
     assert not any(each.confirmed for found in scanned(spark, DECOYS) for each in found)
 
