@@ -27,6 +27,24 @@ UNREAD = "binary"
 _DOUBLE_SPELLING = r"\A-?\d++\.(?:0|\d++E-?\d++)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
 
+# Options that make Spark's JSON reader as strict as its variant parser, except on string length.
+_ANY_STRING_LENGTH = {
+    "singleVariantColumn": "value",
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def parse_document(text: ColumnOrName) -> Column:
+    """The first JSON value of a text; null if there is none or it exceeds a variant's 128 MiB.
+
+    The variant parser refuses strings of over 20 million characters and has no option for that.
+    So whatever it refuses is offered to the JSON reader, which has.
+    """
+    reread = F.from_json(text, "value variant", _ANY_STRING_LENGTH)["value"]
+    return F.coalesce(F.try_parse_json(text), reread)
+
 
 def parse_single_value(text: ColumnOrName) -> Column:
     """Parse text that must be exactly one JSON value, and return that value or null.
@@ -38,7 +56,7 @@ def parse_single_value(text: ColumnOrName) -> Column:
     marker = F.xxhash64(text)
     framed = F.concat(F.lit("["), as_column(text), F.lit(","), marker.cast("string"), F.lit("]"))
     return F.transform(
-        F.array(F.try_parse_json(framed)),
+        F.array(parse_document(framed)),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "long") == marker,
             F.try_variant_get(parsed, "$[0]", "variant"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from civiclake.functions.documents import array_length, member_names, or_raise
+from civiclake.functions.documents import array_length, member_names, or_raise, parse_document
 from civiclake.session import accept_repeated_members, default_settings, run_concurrently
 from civiclake.sources.inputs import FEEDS
 from civiclake.sources.warehouse import Warehouse
@@ -25,13 +25,12 @@ def parsed(raw: DataFrame) -> DataFrame:
     """Raw rows with ``raw_data`` as a variant, alike in any session and at any size.
 
     A text that cannot be parsed fails the job with the name of its file, since its features would
-    otherwise vanish unseen. Spark's parser also refuses a single string of over 20 million
-    characters and a document of over 128 MiB.
+    otherwise vanish unseen. So does a document of over 128 MiB, the most that a variant holds.
     """
     if isinstance(raw.schema["raw_data"].dataType, VariantType):
         return raw
     accept_repeated_members(raw.sparkSession)
-    document = or_raise(F.try_parse_json("raw_data"), "source_file_name")
+    document = or_raise(parse_document("raw_data"), "source_file_name")
     return raw.withColumn("raw_data", F.when(F.col("raw_data").isNotNull(), document))
 
 

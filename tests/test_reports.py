@@ -113,11 +113,21 @@ def test_a_repeated_member_name_does_not_lose_the_document_in_a_plain_session(sp
     assert screen_responses(fetched).first().verdict == "ok"
 
 
-@pytest.mark.parametrize("is_cut_off", [True, False])
-def test_a_document_that_cannot_be_parsed_is_reported_by_name(spark, tmp_path, is_cut_off):
-    # Made up for the test: a deliberately cut-off document, or one with an overlong text.
-    row = document("requests", 7, {"Notes": "x" * (9 if is_cut_off else 21_000_000)})
-    row["raw_data"] = row["raw_data"][:-5] if is_cut_off else row["raw_data"]
+# Made up for the test: deliberately cut-off and malformed documents.
+@pytest.mark.parametrize("text", ['{"features": [{"attrib', "{'features': []}", '{"a": NaN}', ""])
+def test_a_document_that_cannot_be_parsed_is_reported_by_name(spark, tmp_path, text):
+    row = document("requests", 7) | {"raw_data": text}
     raw = read_table(spark, write_tables(tmp_path, raw_requests=[row]), "raw_requests")
     with pytest.raises(PySparkException, match=f"Not a JSON document: {row['source_file_name']}"):
         conform(raw, REQUEST_FIELDS).collect()
+
+
+def test_a_document_with_a_very_long_text_is_accepted_and_loaded(spark, tmp_path):
+    row = document("requests", 7, {"Notes": "x" * 21_000_000, "City": "Alder"}, {"City": "Birch"})
+    fetched = [response(1, row["raw_data"]), response(2, row["raw_data"] + " junk")]
+    folder = write_tables(tmp_path, raw_requests=[row], api_responses=fetched)
+    plain = spark.newSession()
+    silver = conform(read_table(plain, folder, "raw_requests"), REQUEST_FIELDS)
+    assert_rows(silver.select("city"), [("ALDER",), ("BIRCH",)])
+    screened = screen_responses(read_table(plain, folder, "api_responses"))
+    assert_rows(screened.select("verdict", "feature_count"), [("ok", 2), ("invalid_json", None)])
