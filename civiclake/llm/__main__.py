@@ -9,9 +9,11 @@ JOBS = (
     jobs.secret_findings,
     jobs.quality_scores,
     jobs.near_duplicates,
+    jobs.document_digests,
     jobs.benchmark_overlap,
     jobs.source_mix,
     jobs.shard_assignments,
+    jobs.training_chats,
 )
 
 if __name__ == "__main__":

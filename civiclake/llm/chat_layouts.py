@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
 
 from civiclake.functions.columns import ColumnOrName, evaluated_once, look_up, unused_name
+from civiclake.functions.documents import parse_document
 from civiclake.llm.rows import with_running_total
 from civiclake.llm.texts import map_texts
 from civiclake.operators.joins import JoinSide
@@ -23,6 +24,7 @@ from civiclake.session import accept_repeated_members
 from civiclake.sources.scratch import materialize
 
 TURNS_PER_PART = 1024
+BYTES_PER_PART = 4 << 20
 
 _MAX_PATH_DEPTH = 8
 
@@ -128,8 +130,8 @@ def with_canonical_turns(
     """Add each JSON record's ``schema_fingerprint``, its ``layout`` and its ``turns``.
 
     Records with the same field paths share a fingerprint, whatever their order, values and array
-    lengths. A record that is null, not JSON or of no known layout stays, with null layout and
-    turns, so that it can be counted or mended. Repeated rows are converted alike.
+    lengths. A record that is null, not JSON, over 128 MiB or of no known layout stays, with null
+    layout and turns, so that it can be counted or mended. Repeated rows are converted alike.
     """
     accept_repeated_members(records.sparkSession)
     schema, parsed = unused_name("schema", records), unused_name("parsed", records)
@@ -140,7 +142,7 @@ def with_canonical_turns(
     ]
     return (
         records.withColumn(schema, _schema(record_column, layouts))
-        .withColumn(parsed, evaluated_once(F.try_parse_json(record_column)))
+        .withColumn(parsed, evaluated_once(parse_document(record_column)))
         .withColumns(
             {
                 "schema_fingerprint": F.col(schema)["fingerprint"],
@@ -160,12 +162,15 @@ def schema_census(
     return schemas.groupBy("fingerprint", "layout", "paths").count()
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def gather_turns(
+    rows: DataFrame, turns_per_part: int = TURNS_PER_PART, bytes_per_part: int = BYTES_PER_PART
+) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as arrays of canonical ``turns``.
 
-    No array holds more than ``turns_per_part`` turns. A conversation is cut into runs of that many
-    turn numbers, each a ``part``, and a part that repeated or missing numbers make too long is
-    range-sorted and cut again. Read the arrays of a ``conv_id`` by ``part``, then by ``piece``.
+    No array holds more than ``turns_per_part`` turns, or exceeds ``bytes_per_part`` by more than
+    its last turn. A conversation is cut into runs of that many turn numbers, each a ``part``. One
+    that long texts or repeated or missing numbers make too large is range-sorted and cut again.
+    Read the arrays of a ``conv_id`` by ``part``, then by ``piece``.
 
     Turns without a number form a last part, whose number is null. Ties are ordered by role and
     text, repeated rows are each a turn, and a null id is one conversation.
@@ -175,24 +180,31 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         F.struct("conv_id", part).alias("run"),
         F.struct("turn", turn(F.col("role"), F.col("text")).alias("said")).alias("numbered"),
     )
-    lengths = numbered.groupBy("run").count()
-    too_long = JoinSide.of(lengths.where(F.col("count") > turns_per_part).select("run"))
+    is_too_long = (F.count("*") > turns_per_part) | (F.sum(_turn_bytes()) > bytes_per_part)
+    judged = numbered.groupBy("run").agg(is_too_long.alias("is_too_long"))
+    too_long = JoinSide.of(judged.where("is_too_long").select("run"))
 
     pieces = numbered.withColumn("piece", F.lit(0).cast("long"))
     if too_long.count:
         uncut = numbered.join(too_long.hinted(), "run", "left_semi")
         whole = pieces.join(too_long.hinted(), "run", "left_anti")
-        pieces = whole.unionByName(_in_pieces(uncut, turns_per_part))
+        pieces = whole.unionByName(_in_pieces(uncut, turns_per_part, bytes_per_part))
     in_order = F.sort_array(F.collect_list("numbered"))
     by_piece = pieces.select("run.*", "piece", "numbered").groupBy("conv_id", "part", "piece")
     return by_piece.agg(in_order["said"].alias("turns"))
 
 
-def _in_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
+def _turn_bytes() -> Column:
+    return F.octet_length("numbered.said.role").cast("long") + F.octet_length("numbered.said.text")
+
+
+def _in_pieces(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
     """Add a ``piece`` that rises along each run. A serial number spreads even repeated rows."""
     distinct = materialize(turns.withColumn("serial", F.monotonically_increasing_id()))
-    ranked = with_running_total(distinct.withColumn("turns", F.lit(1)), distinct.columns, "turns")
-    piece = F.floor(F.col("rows_before") / turns_per_piece)
+    sized = distinct.withColumn("size", _turn_bytes())
+    ranked = with_running_total(sized, distinct.columns, "size")
+    # Neither term ever falls, so a new piece begins wherever one of them rises.
+    piece = F.floor(F.col("rows_before") / max_turns) + F.floor(F.col("amount_before") / max_bytes)
     return ranked.select(*turns.columns, piece.alias("piece"))
 
 

@@ -1,4 +1,4 @@
-"""Canonical turns as training text with a loss mask, and back. All are native expressions."""
+"""Canonical turns as training text with a loss mask, and back, by native expressions."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.columns import ColumnOrName, as_column
-from civiclake.llm.chat_layouts import turn
+from civiclake.llm.chat_layouts import LAYOUTS, Layouts, turn, with_canonical_turns
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -39,6 +39,11 @@ class ChatTemplate:
         if overlap or nested or any(len(control) < 2 or "\\" in control for control in controls):
             raise ValueError("Control strings need two characters, no backslash and no overlap")
 
+    def with_training_text(self, chats: DataFrame) -> DataFrame:
+        """Replace the column ``turns`` by the ``text`` to train on and its ``loss_spans``."""
+        written = {"text": self.render("turns"), "loss_spans": self.loss_spans("turns")}
+        return chats.withColumns(written).drop("turns")
+
     def render(self, turns: ColumnOrName) -> Column:
         """The training text of an array of canonical turns."""
 
@@ -102,5 +107,19 @@ class ChatTemplate:
         return text
 
 
+def format_records(
+    records: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    layouts: Layouts = LAYOUTS,
+    record_column: str = "record",
+) -> DataFrame:
+    """Add ``schema_fingerprint``, ``layout``, ``text`` and ``loss_spans`` to JSON chat records.
+
+    Columns of those names are replaced, and one named ``turns`` is dropped. Every row stays,
+    repeated ones too. A record that is null, unreadable or of no known layout gets a null text.
+    """
+    return template.with_training_text(with_canonical_turns(records, layouts, record_column))
+
+
 def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")

@@ -1,7 +1,8 @@
 """The corpus operators with production parameters, as jobs over the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+(item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text),
+each as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm import decontamination, sharding, simhash, warc
+from civiclake.llm.chat_layouts import gather_turns
+from civiclake.llm.chat_template import ChatTemplate
 from civiclake.llm.html_extraction import with_main_text
 from civiclake.llm.mixing import Mix, mix_sources
 from civiclake.llm.quality import MIN_SCORE, QualityModel, train_quality_model
+from civiclake.llm.quartile_digest import quartile_digest
 from civiclake.llm.secret_scan import PATTERN_KINDS, find_secrets
 from civiclake.llm.texts import utf8
 from civiclake.sources.scratch import scratch_path
@@ -148,6 +152,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quartile digest, which changes little when the text is edited."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", quartile_digest("text").alias("digest"))
+
+
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text with a loss mask; a long one by part, then by piece."""
+    chats = gather_turns(read_corpus_table(spark, data_dir, "conversations"))
+    return ChatTemplate().with_training_text(chats)
+
+
 def _stored_bytes() -> Column:
     return F.octet_length(utf8("text")).cast("long") + ROW_OVERHEAD_BYTES
 

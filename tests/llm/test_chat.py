@@ -7,8 +7,9 @@ import random
 
 import pytest
 
+from civiclake.llm import jobs
 from civiclake.llm.chat_layouts import Said, gather_turns, schema_census, with_canonical_turns
-from civiclake.llm.chat_template import ChatTemplate
+from civiclake.llm.chat_template import ChatTemplate, format_records
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -99,6 +100,35 @@ def test_repeated_and_missing_turn_numbers_cannot_make_a_part_long(spark):
     assert texts == [*(row[3] for row in rows), "other"]
 
 
+def test_long_texts_cannot_make_a_part_large(spark):
+    rows = [(1, turn, "user", "é" * length) for turn, length in enumerate([40, 900, 3, 0] * 10)]
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    table = frame(spark, schema, [*reversed(rows), (2, 0, "user", "Q"), (2, 1, "user", None)])
+    *pieces, other = sorted(gather_turns(table, bytes_per_part=500).collect())
+    assert other.turns == [("user", "Q"), ("user", "")]
+    assert [said for row in pieces for said in row.turns] == [row[2:] for row in rows]
+    for row in pieces:
+        assert sum(len(f"{role}{text}".encode()) for role, text in row.turns[:-1]) <= 500
+
+
+def test_records_become_training_text_however_long_a_turn_is(spark):
+    answer = "A" * 21_000_000
+    table = records(spark, [json.dumps({"prompt": "Q", "completion": answer}), None, "{"])
+    formatted = format_records(corpus.with_clashing_columns(table)).drop("record")
+    (text, spans), *unread = (r[-2:] for r in sorted(corpus.without_clashing_columns(formatted)))
+    opening = "<s>user<|says|>Q</s><s>assistant<|says|>"
+    assert text.split(answer) == [opening, "</s>"]
+    assert spans == [(len(opening), len(opening) + len(answer))]
+    assert unread == [(None, None)] * 2
+
+
+def test_the_job_writes_every_turn_of_the_conversations(spark, sample_dir):
+    chats = jobs.training_chats(spark, sample_dir).select("conv_id", ChatTemplate().parse("text"))
+    found = [(conv_id, *said) for conv_id, turns in sorted(chats.collect()) for said in turns]
+    rows = jobs.read_corpus_table(spark, sample_dir, "conversations").orderBy("conv_id", "turn")
+    assert found == [(row.conv_id, row.role, row.text or "") for row in rows.collect()]
+
+
 def test_hostile_turns_make_the_round_trip(spark):
     rng, template = random.Random(13), ChatTemplate()
     pieces = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "\\", "<", "s>", "\n", "\U0001f600$1"]
