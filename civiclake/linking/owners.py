@@ -179,11 +179,10 @@ def _typo_links(names: DataFrame) -> DataFrame:
     )
     is_distinctive = F.col("is_firm") & (F.length("spelling") >= MIN_DISTINCTIVE_LENGTH)
     distinctive = close.join(spellings.where(is_distinctive), "spelling", "left_semi")
-    misspelt = (
-        close.join(usage.toDF("own_word", "own_usage"), "own_word")
-        .join(usage.toDF("other_word", "other_usage"), "other_word")
-        .where(F.col("other_usage") >= MIN_TYPO_RARITY * F.col("own_usage"))
-    )
+    weighed = close
+    for word, count in (("own_word", "own_usage"), ("other_word", "other_usage")):
+        weighed = lookup_join(weighed, usage.toDF(word, count), [word], ["spelling", "match"])
+    misspelt = weighed.where(F.col("other_usage") >= MIN_TYPO_RARITY * F.col("own_usage"))
     # A typo is tied to its likeliest original only, so that it cannot bridge two real names.
     corrected = greatest_per_group(misspelt, ["spelling"], ["other_usage", "match"])
     return _as_edges(stack([distinctive, corrected]))

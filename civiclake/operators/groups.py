@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.session import max_rows_per_task
-from civiclake.sources.scratch import materialize
+from civiclake.operators.joins import JoinSide
 
 _SALTS = 256
 
@@ -19,12 +18,12 @@ def with_group_values(
     """Join stored ``rows`` to one narrow row of ``values`` per key, ready to be grouped by key.
 
     Spark does not split a hot key of a join when an aggregate on the same key follows. So values
-    that are counted to be few are broadcast. Otherwise they are copied once per salt, and rows
+    that are measured to be small are broadcast. Otherwise they are copied once per salt, and rows
     take the salt of the split that they were read from.
     """
-    values = materialize(values)
-    if values.count() <= max_rows_per_task(rows.sparkSession):
-        return rows.join(F.broadcast(values), list(keys), how)
+    side = JoinSide.of(values)
+    if side.is_small:
+        return rows.join(side.hinted(), list(keys), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    copies = side.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

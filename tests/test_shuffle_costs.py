@@ -9,7 +9,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.linking.owners import resolve_entities
 from civiclake.operators import joins
+from civiclake.operators.groups import with_group_values
 from civiclake.plans.compaction import compact, restore
 from civiclake.plans.incremental import SilverAppender
 from civiclake.plans.ingest import ingest
@@ -46,6 +48,26 @@ def test_key_filters_keep_the_order_and_names_of_columns(spark):
     assert_rows(joins.without_keys(table, keys), [("x", key) for key in range(30, 60)])
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (1000, False)])
+def test_few_group_values_are_not_broadcast_if_wide(spark, monkeypatch, width, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(10).selectExpr("id % 2 AS key")
+    values = frame(spark, "key bigint, value string", [(key, "x" * width) for key in (0, 1)])
+    joined = with_group_values(rows, values, ["key"])
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert_rows(joined, [(number % 2, "x" * width) for number in range(10)])
+
+
+def test_typos_of_a_word_in_every_owner_name_are_all_resolved(spark):
+    # Made-up owners, each also with a deliberate typo in the surname that they share.
+    given = [f"{letter * 3}A" for letter in "BCDFGHJKLMNPQRSTVWXZ"]
+    pairs = [(f"MILLBROOK, {name}", f"MILLBRO{name[0]}K, {name}") for name in given]
+    rows = [parcel(name, owner_name=name) for pair in pairs for name in pair]
+    resolved = resolve_entities(frame(spark, "parcel_records", rows))
+    names = resolved.groupBy("entity").agg(F.collect_list("owner_name")).collect()
+    assert sorted(sorted(row[1]) for row in names) == sorted(map(sorted, pairs))
+
+
 def test_a_hot_key_with_several_values_is_joined_by_all_tasks(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     values = spark.range(180_000).selectExpr("id DIV 2 AS key", "id AS value")
