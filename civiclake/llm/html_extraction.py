@@ -2,7 +2,7 @@
 
 Alone, a page with a short article can mistake a long notice or thread for it. But the pages of a
 host share templates. So each page votes for the path of its best container, generalised to tags
-and leading class names, and every page is then read again at the paths that won on its host.
+and leading class names, and is then read again at the one of its paths with most votes on its host.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from civiclake.functions.columns import ColumnOrName, evaluated_once, unused_nam
 from civiclake.llm.page_outline import PageOutline
 from civiclake.llm.texts import map_texts, utf8
 from civiclake.operators.joins import lookup_join
+from civiclake.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_BALLOT = "struct<choice: string, candidates: array<string>>"
+_MIN_VOTES = 2
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -26,29 +29,19 @@ def host_of(url: ColumnOrName) -> Column:
 
 def consensus_paths(
     pages: DataFrame,
-    templates_per_host: int = 8,
-    min_votes: int = 2,
+    *,
+    min_votes: int = _MIN_VOTES,
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` that at least ``min_votes`` pages chose, most often chosen first.
+    """Per ``host``, all ``paths`` that at least ``min_votes`` pages chose, most often chosen first.
 
     Votes are summed within each task before they are shuffled. Ties go to the path that sorts
     last, which puts a container before its wrappers. Pages without host or text do not vote.
     """
-
-    def best_paths(pages: list[bytes]) -> list[str | None]:
-        return [_outline(html).best_path() for html in pages]
-
-    ballots = pages.select(
-        host_of(url_column).alias("host"),
-        evaluated_once(map_texts(html_column, best_paths, "string")).alias("path"),
-    )
-    votes = ballots.dropna().groupBy("host", "path").count().where(F.col("count") >= min_votes)
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), F.desc("path")))
-    winners = votes.withColumn("place", place).where(F.col("place") <= templates_per_host)
-    in_order = F.array_sort(F.collect_list(F.struct("place", "path")))
-    return winners.groupBy("host").agg(in_order["path"].alias("paths"))
+    votes = _votes(_ballots(pages, url_column, html_column), min_votes)
+    in_order = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    return votes.groupBy("host").agg(in_order["path"].alias("paths"))
 
 
 def with_main_text(
@@ -60,34 +53,76 @@ def with_main_text(
 ) -> DataFrame:
     """Add ``output``, each page's article without the furniture in and around it.
 
-    ``paths`` is a result of :func:`consensus_paths`, by default of these pages. A page that has
+    ``paths`` is a result of :func:`consensus_paths`; by default these pages vote. A page that has
     none of its host's paths, or a null URL, uses its own best container. Character references are
     decoded, white space in a block becomes one space, and blocks are joined by line feeds. A null
     or empty page, or one of nothing but furniture, gives the empty text. Every row is kept,
     repeated ones included.
 
-    Pages are not shuffled while the table of hosts is small. Beyond that, a large host is salted.
+    A host may have any number of templates, since a page meets only the votes for its own paths.
+    Pages are not shuffled while the vote corrects few of them. Beyond that, they are shuffled once.
     """
+    ballots = materialize(_ballots(pages, url_column, html_column))
     if paths is None:
-        paths = consensus_paths(pages, url_column=url_column, html_column=html_column)
-    host, winners = unused_name("host", pages), unused_name("paths", pages)
+        ranked = _votes(ballots, _MIN_VOTES).withColumnRenamed("votes", "priority")
+    else:
+        places = paths.select("host", F.posexplode("paths").alias("place", "path"))
+        ranked = places.select("host", "path", (-F.col("place")).alias("priority"))
+    page, winner = unused_name("page", pages), unused_name("winner", pages)
 
-    def extract(htmls: pa.Array, host_paths: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
         texts = (
-            _outline(html.as_py()).main_text(chosen.as_py() or ())
-            for html, chosen in zip(htmls, host_paths)
+            _outline(html.as_py()).main_text([path.as_py()] if path.is_valid else ())
+            for html, path in zip(htmls, winners)
         )
         return pa.array(texts, pa.string(), size=len(htmls))
 
-    with_paths = lookup_join(
-        pages.withColumn(host, host_of(url_column)),
-        paths.select(F.col("host").alias(host), F.col("paths").alias(winners)),
-        [host],
+    with_winners = lookup_join(
+        pages.withColumn(page, _page_key(url_column, html_column)),
+        _corrections(ballots, ranked).toDF(page, winner),
+        [page],
         spread_by=[url_column, html_column],
         how="left",
     )
-    text = F.arrow_udf(extract, "string")(utf8(html_column), winners)
-    return with_paths.withColumn(output, text).drop(host, winners)
+    text = F.arrow_udf(extract, "string")(utf8(html_column), winner)
+    return with_winners.withColumn(output, text).drop(page, winner)
+
+
+def _ballots(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """For each page with a host, the path of its ``choice`` and those of all its ``candidates``."""
+
+    def fill_in(pages: list[bytes]) -> list[tuple]:
+        return [(outline.best_path(), outline.paths()) for outline in map(_outline, pages)]
+
+    ballots = pages.where(host_of(url_column).isNotNull()).select(
+        host_of(url_column).alias("host"),
+        _page_key(url_column, html_column).alias("page"),
+        evaluated_once(map_texts(html_column, fill_in, _BALLOT)).alias("ballot"),
+    )
+    # A serial number spreads even the copies of one page over the salts of a join.
+    serial = F.monotonically_increasing_id().alias("serial")
+    return ballots.select("host", "page", "ballot.*", serial)
+
+
+def _votes(ballots: DataFrame, min_votes: int) -> DataFrame:
+    choices = ballots.select("host", F.col("choice").alias("path")).dropna()
+    votes = choices.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    return votes.where(F.col("votes") >= min_votes)
+
+
+def _corrections(ballots: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each ``page`` and its ``path`` of highest priority, unless it reads the same on its own."""
+    candidates = ballots.withColumn("path", F.explode("candidates")).drop("candidates")
+    voted = lookup_join(candidates, ranked, ["host", "path"], spread_by=["serial"])
+    best = F.max(F.struct("priority", "path"))["path"].alias("path")
+    winners = voted.groupBy("page", "choice").agg(best)
+    return winners.where(F.col("path") != F.col("choice")).select("page", "path")
+
+
+def _page_key(url_column: str, html_column: str) -> Column:
+    """A digest of the host and the HTML, which are all that the text depends on."""
+    host = F.concat(host_of(url_column), F.lit("/")).cast("binary")
+    return F.unhex(F.sha2(F.concat(host, utf8(html_column)), 256))
 
 
 def _outline(html: bytes) -> PageOutline:

@@ -92,6 +92,10 @@ class PageOutline:
         best = max(self._scores, key=self._scores.get, default=None)
         return best and ">".join(best.path)
 
+    def paths(self) -> list[str]:
+        """The distinct generalised paths of all containers that hold prose."""
+        return sorted({">".join(container.path) for container in self._scores})
+
     def main_text(self, paths: Sequence[str] = ()) -> str:
         """The text at the first of ``paths`` that has any here, or else in the best container."""
         on_path = ([c for c in self._scores if ">".join(c.path) == path] for path in paths)

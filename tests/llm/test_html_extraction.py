@@ -81,6 +81,29 @@ def test_the_host_outvotes_a_page_with_a_short_article(spark, request, large_sca
     assert_rows(with_main_text(pages).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("large_scale", [False, True])
+def test_every_template_of_a_host_gets_its_consensus(spark, request, large_scale):
+    if large_scale:
+        request.getfixturevalue("tiny_tasks")
+    rng, rows, expected = random.Random(8), [], []
+    for number in range(100):
+        theme, is_short = number // 5, number % 5 < 2
+        text = corpus.prose(rng, 5 if is_short else 200)
+        page = f"<div class=text{theme}><p>{text}</div><div class=box{theme}>{CHATTER}</div>"
+        assert (PageOutline(page).main_text() != text) == is_short
+        rows.append((number, f"https://blogs.example/{number}", page))
+        expected.append((number, text))
+    # A repeated row is corrected too, but not the same HTML on a host without votes.
+    rows += [rows[0], (100, "https://other.example/", rows[0][2])]
+    expected += [expected[0], (100, PageOutline(CHATTER).main_text())]
+    pages = frame(spark, PAGES, rows)
+
+    assert_rows(with_main_text(pages).select("page_id", "text"), expected)
+    paths = consensus_paths(pages)
+    assert [(host, len(listed)) for host, listed in paths.collect()] == [("blogs.example", 40)]
+    assert_rows(with_main_text(pages, paths).select("page_id", "text"), expected)
+
+
 def test_odd_pages_keep_their_rows_and_are_not_shuffled(spark):
     long_text = "word " * 300_000 + "end"
     cases = [
