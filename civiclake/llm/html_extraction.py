@@ -18,7 +18,7 @@ from civiclake.operators.joins import lookup_join
 from civiclake.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_BALLOT = "struct<choice: string, candidates: array<string>>"
+_BALLOT = "struct<choice: string, is_part: boolean, candidates: array<string>>"
 _MIN_VOTES = 2
 
 
@@ -92,7 +92,10 @@ def _ballots(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
     """For each page with a host, the path of its ``choice`` and those of all its ``candidates``."""
 
     def fill_in(pages: list[bytes]) -> list[tuple]:
-        return [(outline.best_path(), outline.paths()) for outline in map(_outline, pages)]
+        return [
+            (outline.best_path(), outline.best_is_one_of_several_parts(), outline.paths())
+            for outline in map(_outline, pages)
+        ]
 
     ballots = pages.where(host_of(url_column).isNotNull()).select(
         host_of(url_column).alias("host"),
@@ -115,8 +118,9 @@ def _corrections(ballots: DataFrame, ranked: DataFrame) -> DataFrame:
     candidates = ballots.withColumn("path", F.explode("candidates")).drop("candidates")
     voted = lookup_join(candidates, ranked, ["host", "path"], spread_by=["serial"])
     best = F.max(F.struct("priority", "path"))["path"].alias("path")
-    winners = voted.groupBy("page", "choice").agg(best)
-    return winners.where(F.col("path") != F.col("choice")).select("page", "path")
+    winners = voted.groupBy("page", "choice", "is_part").agg(best)
+    reads_otherwise = (F.col("path") != F.col("choice")) | F.col("is_part")
+    return winners.where(reads_otherwise).select("page", "path")
 
 
 def _page_key(url_column: str, html_column: str) -> Column:

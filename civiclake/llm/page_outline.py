@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -96,16 +96,38 @@ class PageOutline:
         """The distinct generalised paths of all containers that hold prose."""
         return sorted({">".join(container.path) for container in self._scores})
 
+    def best_is_one_of_several_parts(self) -> bool:
+        """Whether reading at :meth:`best_path` takes in more than the best container."""
+        return bool(self._scores) and len(self._parts_with_best(self._scores)) > 1
+
     def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The text at the first of ``paths`` that has any here, or else in the best container."""
+        """The text at the first of ``paths`` that has any here, or else in the best container.
+
+        At a path, the best container is read along with its siblings on that path, in page order.
+        """
         on_path = ([c for c in self._scores if ">".join(c.path) == path] for path in paths)
-        candidates = next(filter(None, on_path), self._scores)
-        inside = {max(candidates, key=self._scores.get, default=None)}
+        if candidates := next(filter(None, on_path), None):
+            inside = self._parts_with_best(candidates)
+        else:
+            inside = {max(self._scores, key=self._scores.get, default=None)}
         for element in self._elements[1:]:
             if element.is_kept and element.parent in inside:
                 inside.add(element)
         return "\n".join(text for holder, text in self._blocks if holder in inside)
 
+    def _parts_with_best(self, candidates: Iterable[_Element]) -> set[_Element]:
+        """The best of ``candidates``, and the siblings on its path in which its article goes on."""
+        best = max(candidates, key=self._scores.get)
+        parts = {c for c in self._scores if c.parent is best.parent and c.path == best.path}
+        is_unnamed = best.tag in ("div", "td") and not best.name
+        if not is_unnamed or self._scores.get(best.parent, 0) >= self._scores[best]:
+            return parts
+        # Unnamed boxes share a path whatever they hold. Beside a whole article, or as loose text
+        # beside paragraphs, they are furniture such as an imprint.
+        if best.is_article:
+            return {best}
+        return set(filter(_has_blocks, parts)) if _has_blocks(best) else parts
+
     def _read(self, html: str) -> None:
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -208,6 +230,7 @@ class PageOutline:
             # A headline makes an article of its container, unless it only names the whole site.
             is_headed = 0 < element.headline < prose and 2 * in_articles[element] < prose
             is_article = element.is_article or (is_headed and element is not root)
+            element.is_article = is_article
             score = prose if is_article else element.own_prose + _score_of_parts(element)
             if element.tag in _CONTAINERS:
                 scores[element] = score * (_ARTICLE_BONUS if is_article else 1)
@@ -219,6 +242,10 @@ class PageOutline:
         return dict(reversed(scores.items()))
 
 
+def _has_blocks(element: _Element) -> bool:
+    return any(tag in _BLOCKS for tag, _ in element.parts)
+
+
 def _score_of_parts(element: _Element) -> float:
     score = 0.0
     for (tag, name), scores in element.parts.items():

@@ -53,6 +53,17 @@ def test_a_page_alone(layout):
     assert PageOutline(f"<html><body class=has-nav>{LAYOUTS[layout]}").main_text() == TEXT
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_reading_at_a_path_takes_in_no_furniture(layout):
+    outline = PageOutline(LAYOUTS[layout])
+    assert outline.main_text([outline.best_path()]) == TEXT
+
+
+def test_a_loose_line_beside_unnamed_parts_is_left_out():
+    page = "<div><div><p>The much longer first part</div><div><p>End</div><div>Imprint</div></div>"
+    assert PageOutline(page).main_text(["div>div"]) == "The much longer first part\nEnd"
+
+
 def test_an_impossible_reference_becomes_the_replacement_character():
     assert PageOutline(f"a&#{'9' * 5000};&#00000000066;").main_text() == "a\ufffdB"
 
@@ -104,6 +115,23 @@ def test_every_template_of_a_host_gets_its_consensus(spark, request, large_scale
     assert_rows(with_main_text(pages, paths).select("page_id", "text"), expected)
 
 
+def test_an_article_keeps_all_its_sections_where_most_have_one(spark):
+    rng, rows, expected = random.Random(9), [], []
+    for host, (tag, name) in enumerate([("section", ""), ("div", " class=part"), ("div", "")]):
+        for lengths in [[200]] * 4 + [[150, 200, 100], [5, 200]]:
+            texts = [corpus.prose(rng, words) for words in lengths]
+            parts = "<div class=ad>Buy</div>".join(f"<{tag}{name}><p>{t}</{tag}>" for t in texts)
+            elsewhere = f"<div class=post-2><{tag}{name}><p>Next</{tag}></div>"
+            page = f"<div class=post-1>{parts}</div>{elsewhere}"
+            expected.append((len(rows), "\n".join(texts)))
+            rows.append((len(rows), f"https://host{host}.example/", page))
+    # This page votes for the winning path itself, but alone would stop after its first section.
+    page = f"<div class=post-1><section>{STORY}</section><section><p>End</section></div>"
+    expected.append((len(rows), f"{TEXT}\nEnd"))
+    rows.append((len(rows), "https://host0.example/", page))
+    assert_rows(with_main_text(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
+
+
 def test_odd_pages_keep_their_rows_and_are_not_shuffled(spark):
     long_text = "word " * 300_000 + "end"
     cases = [
