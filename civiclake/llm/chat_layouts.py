@@ -26,8 +26,6 @@ from civiclake.sources.scratch import materialize
 TURNS_PER_PART = 1024
 BYTES_PER_PART = 4 << 20
 
-_MAX_PATH_DEPTH = 8
-
 
 @dataclass(frozen=True)
 class Said:
@@ -222,7 +220,7 @@ def _describer(needs: Mapping[str, set[str]]) -> Callable[[list[bytes]], list[tu
         layout_of, schemas = {}, []
         for record in records:
             try:
-                paths = sorted(set(_field_paths(json.loads(record), "", _MAX_PATH_DEPTH)))
+                paths = sorted(set(_field_paths(json.loads(record))))
             except (RecursionError, ValueError):
                 paths = []
             fingerprint = xxh64_hexdigest("\n".join(paths))
@@ -235,16 +233,20 @@ def _describer(needs: Mapping[str, set[str]]) -> Callable[[list[bytes]], list[tu
     return describe
 
 
-def _field_paths(value: object, path: str, depth: int) -> Iterator[str]:
-    if depth and isinstance(value, dict):
-        for name, member in value.items():
-            printable = name.encode(errors="replace").decode()
-            inner = f"{path}.{printable}" if path else printable
-            yield inner
-            yield from _field_paths(member, inner, depth - 1)
-    elif depth and isinstance(value, list):
-        for element in value:
-            yield from _field_paths(element, f"{path}[]", depth - 1)
+def _field_paths(record: object) -> Iterator[str]:
+    """The path of every field, however deeply it is nested."""
+    pending = [("", record)]
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            for name, member in value.items():
+                printable = name.encode(errors="replace").decode()
+                inner = f"{path}.{printable}" if path else printable
+                yield inner
+                pending.append((inner, member))
+        elif isinstance(value, list):
+            inner = f"{path}[]"
+            pending.extend((inner, element) for element in value)
 
 
 def _elements_at(value: Column, path: str) -> Column:

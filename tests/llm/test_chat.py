@@ -75,6 +75,17 @@ def test_the_census_groups_by_paths_and_a_new_layout_is_one_line(spark):
     assert with_canonical_turns(records(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("depth", [8, 400])
+def test_fields_count_at_any_depth(spark, depth):
+    fields = ['{"said": "Q"}', '{"other": "Q"}']
+    texts = ['{"a": ' * depth + field + "}" * depth for field in fields]
+    texts += ["[" * depth + field + "]" * depth for field in fields]
+    layouts = {"deep": [Said("user", "a." * depth + "said")]}
+    converted = sorted(with_canonical_turns(records(spark, texts), layouts).collect())
+    assert len({row.schema_fingerprint for row in converted}) == 4
+    assert [row.turns for row in converted] == [[("user", "Q")], None, None, None]
+
+
 def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
     rows = [(1, 2, "user", "c"), (1, 1, "user", "b"), (1, 1, None, None), (1, None, "user", "z")]
     rows += [(None, 0, "user", "n")] * 2
