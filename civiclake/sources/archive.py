@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -18,12 +19,13 @@ from civiclake.functions.conversions import from_epoch_milliseconds
 from civiclake.functions.documents import or_raise, parse_single_value
 from civiclake.functions.snapshots import ARCHIVE_FOLDER
 from civiclake.functions.times import moment
-from civiclake.session import accept_repeated_members, max_rows_per_task
-from civiclake.sources.files import Folder, task_file_system, whole_file
-from civiclake.sources.scratch import scratch_path
+from civiclake.session import accept_repeated_members, max_rows_per_task, shuffle_partitions
+from civiclake.sources.files import Folder, folder_entries, task_file_system, whole_file
+from civiclake.sources.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_SCHEMA = "name string, task int"
+_LISTING_SCHEMA = "name string, length long, work_before long"
+_ENTRY_TYPE = pa.struct({"name": pa.string(), "length": pa.int64(), "work_before": pa.int64()})
 # The only files that are not documents: unfinished ones, and Hadoop's markers and checksums.
 _NOT_A_DOCUMENT = re.compile(r"(?s)(?:.*/)?(?:\.[0-9a-f]{32}|_SUCCESS|\.[^/]*\.crc)")
 # Opening a file is reckoned to cost as much as reading this much of it.
@@ -84,28 +86,39 @@ class Archive:
         return raw.toDF("source_file_name", "raw_data", "loaded_at")
 
     def _scan(self, prefix: str) -> DataFrame:
-        """``name`` and ``content`` of the files. Their names are listed and stored in slices."""
-        listing, listed, tasks = scratch_path(self.spark, "listing"), self._dealt_files(prefix), 0
-        while some := list(islice(listed, max_rows_per_task(self.spark))):
-            names = self.spark.createDataFrame(pa.Table.from_pylist(some), _LISTING_SCHEMA)
-            names.coalesce(1).write.mode("append").parquet(listing)
-            tasks = some[-1]["task"] + 1
-        if not tasks:
+        """``name`` and ``content`` of the files, dealt so that the reading tasks get equal work.
+
+        Tasks list the folders, one level of the tree at a time. Only their totals are collected.
+        """
+        folders = self.spark.range(1).select(F.lit(prefix).alias("name"))
+        unlisted, levels, work = int((self.folder / prefix).exists()), [], 0
+        while unlisted:
+            listers = min(unlisted, shuffle_partitions(self.spark))
+            entries = self._entries(folders.repartition(listers))
+            starts, unlisted = [0] * listers, 0
+            for lister, own_work, subfolders, empty_file in _totals(entries).collect():
+                if empty_file:
+                    raise InvalidArchiveError(f"{empty_file} in {self.folder.path} is empty")
+                starts[lister] = work
+                work += own_work or 0
+                unlisted += subfolders
+            position = F.lit(starts)[F.col("lister")] + F.col("work_before")
+            task = F.floor(position / _TASK_BYTES).cast("int").alias("task")
+            levels.append(entries.where(F.col("length").isNotNull()).select("name", task))
+            folders = entries.where(F.col("length").isNull()).select("name")
+        if not work:
             return self.spark.sql("SELECT '' AS name, X'' AS content LIMIT 0")
-        names = self.spark.read.schema(_LISTING_SCHEMA).parquet(listing)
+        names, tasks = reduce(DataFrame.union, levels), math.ceil(work / _TASK_BYTES)
         read = partial(_read_files, self.folder.qualified())
         return names.repartitionById(tasks, "task").mapInArrow(read, "name string, content binary")
 
-    def _dealt_files(self, prefix: str) -> Iterator[dict]:
-        """Each document's name and the task that will read it, so that tasks get equal work."""
-        work = 0
-        for name, length in (self.folder / prefix).files():
-            if _NOT_A_DOCUMENT.fullmatch(name):
-                continue
-            if not length:
-                raise InvalidArchiveError(f"{prefix}{name} in {self.folder.path} is empty")
-            yield {"name": prefix + name, "task": work // _TASK_BYTES}
-            work += length + _OPEN_COST_BYTES
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        """The stored listing of ``folders``, each entry with the number of its ``lister`` task."""
+        listed = folders.mapInArrow(
+            partial(_list_folders, self.folder.qualified(), max_rows_per_task(self.spark)),
+            _LISTING_SCHEMA,
+        )
+        return materialize(listed.withColumn("lister", F.spark_partition_id()))
 
 
 def now_in_utc() -> Column:
@@ -116,6 +129,37 @@ def _relative_to(root: str, path: Column) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
+def _totals(entries: DataFrame) -> DataFrame:
+    """Per listing task, the work of reading its files, its subfolders and an empty file if any."""
+    length = F.col("length")
+    return entries.groupBy("lister").agg(
+        F.sum(length + _OPEN_COST_BYTES),
+        F.count_if(length.isNull()),
+        F.min(F.when(length == 0, F.col("name"))),
+    )
+
+
+def _list_folders(
+    root: str, slice_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The folders' documents, with the work of those that came before, and their subfolders."""
+    file_system, base = task_file_system(root)
+
+    def entries() -> Iterator[tuple]:
+        work = 0
+        for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+            for name, length in folder_entries(file_system, f"{base}/{folder}".removesuffix("/")):
+                if length is None:
+                    yield f"{folder}{name}/", None, None
+                elif not _NOT_A_DOCUMENT.fullmatch(name):
+                    yield folder + name, length, work
+                    work += length + _OPEN_COST_BYTES
+
+    listed = entries()
+    while some := list(islice(listed, slice_rows)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY_TYPE))
+
+
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = task_file_system(root)
 

@@ -76,6 +76,20 @@ def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri)
 
 
+def folder_entries(
+    file_system: arrow_fs.FileSystem, folder: str
+) -> Iterator[tuple[str, int | None]]:
+    """The name and length of everything directly in a folder. A subfolder has no length."""
+    if isinstance(file_system, arrow_fs.LocalFileSystem):
+        # PyArrow lists a folder all at once, whereas a mounted one can be streamed.
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                yield entry.name, None if entry.is_dir() else entry.stat().st_size
+    else:
+        for info in file_system.get_file_info(arrow_fs.FileSelector(folder)):
+            yield info.base_name, None if info.type == arrow_fs.FileType.Directory else info.size
+
+
 @contextmanager
 def whole_file(file_system: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears complete or not at all, however often its task is retried."""

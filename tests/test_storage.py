@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from civiclake.operators.ranking import greatest_per_group
 from civiclake.sources import keyed_table
 from civiclake.sources.archive import Archive, InvalidArchiveError
 from civiclake.sources.daily_table import DailyTable
-from civiclake.sources.files import Folder
+from civiclake.sources.files import Folder, folder_entries
 from civiclake.sources.keyed_table import KeyedTable
 from civiclake.sources.scratch import CHECKPOINT_SETTING, materialize
 from civiclake.sources.warehouse import MissingTableError, Warehouse
@@ -178,6 +179,32 @@ def test_a_listing_in_slices_reads_every_file_once_whatever_its_name(spark, tmp_
         archive.land(frame(spark, FILES, [("b/_SUCCESS", "{}")]))
 
 
+def test_tasks_list_the_archive_and_share_its_files_by_length(spark, tmp_path, monkeypatch):
+    names = [f"{folder}{n}.json" for folder in ("", "a/", "b/", "b/c/d/") for n in range(3)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}".ljust(128 << 10))
+    (tmp_path / "nothing").mkdir()
+    with monkeypatch.context() as patch:
+        patch.setattr("civiclake.sources.archive._TASK_BYTES", 1 << 20)
+        patch.setattr("os.scandir", lambda path: pytest.fail(f"{path} was listed outside a task"))
+        read = Archive(spark, str(tmp_path)).read()
+    tasks = read.select("source_file_name", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.source_file_name for row in tasks) == sorted(names)
+    assert sorted(row.task for row in tasks) == [0] * 4 + [1] * 4 + [2] * 4
+    assert Archive(spark, str(tmp_path / "nothing")).read().count() == 0
+
+
+def test_a_task_lists_other_file_systems_like_a_mounted_one(tmp_path):
+    (tmp_path / "in/a").mkdir(parents=True)
+    (tmp_path / "in/_b").write_text("123")
+    (tmp_path / "in/c").touch()
+    mounted = arrow_fs.LocalFileSystem()
+    other = arrow_fs.SubTreeFileSystem(str(tmp_path), mounted)
+    for file_system, path in [(mounted, f"{tmp_path}/in"), (other, "in")]:
+        assert dict(folder_entries(file_system, path)) == {"a": None, "_b": 3, "c": 0}
+
+
 def test_other_file_systems_are_listed_like_a_mounted_one(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a/_b").write_text("123")
